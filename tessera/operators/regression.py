@@ -19,6 +19,9 @@ from tessera.functions.parsing import md5_percent_bucket
 # Salt mixed into the split hash, so that other splits of the same keys differ.
 SPLIT_SALT = "42:"
 
+# Rank accuracy of the median-error summary (its memory bound, in entries).
+MEDIAN_ACCURACY = 1_000_000
+
 # Spark's regression-tree defaults, spelled out: variance impurity, depth 5,
 # 32 bins per feature, one row per leaf at least.
 TREE_PARAMS = {"impurity": "variance", "maxDepth": 5, "maxBins": 32, "minInstancesPerNode": 1}
@@ -71,19 +74,22 @@ def regression_error(predictions: DataFrame, n_train: DataFrame | None = None,
                      label_col: str = "label") -> DataFrame:
     """One row: test size, RMSE, median absolute error and R² of predictions.
 
-    The median is Spark's exact percentile of the absolute errors; all
-    figures are one distributed aggregation.
+    The median comes from Spark's quantile summary with a fixed memory bound
+    (exact while the test side has fewer rows than ``MEDIAN_ACCURACY``, and
+    within that rank error beyond), so no task ever holds all the errors.
     """
     error = F.col("prediction") - F.col(label_col)
+    label = F.col(label_col)
     stats = predictions.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.percentile(F.abs(error), F.lit(0.5)).alias("median_abs_error"),
+        F.percentile_approx(F.abs(error), F.lit(0.5), F.lit(MEDIAN_ACCURACY)).alias("median_abs_error"),
         F.sum(error * error).alias("sse"),
-        F.avg(F.col(label_col)).alias("label_mean"),
+        F.sum(label).alias("sum_y"),
+        F.sum(label * label).alias("sum_yy"),
     )
-    spread = predictions.agg(F.avg(F.col(label_col)).alias("m")).scalar()
-    sst = predictions.agg(F.sum((F.col(label_col) - spread) * (F.col(label_col) - spread))).scalar()
+    # Squared deviations from the mean, from the same single pass.
+    sst = F.col("sum_yy") - F.col("sum_y") * F.col("sum_y") / F.col("n_test")
     result = stats.select(
         "n_test", "rmse", "median_abs_error",
         F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"),
