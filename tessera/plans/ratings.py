@@ -226,8 +226,10 @@ def item_similarity_export(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine and Pearson for every co-rated pair, written ordered by pair."""
     table = similarity.similarity_table(_ratings(spark, folder))
     path = fresh_path(spark, "item-similarity")
+    # A range-partitioned sort: part files hold consecutive pair ranges, so
+    # reading the files in name order lists the pairs in order.
     table.orderBy("item1", "item2").write.parquet(path)
-    return spark.read.parquet(path).orderBy("item1", "item2")
+    return spark.read.parquet(path)
 
 
 ITEM_SIMILARITY_EXPORT_SQL = _CO_RATINGS_CTE + """
