@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.similarity import (
-    moment_aggregates,
     attach_titles,
     filter_similar,
+    items_moments,
     project_ratings,
     rank_top,
-    user_item_sums,
     with_score,
 )
 
@@ -126,30 +125,15 @@ def recommend_for_user(ratings: DataFrame, titles: DataFrame, user_id: int,
     """Unrated items that are highly similar to items the user rated.
 
     Pair scores are cosine over all users' co-ratings, as in similar items.
-    Only pairs with one side among the user's items are built: the user's
-    items' per-(user, item) sums are joined on user to every other item of
-    the same raters, so the work grows with the raters of those items, not
-    with all pairs.  A candidate's best score and the number of the user's
+    Only pairs with one side among the user's items are built: those items'
+    per-rater sums are joined to every other rating of the same raters, so
+    the work grows with the raters of those items, not with all pairs.  A candidate's best score and the number of the user's
     items vouching for it rank the result.
     """
     typed = project_ratings(ratings)
     own_rated = typed.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
     own_any = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
-    sums = user_item_sums(typed)
-    seeds = sums.join(own_rated, "item_id", "left_semi").select(
-        "user_id", F.col("item_id").alias("seed_id"),
-        F.col("c").alias("c1"), F.col("s").alias("s1"), F.col("ss").alias("ss1"),
-    )
-    partners = sums.select(
-        "user_id", F.col("item_id").alias("item_id"),
-        F.col("c").alias("c2"), F.col("s").alias("s2"), F.col("ss").alias("ss2"),
-    )
-    moments = (
-        seeds.join(partners, "user_id")
-        .where(F.col("seed_id") != F.col("item_id"))
-        .groupBy("seed_id", "item_id")
-        .agg(*moment_aggregates())
-    )
+    moments = items_moments(typed, own_rated)
     qualifying = filter_similar(with_score(moments, "cosine"), min_score, min_support)
     candidates = qualifying.join(own_any, "item_id", "left_anti").groupBy("item_id").agg(
         F.max("score").alias("best_score"),

@@ -20,9 +20,10 @@ Scale design
   and are not replicated, so the extra shuffle is paid only for heavy users.
 * Pair moments are aggregated with partial aggregation, so a hot pair (two
   blockbusters) is combined on the map side.
-* Asking about one item never builds all pairs: the asked item's per-user
-  sums are joined to the other items of the same users, a join that is
-  linear in the input.
+* Asking about one item (or a user's items) never builds all pairs: the
+  asked items' per-user sums are written as a small table and joined to the
+  raw ratings of the same users, which Spark broadcasts when that table is
+  under its size limit, so the ratings are scanned once and not shuffled.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scores import cosine_score, similarity_score
+from tessera.session import materialize
 
 # Items of one user handled by one join task before the user is split.
 DEFAULT_MAX_ITEMS_PER_TASK = 1024
@@ -150,25 +152,65 @@ def filter_similar(scored: DataFrame, min_score: float, min_support: int) -> Dat
     return scored.where((F.col("score") > F.lit(min_score)) & (F.col("support") > F.lit(min_support)))
 
 
-def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
-    """Moments of one asked item against every other item it shares raters with.
+def _rater_sums(ratings: DataFrame, items: DataFrame, item_col: str) -> DataFrame:
+    """Per (user, asked item): c1, s1, ss1, written as a small table.
 
-    Returns ``similar_id`` and the six moment columns, x being the asked
-    item's rating.  The asked item's rows are pruned at the scan (the filter
-    on ``item_id`` is pushed down) and summed per user; the join with the
-    other items' per-(user, item) sums is many-to-one on user.
+    Writing it gives the planner its true size: when it is under Spark's
+    broadcast limit the join below is a broadcast hash join and the big
+    ratings table is scanned once without being shuffled; when it is larger
+    the join is a shuffle join whose skewed users adaptive execution splits.
     """
-    sums = user_item_sums(ratings)
-    asked = ratings.where(F.col("item_id") == F.lit(item_id)).groupBy("user_id").agg(
+    asked = ratings.join(items, "item_id", "left_semi").groupBy(
+        "user_id", F.col("item_id").alias(item_col)
+    ).agg(
         F.count(F.lit(1)).alias("c1"),
         F.sum("rating").alias("s1"),
         F.sum(F.col("rating") * F.col("rating")).alias("ss1"),
     )
-    others = sums.where(F.col("item_id") != F.lit(item_id)).select(
-        "user_id", F.col("item_id").alias("similar_id"),
-        F.col("c").alias("c2"), F.col("s").alias("s2"), F.col("ss").alias("ss2"),
+    written, _ = materialize(asked, "asked-rater-sums")
+    return written
+
+
+def _pair_with_raters(ratings: DataFrame, raters: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments of every (asked item, other item) from raw rating rows.
+
+    Each rating y of another item by a user who rated the asked item adds
+    c1 co-ratings: n += c1, Σx += s1, Σy += c1·y, Σx² += ss1, Σy² += c1·y²,
+    Σxy += s1·y.  The aggregation is combined map-side per item.
+    """
+    y = F.col("rating")
+    joined = ratings.join(raters, "user_id")
+    return joined.where(F.col("item_id") != F.col(keys[0])).groupBy(*keys, "item_id").agg(
+        F.sum("c1").alias("n"),
+        F.sum("s1").alias("sum_x"),
+        F.sum(F.col("c1") * y).alias("sum_y"),
+        F.sum("ss1").alias("sum_xx"),
+        F.sum(F.col("c1") * y * y).alias("sum_yy"),
+        F.sum(F.col("s1") * y).alias("sum_xy"),
     )
-    return others.join(asked, "user_id").groupBy("similar_id").agg(*moment_aggregates())
+
+
+def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
+    """Moments of one asked item against every other item it shares raters with.
+
+    Returns ``similar_id`` and the six moment columns, x being the asked
+    item's rating.  The asked item's rows are pruned at the scan (the filter
+    on ``item_id`` is pushed down) and summed per user; every other rating of
+    those users then adds its co-ratings, so the work is one pass over the
+    ratings and no pair table is built.
+    """
+    spark = ratings.sparkSession
+    asked = spark.createDataFrame([(int(item_id),)], "item_id BIGINT")
+    raters = _rater_sums(ratings.where(F.col("item_id") == F.lit(int(item_id))), asked, "asked_id")
+    moments = _pair_with_raters(ratings, raters, ["asked_id"])
+    return moments.select(F.col("item_id").alias("similar_id"), *MOMENT_COLUMNS)
+
+
+def items_moments(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """Moments of each item in ``items`` (column item_id) against every other
+    item, as ``seed_id, item_id`` and the six moment columns."""
+    raters = _rater_sums(ratings, items.select("item_id").distinct(), "seed_id")
+    return _pair_with_raters(ratings, raters, ["seed_id"])
 
 
 def rank_top(candidates: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -22,8 +22,10 @@ from tessera.functions.parsing import ACCESS_LOG_PATTERN, log_event_time
 LOG_FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size", "event_time")
 
 
-def _group(i: int, column: str) -> Column:
-    return F.regexp_extract(F.col(column), ACCESS_LOG_PATTERN, i)
+# The matched groups rewritten as one quote-separated text: timestamp,
+# request, status, size, then host.  Only the host may contain a quote, and
+# it comes last, so a split into at most five parts recovers every group.
+_GROUPS_AS_TEXT = '$2"$4"$5"$6"$1'
 
 
 def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,26 +40,35 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, .
     does not parse gives NULL in every field.  ``event_time`` is the logged
     wall time at its offset, as an instant; an unsigned offset counts as +.
     Columns named in ``keep`` are carried through unchanged.
+
+    The pattern runs twice per line, once to test and once to rewrite the
+    groups into one text that is split, rather than once per field.
     """
-    matched = F.col(column).rlike(ACCESS_LOG_PATTERN)
-    request_tokens = F.split(_group(4, column), " ", -1)
+    line = F.col(column)
+    fields = lines.select(
+        *keep,
+        line.rlike(ACCESS_LOG_PATTERN).alias("_matched"),
+        F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN, _GROUPS_AS_TEXT), '"', 5).alias("_parts"),
+    )
+    parts = F.col("_parts")
+    request_tokens = F.split(parts[1], " ", -1)
+    size = parts[3]
+    timestamp = parts[0]
 
     def token(i: int) -> Column:
         return F.nullif(F.try_element_at(request_tokens, F.lit(i)), F.lit(""))
 
     def when_matched(value: Column) -> Column:
-        return F.when(matched, value)
+        return F.when(F.col("_matched"), value)
 
-    size = _group(6, column)
-    timestamp = _group(2, column)
-    return lines.select(
+    return fields.select(
         *keep,
-        when_matched(_group(1, column)).alias("host"),
+        when_matched(parts[4]).alias("host"),
         when_matched(timestamp).alias("timestamp"),
         when_matched(token(1)).alias("method"),
         when_matched(token(2)).alias("endpoint"),
         when_matched(token(3)).alias("protocol"),
-        when_matched(_group(5, column).try_cast("int")).alias("status"),
+        when_matched(parts[2].try_cast("int")).alias("status"),
         when_matched(F.when(size != "-", size.try_cast("bigint"))).alias("content_size"),
         when_matched(log_event_time(timestamp)).alias("event_time"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +59,26 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Write ``df`` as parquet under the shared work folder and read it back.
+
+    The written copy has no lineage behind it, survives the loss of the
+    executors that computed it, and carries its real size, so the planner's
+    size-checked broadcast applies to it when it is small.  ``metrics`` are
+    aggregate expressions observed while writing (no extra job).
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    observed: dict = {}
+    if metrics:
+        observation = Observation(label)
+        df.observe(observation, *metrics).write.mode("error").parquet(path)
+        observed = observation.get
+    else:
+        df.write.mode("error").parquet(path)
+    return spark.read.parquet(path), observed
+
+
 def local_session(cores: int = 8, app: str = "tessera", extra: dict | None = None) -> SparkSession:
     """A local session with the settings these jobs expect during development.
 

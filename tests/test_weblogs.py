@@ -49,12 +49,14 @@ def test_odd_offsets_and_dates(spark):
         'h - - [03/Mar/2024:19:00:00 -0500] "GET /x" 200 1',
         'h - - [31/Feb/2024:00:00:00 +0000] "GET /x" 200 1',
         'h - - [04/Mar/2024:00:00:00 +0000] "-" 408 -',
+        'a"b - - [04/Mar/2024:00:00:00 +0000] "GET /q HTTP/1.1" 200 5 "ref" "agent"',
     ]
     rows = weblogs.parse_access_log(spark.createDataFrame([(v,) for v in values], "value STRING")).collect()
     assert rows[0].event_time == dt.datetime(2024, 3, 4, 0, 25, 57)
     assert rows[1].event_time == dt.datetime(2024, 3, 4, 0, 0, 0)
     assert rows[2].host == "h" and rows[2].event_time is None
     assert (rows[3].method, rows[3].endpoint, rows[3].status) == ("-", None, 408)
+    assert (rows[4].host, rows[4].endpoint, rows[4].content_size) == ('a"b', "/q", 5)
 
 
 def _window_counts(counts, key="endpoint"):
