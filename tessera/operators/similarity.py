@@ -18,6 +18,7 @@ Scale design
   ⌈d / max_items_per_task⌉ slices by a hash of the left item, and the
   right side is replicated once per slice.  Ordinary users keep one slice
   and are not replicated, so the extra shuffle is paid only for heavy users.
+  The per-(user, item) sums are written once and read by both sides.
 * Pair moments are aggregated with partial aggregation, so a hot pair (two
   blockbusters) is combined on the map side.
 * Asking about one item (or a user's items) never builds all pairs: the
@@ -70,15 +71,26 @@ def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...],
     suffixed 1 on the left and 2 on the right (item_id becomes item1/item2).
     A user with m rows is cut into ⌈m / max_rows_per_task⌉ slices by a hash
     of the left item; the right side is replicated into every slice of its
-    user, so each pair with item1 < item2 meets exactly once.  The row count
-    per user is an aggregate (partial on the map side) joined back on user,
-    so no task ever holds the raw rows of a hot user.
+    user, so each pair with item1 < item2 meets exactly once.
+
+    ``rows`` is written once, so both sides and the row count per user read
+    the written copy instead of recomputing it.  Only heavy users (more than
+    one slice) are listed in a second, small written table; joining it is a
+    broadcast while it is under Spark's size limit, so ordinary users are
+    neither shuffled by user nor replicated.
     """
     if max_rows_per_task < 1:
         raise ValueError("max_rows_per_task must be positive")
-    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
-    slices = F.ceil(F.col("user_rows") / F.lit(max_rows_per_task)).cast("int")
-    tagged = rows.join(per_user, "user_id").withColumn("slices", slices)
+    rows, _ = materialize(rows, "user-item-rows")
+    heavy, _ = materialize(
+        rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
+        .where(F.col("user_rows") > F.lit(max_rows_per_task))
+        .select("user_id", F.ceil(F.col("user_rows") / F.lit(max_rows_per_task)).cast("int").alias("slices")),
+        "heavy-users",
+    )
+    tagged = rows.join(heavy, "user_id", "left").withColumn(
+        "slices", F.coalesce(F.col("slices"), F.lit(1))
+    )
     left = tagged.select(
         "user_id",
         F.pmod(F.xxhash64("item_id"), F.col("slices")).cast("int").alias("slice"),
