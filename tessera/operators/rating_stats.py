@@ -49,14 +49,14 @@ def user_co_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def co_rating_volume(ratings: DataFrame, pair_moments: DataFrame) -> DataFrame:
+def co_rating_volume(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row: total co-ratings, users, the largest user's co-ratings, pairs.
 
-    ``pair_moments`` is the pair table of the same ratings; only its row
-    count is read, as a scalar subquery.
+    ``pairs`` lists the distinct co-rated pairs of the same ratings; only its
+    row count is read, as a scalar subquery.
     """
     per_user = user_co_ratings(ratings)
-    pairs = pair_moments.agg(F.count(F.lit(1))).scalar()
+    pairs = pairs.agg(F.count(F.lit(1))).scalar()
     return per_user.agg(
         F.coalesce(F.sum("co_ratings"), F.lit(0)).cast("bigint").alias("co_ratings"),
         F.count(F.lit(1)).alias("users"),

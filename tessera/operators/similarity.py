@@ -128,6 +128,13 @@ def co_rated_sums(ratings: DataFrame,
     return _co_rated(user_item_sums(ratings), ("c", "s", "ss"), max_items_per_task)
 
 
+def co_rated_pairs(ratings: DataFrame,
+                   max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
+    """The distinct pairs item1 < item2 that share at least one rater."""
+    rated = ratings.select("user_id", "item_id").distinct()
+    return _co_rated(rated, (), max_items_per_task).select("item1", "item2").distinct()
+
+
 def moment_aggregates() -> list[Column]:
     c1, s1, ss1 = F.col("c1"), F.col("s1"), F.col("ss1")
     c2, s2, ss2 = F.col("c2"), F.col("s2"), F.col("ss2")
@@ -202,6 +209,19 @@ def _pair_with_raters(ratings: DataFrame, raters: DataFrame, keys: list[str]) ->
     )
 
 
+def pairs_for_item(similarities: DataFrame, item_id: int) -> DataFrame:
+    """Pairs with ``item_id`` on either side, the other item as ``similar_id``."""
+    asked = F.lit(int(item_id))
+    return similarities.where((F.col("item1") == asked) | (F.col("item2") == asked)).withColumn(
+        "similar_id", F.when(F.col("item1") == asked, F.col("item2")).otherwise(F.col("item1"))
+    )
+
+
+def filter_liked_pairs(co_ratings: DataFrame, threshold: float = 2) -> DataFrame:
+    """Co-ratings (columns x and y) where either rating exceeds ``threshold``."""
+    return co_ratings.where(F.greatest(F.col("x"), F.col("y")) > F.lit(threshold))
+
+
 def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
     """Moments of one asked item against every other item it shares raters with.
 

@@ -74,6 +74,19 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, .
     )
 
 
+def with_event_time(df: DataFrame, source: str = "log", arrival: str = "arrived_at") -> DataFrame:
+    """Choose the time windows are counted on: ``log`` keeps the parsed
+    logged time, ``arrival`` uses the arrival column, ``clock`` the
+    processing clock."""
+    if source == "log":
+        return df
+    if source == "arrival":
+        return with_arrival_time(df, arrival)
+    if source == "clock":
+        return with_clock_time(df)
+    raise ValueError(f"unknown event-time source {source!r}")
+
+
 def with_arrival_time(df: DataFrame, arrival: str = "arrived_at") -> DataFrame:
     """Use the time a line reached the log folder as its event time."""
     return df.withColumn("event_time", F.col(arrival))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import rating_stats, similarity
 from tessera.session import fresh_path
 from tessera.sources.readers import parse_rating_lines, read_table
+from tessera.sources.sinks import save_similarities
 
 # Similarity thresholds of the published recommendation jobs.
 MIN_SCORE = 0.97
@@ -73,8 +74,8 @@ GROUP BY r.item_id, t.title
 def co_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Size of the all-pairs similarity join, measured before running it."""
     ratings = _ratings(spark, folder)
-    moments = similarity.pair_moments(similarity.project_ratings(ratings))
-    return rating_stats.co_rating_volume(ratings, moments)
+    pairs = similarity.co_rated_pairs(similarity.project_ratings(ratings))
+    return rating_stats.co_rating_volume(ratings, pairs)
 
 
 # Co-ratings at row level: every pair of a user's rows with item1 < item2.
@@ -226,9 +227,7 @@ def item_similarity_export(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine and Pearson for every co-rated pair, written ordered by pair."""
     table = similarity.similarity_table(_ratings(spark, folder))
     path = fresh_path(spark, "item-similarity")
-    # A range-partitioned sort: part files hold consecutive pair ranges, so
-    # reading the files in name order lists the pairs in order.
-    table.orderBy("item1", "item2").write.parquet(path)
+    save_similarities(table, path)
     return spark.read.parquet(path)
 
 

@@ -57,6 +57,20 @@ def _rewrite_table(output: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    checkpoint folder) instead of the executors' heap.
+
+    Large or long-lived window state belongs there.  The choice is recorded
+    in a query's checkpoint when it first starts, so call this before the
+    first start of a query.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _start(writer, name: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if available_now:

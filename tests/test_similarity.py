@@ -4,6 +4,7 @@ input, the split of heavy users, and brute-force checks on generated data."""
 from __future__ import annotations
 
 import itertools
+import os
 import math
 
 import pandas as pd
@@ -216,3 +217,22 @@ def test_pair_moments_plan_has_no_cartesian_product_or_python(spark):
 def test_brute_force_frame_helper_is_consistent():
     frame = pd.DataFrame(HAND_RATINGS, columns=["user_id", "item_id", "rating"])
     assert _brute_force_moments(frame.itertuples(index=False))[(10, 20)][0] == 3
+
+
+def test_ordered_export_and_pairs_for_item(spark, hand, tmp_path):
+    from tessera.sources.sinks import save_similarities
+
+    ratings, _ = hand
+    table = similarity.similarity_table(ratings)
+    path = str(tmp_path / "sims")
+    save_similarities(table.repartition(3), path, "csv")
+    import glob
+
+    import pandas as pd
+
+    parts = sorted(glob.glob(path + "/part-*"))
+    rows = pd.concat([pd.read_csv(p) for p in parts if os.path.getsize(p) > 0])
+    keys = list(zip(rows.item1, rows.item2))
+    assert keys == sorted(keys) and len(keys) == table.count()
+    mine = {r.similar_id for r in similarity.pairs_for_item(table, 20).collect()}
+    assert mine == {10, 30, 40}

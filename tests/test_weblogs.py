@@ -111,3 +111,32 @@ def test_stream_in_two_files_equals_batch(spark, lines):
     assert _window_counts(streamed) == _window_counts(batch)
     ordered = [r["count"] for r in streamed.collect()]
     assert ordered == sorted(ordered, reverse=True)
+
+
+def test_event_time_sources(spark):
+    stamped = spark.createDataFrame(
+        [(HAND_LINES[0], dt.datetime(2024, 1, 1, 0, 0, 9))], "value STRING, arrived_at TIMESTAMP"
+    )
+    parsed = weblogs.parse_access_log(stamped, keep=("arrived_at",))
+    assert weblogs.with_event_time(parsed, "log").first().event_time == dt.datetime(2024, 1, 1, 0, 0, 5)
+    assert weblogs.with_event_time(parsed, "arrival").first().event_time == dt.datetime(2024, 1, 1, 0, 0, 9)
+    assert weblogs.with_event_time(parsed, "clock").first().event_time is not None
+    with pytest.raises(ValueError):
+        weblogs.with_event_time(parsed, "sundial")
+
+
+def test_parsed_table_stream_writes_each_line_once(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="records-"), "incoming")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "table")
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    arrived = [dt.datetime(2024, 1, 1, 0, 1, i) for i in range(len(HAND_LINES))]
+    records = list(zip(HAND_LINES + HAND_LINES[:1], arrived + arrived[:1]))
+    schema = "value STRING, arrived_at TIMESTAMP"
+    spark.createDataFrame(records[:3], schema).write.mode("append").parquet(folder)
+    streams.run_to_completion(streams.start_parsed_log_table(spark, folder, out, checkpoint, available_now=True))
+    spark.createDataFrame(records[3:], schema).write.mode("append").parquet(folder)
+    streams.run_to_completion(streams.start_parsed_log_table(spark, folder, out, checkpoint, available_now=True))
+    streams.run_to_completion(streams.start_parsed_log_table(spark, folder, out, checkpoint, available_now=True))
+    table = streams.read_table_output(spark, out)
+    assert table.count() == len(records)
+    assert table.where("host = '10.0.0.1'").count() == 2
