@@ -86,37 +86,37 @@ def pair_support_histogram(pair_moments: DataFrame) -> DataFrame:
 def ratings_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """One row counting the faults that change similarity results.
 
-    The counts over all rows are one pass; repeats, repeated pairs and
-    untitled items are separate aggregations attached as scalar subqueries.
-    Titles are matched with a left join on the catalogue's unique id.
+    Counts over all rows are one pass.  Titles are checked per item, not per
+    row: rows are first counted per item (combined map-side), and only that
+    small per-item table meets the catalogue, so a blockbuster item never
+    drags its rows through a join.  Exact repeats and repeated pairs are
+    grouped counts attached as scalar subqueries.
     """
-    catalogue = titles.select("item_id", F.lit(True).alias("titled"))
-    tagged = ratings.join(catalogue, "item_id", "left")
-    untitled = F.col("titled").isNull()
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
+    untitled = per_item.join(titles.select("item_id"), "item_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("rows").alias("rows")
+    )
+    untitled_items = untitled.select("items").scalar()
+    untitled_rows = untitled.select(F.coalesce(F.col("rows"), F.lit(0))).scalar()
     distinct_rows = ratings.groupBy("user_id", "item_id", "rating", "rated_at").agg(
         F.count(F.lit(1)).alias("c")
-    )
+    ).agg(F.count(F.lit(1))).scalar()
     repeated_pairs = (
         ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
         .where(F.col("c") > 1).agg(F.count(F.lit(1))).scalar()
     )
-    untitled_items = (
-        tagged.where(untitled).select("item_id").distinct().agg(F.count(F.lit(1))).scalar()
-    )
-    report = tagged.agg(
+    report = ratings.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("rating").isNull()).alias("null_ratings"),
         F.count_if(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)).alias("off_scale"),
         F.count_if(F.col("rated_at").isNull()).alias("null_times"),
-        F.count_if(untitled).alias("untitled_rows"),
     )
-    distinct_count = distinct_rows.agg(F.count(F.lit(1))).scalar()
     return report.select(
         "rows", "null_ratings", "off_scale", "null_times",
-        (F.col("rows") - distinct_count).cast("bigint").alias("exact_repeats"),
+        (F.col("rows") - distinct_rows).cast("bigint").alias("exact_repeats"),
         repeated_pairs.cast("bigint").alias("repeated_pairs"),
         untitled_items.cast("bigint").alias("untitled_items"),
-        "untitled_rows",
+        untitled_rows.cast("bigint").alias("untitled_rows"),
     )
 
 

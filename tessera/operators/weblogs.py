@@ -41,15 +41,22 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, .
     wall time at its offset, as an instant; an unsigned offset counts as +.
     Columns named in ``keep`` are carried through unchanged.
 
-    The pattern runs twice per line, once to test and once to rewrite the
-    groups into one text that is split, rather than once per field.
+    The pattern runs once per line: it rewrites a matching line into its
+    groups, and a line is matched exactly when the rewrite differs from it
+    (a rewrite drops the brackets and at least five spaces, so it can never
+    equal its line).  The parsed pieces pass through ``inline`` so that
+    filters on the fields are applied above it and do not re-run the pattern
+    below it.
     """
     line = F.col(column)
-    fields = lines.select(
-        *keep,
-        line.rlike(ACCESS_LOG_PATTERN).alias("_matched"),
-        F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN, _GROUPS_AS_TEXT), '"', 5).alias("_parts"),
+    staged = lines.select(
+        *keep, line.alias("_line"),
+        F.regexp_replace(line, ACCESS_LOG_PATTERN, _GROUPS_AS_TEXT).alias("_rewritten"),
     )
+    fields = staged.select(*keep, F.inline(F.array(F.struct(
+        (F.col("_rewritten") != F.col("_line")).alias("_matched"),
+        F.split(F.col("_rewritten"), '"', 5).alias("_parts"),
+    ))))
     parts = F.col("_parts")
     request_tokens = F.split(parts[1], " ", -1)
     size = parts[3]
