@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_over
+from sql_compare import assert_same_rows, duck_over
 from tessera.plans import graph, houses, logs, ratings
 
 CASES = [
