@@ -128,3 +128,17 @@ def test_traversal_matches_queue_search_on_table_graph(spark, small_dir):
     for depth in (2, 10):
         got = {r.vertex_id: r.distance for r in traversal.bfs_distances(edges, source, depth).collect()}
         assert got == _queue_search(edge_list, source, depth)
+
+
+def test_degrees_sum_to_edges_on_table_graph(spark, medium_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.plans.graph import _adjacency
+
+    adjacency = _adjacency(spark, medium_dir)
+    total = graph.vertex_degrees(adjacency).agg(F.sum("degree")).first()[0]
+    assert total == graph.adjacency_edges(adjacency).count()
+    sizes = graph.merge_adjacency(adjacency).agg(F.sum(F.size("neighbors"))).first()[0]
+    assert sizes == total
+    spread = graph.degree_distribution(graph.vertex_degrees(adjacency)).agg(F.sum("vertices")).first()[0]
+    assert spread == graph.vertex_degrees(adjacency).count()
