@@ -81,6 +81,11 @@ def merge_adjacency(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_degree(df: DataFrame) -> DataFrame:
+    """All rows, least degree first, then by vertex id."""
+    return df.orderBy("degree", "vertex_id")
+
+
 def low_degree_vertices(degrees: DataFrame, max_degree: int = 1) -> DataFrame:
     """Vertices at or below ``max_degree``, including degree 0."""
     return degrees.where(F.col("degree") <= F.lit(max_degree))
@@ -105,9 +110,7 @@ def obscure_vertices(adjacency: DataFrame, names: DataFrame, max_degree: int = 1
     """Named vertices with at most ``max_degree`` listed connections,
     least connected first, then by id."""
     low = low_degree_vertices(vertex_degrees(adjacency), max_degree)
-    return attach_vertex_names(low, names).select("vertex_id", "name", "degree").orderBy(
-        "degree", "vertex_id"
-    )
+    return sort_by_degree(attach_vertex_names(low, names).select("vertex_id", "name", "degree"))
 
 
 def least_connected_vertices(adjacency: DataFrame, names: DataFrame) -> DataFrame:

@@ -32,9 +32,16 @@ def train_test_flag(df: DataFrame, key: str, train_percent: int = 70, salt: str
     return df.withColumn("is_train", md5_percent_bucket(F.col(key), salt) < F.lit(train_percent))
 
 
-def train_test_split(df: DataFrame, key: str, train_percent: int = 70,
-                     salt: str = SPLIT_SALT) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test rows by hashed key."""
+def train_test_split(df: DataFrame, key: str | None, train_percent: int = 70,
+                     salt: str = SPLIT_SALT, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Disjoint training and test rows by hashed key.
+
+    Without a key the split is Spark's seeded ``randomSplit``, whose sides
+    are only approximately sized and change with the input's partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_percent / 100, 1 - train_percent / 100], seed)
+        return train, test
     flagged = train_test_flag(df, key, train_percent, salt)
     return (
         flagged.where(F.col("is_train")).drop("is_train"),

@@ -142,3 +142,17 @@ def test_degrees_sum_to_edges_on_table_graph(spark, medium_dir):
     assert sizes == total
     spread = graph.degree_distribution(graph.vertex_degrees(adjacency)).agg(F.sum("vertices")).first()[0]
     assert spread == graph.vertex_degrees(adjacency).count()
+
+
+def test_merge_distances_keeps_the_least(spark):
+    known = spark.createDataFrame([(1, 0), (2, 1)], "vertex_id BIGINT, distance INT")
+    found = spark.createDataFrame([(2, 2), (3, 2)], "vertex_id BIGINT, distance INT")
+    got = {r.vertex_id: r.distance for r in traversal.merge_distances(known, found).collect()}
+    assert got == {1: 0, 2: 1, 3: 2}
+
+
+def test_expand_frontier_counts_arrivals(hand):
+    _, _, _, edges = hand
+    frontier = edges.sparkSession.createDataFrame([(3,)], "vertex_id BIGINT")
+    got = {r.vertex_id: r.arrivals for r in traversal.expand_frontier(frontier, edges).collect()}
+    assert got == {1: 1, 4: 2}

@@ -54,3 +54,11 @@ def test_rows_with_missing_features_are_skipped(spark):
     df = spark.createDataFrame(rows, "id BIGINT, x DOUBLE, label DOUBLE")
     _, train, test, _ = regression.tree_regression(df, "id", ["x"], "label")
     assert train.count() + test.count() == 180
+
+
+def test_unkeyed_split_is_seeded_and_disjoint(spark):
+    ids = spark.range(0, 2000)
+    train, test = regression.train_test_split(ids, None, 70, seed=7)
+    a = {r.id for r in train.collect()}
+    b = {r.id for r in test.collect()}
+    assert not a & b and len(a | b) == 2000
