@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, traversal
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.readers import read_table
 
 MAX_DEGREE = 1
@@ -37,6 +37,17 @@ def _written_edges(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _written_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the adjacency text once; write the kept lines and the edge list.
+
+    Traversal jobs need degrees (from the lines, which keep neighbour-less
+    vertices) and edges (scanned at every level); both come from one parse.
+    """
+    adjacency, _ = materialize(_adjacency(spark, folder), "graph-adjacency")
+    edges, _ = materialize(graph.adjacency_edges(adjacency), "graph-edges")
+    return adjacency, edges
+
+
 def _hubs(degrees: DataFrame, n: int) -> list[int]:
     rows = degrees.orderBy(F.desc("degree"), F.asc("vertex_id")).select("vertex_id").limit(n).collect()
     return [int(r[0]) for r in rows]
@@ -184,8 +195,8 @@ SELECT (SELECT count(*) FROM graph_lines)::BIGINT AS lines,
 
 def bfs_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Hop distance from the most connected vertex to every vertex within ten hops."""
-    edges = _written_edges(spark, folder)
-    hubs = _hubs(graph.vertex_degrees(_adjacency(spark, folder)), 1)
+    adjacency, edges = _written_graph(spark, folder)
+    hubs = _hubs(graph.vertex_degrees(adjacency), 1)
     if not hubs:
         return spark.createDataFrame([], "vertex_id BIGINT, distance INT")
     return traversal.bfs_distances(edges, hubs[0], MAX_DEPTH)
@@ -197,8 +208,8 @@ BFS_DISTANCES_SQL = _REACH_FROM_HUB_CTE + "SELECT vertex_id, distance FROM dist"
 def bfs_level_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per traversal level from the most connected vertex: vertices first
     reached and edges leaving them."""
-    edges = _written_edges(spark, folder)
-    hubs = _hubs(graph.vertex_degrees(_adjacency(spark, folder)), 1)
+    adjacency, edges = _written_graph(spark, folder)
+    hubs = _hubs(graph.vertex_degrees(adjacency), 1)
     if not hubs:
         return spark.createDataFrame([], "level INT, frontier_size BIGINT, edges_out BIGINT")
     distances = traversal.bfs_distances(edges, hubs[0], MAX_DEPTH)
@@ -217,8 +228,8 @@ FROM sizes s LEFT JOIN outs o ON o.level = s.level
 def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
     """Hops from the most connected vertex to the least connected one (lowest
     degree, then smallest id), and the edges arriving at that hop."""
-    edges = _written_edges(spark, folder)
-    degrees = graph.vertex_degrees(_adjacency(spark, folder))
+    adjacency, edges = _written_graph(spark, folder)
+    degrees = graph.vertex_degrees(adjacency)
     hubs = _hubs(degrees, 1)
     target = _least_connected(degrees)
     if not hubs or target is None:
@@ -240,8 +251,8 @@ SELECT CASE WHEN (SELECT vertex_id FROM hub) = (SELECT vertex_id FROM target) TH
 
 def obscure_to_hub_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How far every vertex of degree at most one is from the most connected vertex."""
-    edges = _written_edges(spark, folder)
-    degrees = graph.vertex_degrees(_adjacency(spark, folder))
+    adjacency, edges = _written_graph(spark, folder)
+    degrees = graph.vertex_degrees(adjacency)
     hubs = _hubs(degrees, 1)
     low = graph.low_degree_vertices(degrees, MAX_DEGREE)
     low = graph.attach_vertex_names(low, _names(spark, folder), "left")
@@ -264,8 +275,8 @@ WHERE d.degree <= 1
 def separation_for_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Degrees of separation from each of the three most connected vertices
     to every vertex of degree at most one, and from each hub to itself."""
-    edges = _written_edges(spark, folder)
-    degrees = graph.vertex_degrees(_adjacency(spark, folder))
+    adjacency, edges = _written_graph(spark, folder)
+    degrees = graph.vertex_degrees(adjacency)
     hubs = _hubs(degrees, PAIR_SOURCES)
     if not hubs:
         return spark.createDataFrame([], "source BIGINT, target BIGINT, distance INT, directions BIGINT")
