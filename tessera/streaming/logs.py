@@ -16,7 +16,9 @@ append-mode job, which drops state for windows older than the watermark.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,6 +111,75 @@ def start_top_per_window(spark: SparkSession, log_folder: str, output: str, chec
     return _start(writer, name, checkpoint, available_now)
 
 
+# Windows are filed by the period (a day by default) their start falls in;
+# a micro-batch rewrites only the periods its lines touched.
+_PERIOD = "window_period"
+
+
+def _period(seconds: int, column: str = "window_start"):
+    return F.floor(F.unix_seconds(F.col(column)) / F.lit(int(seconds))).cast("bigint")
+
+
+def start_top_per_window_incremental(spark: SparkSession, log_folder: str, output: str, work: str,
+                                     checkpoint: str, name: str = "top_endpoints_per_window_stream",
+                                     key: str = "endpoint", k: int = 10, length: str = "30 seconds",
+                                     slide: str = "10 seconds", period_seconds: int = 86400,
+                                     available_now: bool = False,
+                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-window top-k kept current with work proportional to what changed.
+
+    The running counts are emitted in update mode: each micro-batch carries
+    the new totals of only the (window, key) pairs it changed.  The batch
+    reads the stored counts of the periods those windows start in (partition
+    pruned), replaces the changed pairs, ranks those periods' windows again
+    and overwrites just those period partitions of the count table under
+    ``work`` and of the ranked table at ``output``.  Totals replace rather than add,
+    so replaying a batch after a failure writes the same tables.
+    """
+    parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
+    counts = sliding_window_counts(parsed, key, length, slide)
+    counts_path = f"{work.rstrip('/')}/counts"
+    staging_root = f"{work.rstrip('/')}/staging"
+    schema = counts.schema.add(_PERIOD, T.LongType())
+
+    def stored_counts(session: SparkSession) -> DataFrame:
+        try:
+            return session.read.schema(schema).parquet(counts_path)
+        except AnalysisException as missing:
+            # Before the first batch has written, there are no stored counts.
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return session.createDataFrame([], schema)
+
+    def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changed = batch.withColumn(_PERIOD, _period(period_seconds))
+        staged_changes = f"{staging_root}/changes-{batch_id}"
+        changed.write.mode("overwrite").parquet(staged_changes)
+        changed = session.read.parquet(staged_changes)
+        periods = changed.select(_PERIOD).distinct()
+        if periods.isEmpty():
+            return
+        previous = stored_counts(session).join(periods, _PERIOD, "left_semi")
+        kept = previous.join(changed.select("window_start", key), ["window_start", key], "left_anti")
+        merged_path = f"{staging_root}/merged-{batch_id}"
+        kept.unionByName(changed).write.mode("overwrite").parquet(merged_path)
+        merged = session.read.parquet(merged_path)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_PERIOD).parquet(counts_path))
+        ranked = top_per_window(merged, key, k).withColumn(_PERIOD, _period(period_seconds))
+        (ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_PERIOD).parquet(output))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge_and_rank)
+    return _start(writer, name, checkpoint, available_now)
+
+
+def read_ranked_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The ranked table kept by ``start_top_per_window_incremental``."""
+    return spark.read.parquet(output).drop(_PERIOD)
+
+
 def start_parsed_log_table(spark: SparkSession, record_folder: str, output: str, checkpoint: str,
                            name: str = "parsed_access_log", available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -159,10 +230,12 @@ def read_table_output(spark: SparkSession, output: str) -> DataFrame:
 
 __all__ = [
     "read_leaderboard",
+    "read_ranked_windows",
     "read_table_output",
     "run_to_completion",
     "start_parsed_log_table",
     "start_top_per_window",
+    "start_top_per_window_incremental",
     "start_watermarked_window_counts",
     "start_window_leaderboard",
     "stream_lines",

@@ -140,3 +140,30 @@ def test_parsed_table_stream_writes_each_line_once(spark):
     table = streams.read_table_output(spark, out)
     assert table.count() == len(records)
     assert table.where("host = '10.0.0.1'").count() == 2
+
+
+def test_incremental_top_per_window_equals_batch(spark, lines):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "ranked")
+    work = tempfile.mkdtemp(prefix="work-")
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    # Made up for the test: a late line for an early window arrives last.
+    late = '10.0.0.9 - - [01/Jan/2024:00:00:06 +0000] "GET /b?x=1 HTTP/1.1" 200 1'
+    batches = [HAND_LINES[:2], HAND_LINES[2:], [late, late]]
+    for i, batch in enumerate(batches):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.write("\n".join(batch) + "\n")
+        query = streams.start_top_per_window_incremental(
+            spark, folder, out, work, checkpoint, k=1, period_seconds=60, available_now=True
+        )
+        streams.run_to_completion(query)
+    everything = spark.createDataFrame([(x,) for b in batches for x in b], "value STRING")
+    expected = weblogs.top_per_window(
+        weblogs.sliding_window_counts(weblogs.parse_access_log(everything)), "endpoint", 1
+    )
+    got = streams.read_ranked_windows(spark, out)
+
+    def as_set(df):
+        return {(r.window_start, r.rank, r.endpoint, r["count"]) for r in df.collect()}
+
+    assert as_set(got) == as_set(expected)
