@@ -69,3 +69,13 @@ def test_ratings_reader_with_fixed_types(spark):
         handle.write("7::42::4::1700000000\n8::43::5::1700000001\n")
     df = readers.read_ratings(spark, folder)
     assert [tuple(r) for r in df.orderBy("user_id").collect()] == [(7, 42, 4, 1700000000), (8, 43, 5, 1700000001)]
+
+
+def test_rating_lines_table_splits_completely(spark, medium_dir):
+    lines = readers.read_table(spark, medium_dir, "rating_lines").select("value")
+    ratings, quarantine = readers.parse_rating_lines(lines)
+    assert ratings.count() + quarantine.count() == lines.count()
+    assert ratings.where("user_id IS NULL OR item_id IS NULL OR rating IS NULL OR rated_at IS NULL").count() == 0
+    rejected = {r.value for r in quarantine.select("value").distinct().collect()}
+    kept_text = {r.value for r in lines.join(quarantine, "value", "left_anti").select("value").distinct().collect()}
+    assert not rejected & kept_text
