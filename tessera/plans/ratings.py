@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import rating_stats, similarity
 from tessera.session import fresh_path
-from tessera.sources.readers import parse_rating_lines, read_table
+from tessera.sources.readers import parse_rating_lines, rating_line_faults, read_table
 from tessera.sources.sinks import save_similarities
 
 # Similarity thresholds of the published recommendation jobs.
@@ -375,3 +375,35 @@ WHERE nf = 4
   AND TRY_CAST(g[1] AS BIGINT) IS NOT NULL AND TRY_CAST(g[2] AS BIGINT) IS NOT NULL
   AND TRY_CAST(g[3] AS INTEGER) IS NOT NULL AND TRY_CAST(g[4] AS BIGINT) IS NOT NULL
 """
+
+
+def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw rating lines were set aside, per reason."""
+    lines = read_table(spark, folder, "rating_lines").select("value")
+    return rating_line_faults(lines).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+RATING_LINE_REJECTS_SQL = r"""
+WITH t AS (
+  SELECT regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s FROM rating_lines
+),
+f AS (
+  SELECT s, string_split(s, '::') AS raw FROM t
+),
+g AS (
+  SELECT s, len(raw) AS nf,
+         list_transform(raw, lambda x: regexp_replace(x, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS v
+  FROM f
+),
+r AS (
+  SELECT CASE
+           WHEN s = '' THEN 'blank'
+           WHEN nf <> 4 THEN 'field_count'
+           WHEN NOT list_bool_and(list_transform(v, lambda x: regexp_full_match(x, '[+-]?[0-9]+'))) THEN 'not_integer'
+           WHEN TRY_CAST(v[1] AS BIGINT) IS NULL OR TRY_CAST(v[2] AS BIGINT) IS NULL
+                OR TRY_CAST(v[3] AS INTEGER) IS NULL OR TRY_CAST(v[4] AS BIGINT) IS NULL THEN 'out_of_range'
+         END AS reason
+  FROM g
+)
+SELECT reason, count(*)::BIGINT AS lines FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

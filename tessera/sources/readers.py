@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.parsing import RATING_SPACE, integer_or_null, strip_ends
+from tessera.functions.parsing import INTEGER_TOKEN, RATING_SPACE, integer_or_null, strip_ends
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -69,6 +69,33 @@ def parse_rating_lines(lines: DataFrame, column: str = "value") -> tuple[DataFra
     return ratings, quarantine
 
 
+def rating_line_faults(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Why each rejected rating line was set aside: ``value`` and ``reason``.
+
+    The first reason that applies: ``blank`` (nothing but white space),
+    ``field_count`` (not four '::' fields), ``not_integer`` (a field is not a
+    plain base-10 integer) or ``out_of_range`` (a value does not fit its
+    type).  Valid lines do not appear.
+    """
+    stripped = strip_ends(F.col(column), RATING_SPACE)
+    fields = F.split(stripped, "::", -1)
+    trimmed = F.transform(fields, lambda f: strip_ends(f, RATING_SPACE))
+    all_integers = F.forall(trimmed, lambda f: f.rlike(INTEGER_TOKEN))
+    fits = (
+        F.try_element_at(trimmed, F.lit(1)).try_cast("bigint").isNotNull()
+        & F.try_element_at(trimmed, F.lit(2)).try_cast("bigint").isNotNull()
+        & F.try_element_at(trimmed, F.lit(3)).try_cast("int").isNotNull()
+        & F.try_element_at(trimmed, F.lit(4)).try_cast("bigint").isNotNull()
+    )
+    reason = (
+        F.when(F.coalesce(stripped, F.lit("")) == "", F.lit("blank"))
+        .when(F.size(fields) != 4, F.lit("field_count"))
+        .when(~all_integers, F.lit("not_integer"))
+        .when(~fits, F.lit("out_of_range"))
+    )
+    return lines.select(F.col(column), reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
     """Headerless ``user::item::rating::seconds`` files with fixed column types.
 

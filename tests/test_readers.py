@@ -79,3 +79,14 @@ def test_rating_lines_table_splits_completely(spark, medium_dir):
     rejected = {r.value for r in quarantine.select("value").distinct().collect()}
     kept_text = {r.value for r in lines.join(quarantine, "value", "left_anti").select("value").distinct().collect()}
     assert not rejected & kept_text
+
+
+def test_rejected_rating_lines_have_reasons(spark):
+    # Made up for the test: one line per reason, plus a valid one.
+    lines = ["  \t", "1::2::3", "1::2::x::4", "1::2::99999999999::4", "1::2::3::4"]
+    df = spark.createDataFrame([(x,) for x in lines], "value STRING")
+    got = {r.value: r.reason for r in readers.rating_line_faults(df).collect()}
+    assert got == {
+        "  \t": "blank", "1::2::3": "field_count", "1::2::x::4": "not_integer",
+        "1::2::99999999999::4": "out_of_range",
+    }
