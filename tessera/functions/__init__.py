@@ -1 +1 @@
-"""functions package."""
+"""Column expressions shared by the operators: text parsing and scores."""

@@ -1 +1 @@
-"""sources package."""
+"""Readers for raw inputs and writers for ordered exports and streams."""

@@ -1 +1 @@
-"""streaming package."""
+"""Named, checkpointed Structured Streaming jobs over folders of log files."""
