@@ -79,6 +79,14 @@ def materialize(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame,
     return spark.read.parquet(path), observed
 
 
+def append_observed(df: DataFrame, path: str, partition: str, *metrics: Column) -> dict:
+    """Append ``df`` to the parquet table at ``path``, partitioned by
+    ``partition``, and return the ``metrics`` observed while writing."""
+    observation = Observation(f"append-{uuid.uuid4().hex[:8]}")
+    df.observe(observation, *metrics).write.mode("append").partitionBy(partition).parquet(path)
+    return observation.get
+
+
 def local_session(cores: int = 8, app: str = "tessera", extra: dict | None = None) -> SparkSession:
     """A local session with the settings these jobs expect during development.
 
