@@ -353,7 +353,10 @@ def load_rating_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line"),
     ))
     tagged.write.partitionBy("outcome").parquet(base)
-    return spark.read.parquet(f"{base}/outcome=valid").select("user_id", "item_id", "rating", "rated_at")
+    schema = "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT, line STRING, outcome STRING"
+    return spark.read.schema(schema).parquet(base).where(F.col("outcome") == "valid").select(
+        "user_id", "item_id", "rating", "rated_at"
+    )
 
 
 LOAD_RATING_FILES_SQL = r"""

@@ -90,3 +90,13 @@ def test_rejected_rating_lines_have_reasons(spark):
         "  \t": "blank", "1::2::3": "field_count", "1::2::x::4": "not_integer",
         "1::2::99999999999::4": "out_of_range",
     }
+
+
+def test_rating_file_job_with_no_valid_lines(spark, tmp_path):
+    from tessera.plans import ratings as rating_jobs
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    # Made up for the test: a rating-lines table where no line parses.
+    spark.createDataFrame([("garbage",), ("",)], "value STRING").write.parquet(str(folder / "rating_lines.parquet"))
+    assert rating_jobs.load_rating_files(spark, str(folder)).count() == 0
