@@ -97,3 +97,43 @@ def test_degrees_match_a_plain_tokenizer(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line STRING")
     got = {r.vertex_id: (r.lines, r.degree) for r in graph.vertex_degrees(graph.parse_adjacency(df)).collect()}
     assert got == expected
+
+
+token_chars = st.text(alphabet=st.sampled_from(list("abcXYZ019./-_:?=&%")), min_size=1, max_size=12)
+
+
+@st.composite
+def log_records(draw):
+    host = draw(token_chars)
+    method = draw(st.sampled_from(["GET", "POST", "HEAD", "DELETE"]))
+    endpoint = "/" + draw(token_chars)
+    protocol = draw(st.one_of(st.none(), st.sampled_from(["HTTP/1.0", "HTTP/1.1", "HTTP/2.0"])))
+    status = draw(st.integers(100, 599))
+    size = draw(st.one_of(st.none(), st.integers(0, 10**9)))
+    seconds = draw(st.integers(0, 2 * 86400 - 1))
+    offset_minutes = draw(st.sampled_from([0, -300, 330, 60]))
+    tail = draw(st.one_of(st.just(""), st.just(' "-" "agent/1.0"')))
+    return host, method, endpoint, protocol, status, size, seconds, offset_minutes, tail
+
+
+@SLOW
+@given(records=st.lists(log_records(), min_size=1, max_size=20))
+def test_rendered_log_lines_parse_back(spark, records):
+    import datetime as dt
+
+    from tessera.operators import weblogs
+
+    start = dt.datetime(2024, 3, 4)
+    lines, expected = [], []
+    for host, method, endpoint, protocol, status, size, seconds, offset, tail in records:
+        instant = start + dt.timedelta(seconds=seconds)
+        local = instant + dt.timedelta(minutes=offset)
+        sign = "-" if offset < 0 else "+"
+        stamp = local.strftime("%d/%b/%Y:%H:%M:%S") + f" {sign}{abs(offset) // 60:02d}{abs(offset) % 60:02d}"
+        request = " ".join(x for x in (method, endpoint, protocol) if x)
+        size_text = "-" if size is None else str(size)
+        lines.append(f'{host} - - [{stamp}] "{request}" {status} {size_text}{tail}')
+        expected.append((host, stamp, method, endpoint, protocol, status, size, instant))
+    df = spark.createDataFrame([(x,) for x in lines], "value STRING")
+    got = [tuple(r) for r in weblogs.parse_access_log(df).collect()]
+    assert got == expected
