@@ -167,3 +167,17 @@ def test_incremental_top_per_window_equals_batch(spark, lines):
         return {(r.window_start, r.rank, r.endpoint, r["count"]) for r in df.collect()}
 
     assert as_set(got) == as_set(expected)
+
+
+def test_generic_stream_writer_appends_parsed_lines(spark):
+    from tessera.sources.sinks import write_stream
+
+    folder = tempfile.mkdtemp(prefix="logs-")
+    with open(os.path.join(folder, "a.log"), "w") as handle:
+        handle.write("\n".join(HAND_LINES) + "\n")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "parsed")
+    parsed = weblogs.parse_access_log(streams.stream_lines(spark, folder))
+    query = write_stream(parsed, "parsed_lines_check", tempfile.mkdtemp(prefix="cp-"), fmt="parquet",
+                         mode="append", path=out, available_now=True)
+    streams.run_to_completion(query)
+    assert spark.read.parquet(out).count() == len(HAND_LINES)
