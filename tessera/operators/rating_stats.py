@@ -78,9 +78,9 @@ def heaviest_raters(ratings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def pair_support_histogram(pair_moments: DataFrame) -> DataFrame:
-    """Number of item pairs per support value."""
-    return pair_moments.groupBy(F.col("n").alias("support")).agg(F.count(F.lit(1)).alias("pairs"))
+def pair_support_histogram(pairs: DataFrame) -> DataFrame:
+    """Number of item pairs per support value (``pairs`` has the support ``n``)."""
+    return pairs.groupBy(F.col("n").alias("support")).agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def ratings_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:

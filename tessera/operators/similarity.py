@@ -135,6 +135,15 @@ def co_rated_pairs(ratings: DataFrame,
     return _co_rated(rated, (), max_items_per_task).select("item1", "item2").distinct()
 
 
+def pair_supports(ratings: DataFrame,
+                  max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
+    """Per co-rated pair item1 < item2: its support ``n`` only (no rating sums)."""
+    counts = ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    return _co_rated(counts, ("c",), max_items_per_task).groupBy("item1", "item2").agg(
+        F.sum(F.col("c1") * F.col("c2")).alias("n")
+    )
+
+
 def moment_aggregates() -> list[Column]:
     c1, s1, ss1 = F.col("c1"), F.col("s1"), F.col("ss1")
     c2, s2, ss2 = F.col("c2"), F.col("s2"), F.col("ss2")

@@ -119,8 +119,8 @@ FROM ratings
 
 def pair_support_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Number of item pairs per support value."""
-    moments = similarity.pair_moments(similarity.project_ratings(_ratings(spark, folder)))
-    return rating_stats.pair_support_histogram(moments)
+    supports = similarity.pair_supports(similarity.project_ratings(_ratings(spark, folder)))
+    return rating_stats.pair_support_histogram(supports)
 
 
 PAIR_SUPPORT_HISTOGRAM_SQL = _CO_RATINGS_CTE + """

@@ -236,3 +236,11 @@ def test_ordered_export_and_pairs_for_item(spark, hand, tmp_path):
     assert keys == sorted(keys) and len(keys) == table.count()
     mine = {r.similar_id for r in similarity.pairs_for_item(table, 20).collect()}
     assert mine == {10, 30, 40}
+
+
+def test_supports_equal_moment_counts(spark):
+    rows = _generated_ratings()
+    ratings = similarity.project_ratings(spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating INT"))
+    supports = {(r.item1, r.item2): r.n for r in similarity.pair_supports(ratings, 3).collect()}
+    moments = {(r.item1, r.item2): r.n for r in similarity.pair_moments(ratings).collect()}
+    assert supports == moments
