@@ -17,13 +17,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # a remote session has no local context
+        return None
+
+
 def _configured_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if value:
         return value
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
-        # SparkContext appends a random child folder to the configured one.
+        # SparkContext appends a random child folder to the folder it was given.
         return current.rstrip("/").rsplit("/", 1)[0]
     return None
 
@@ -31,25 +40,24 @@ def _configured_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared work folder of this session.
 
-    The folder is ``spark.checkpoint.dir``.  When it is unset and the session
-    runs in local mode, a new temporary folder is created and registered both
-    as the setting and as the RDD checkpoint folder; on a cluster an unset
-    folder is an error, because a machine-local folder would not survive the
-    loss of that machine.
+    The folder is ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``).  When neither is set and the session
+    runs in local mode, a new temporary folder is created and registered as
+    the context's checkpoint folder; on a cluster an unset folder is an
+    error, because a machine-local folder would not survive the loss of that
+    machine.
     """
     folder = _configured_dir(spark)
     if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
         return folder
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    master = spark.conf.get("spark.master", "") or ""
+    context = _context(spark)
+    if not master.startswith("local") or context is None:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder on shared storage"
         )
     folder = tempfile.mkdtemp(prefix="tessera-work-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
