@@ -134,7 +134,9 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     pruned), replaces the changed pairs, ranks those periods' windows again
     and overwrites just those period partitions of the count table under
     ``work`` and of the ranked table at ``output``.  Totals replace rather than add,
-    so replaying a batch after a failure writes the same tables.
+    so replaying a batch after a failure writes the same tables.  Each
+    batch stages its changes and merged counts in two fixed folders under
+    ``work``, which the next batch overwrites.
     """
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sliding_window_counts(parsed, key, length, slide)
@@ -154,7 +156,7 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         changed = batch.withColumn(_PERIOD, _period(period_seconds))
-        staged_changes = f"{staging_root}/changes-{batch_id}"
+        staged_changes = f"{staging_root}/changes"
         changed.write.mode("overwrite").parquet(staged_changes)
         changed = session.read.parquet(staged_changes)
         periods = changed.select(_PERIOD).distinct()
@@ -162,7 +164,7 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
             return
         previous = stored_counts(session).join(periods, _PERIOD, "left_semi")
         kept = previous.join(changed.select("window_start", key), ["window_start", key], "left_anti")
-        merged_path = f"{staging_root}/merged-{batch_id}"
+        merged_path = f"{staging_root}/merged"
         kept.unionByName(changed).write.mode("overwrite").parquet(merged_path)
         merged = session.read.parquet(merged_path)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
