@@ -181,3 +181,55 @@ def test_generic_stream_writer_appends_parsed_lines(spark):
                          mode="append", path=out, available_now=True)
     streams.run_to_completion(query)
     assert spark.read.parquet(out).count() == len(HAND_LINES)
+
+
+def _simulate_watermark(runs, delay, slide=10, length=30):
+    """Closed-window counts as a watermarked append-mode stream emits them
+    when each run is one micro-batch followed by an empty one: a (line,
+    window) pair counts when the window ends after the watermark of its
+    batch, and a window is emitted once the watermark reaches its end."""
+    watermark = float("-inf")
+    latest = None
+    state, emitted = {}, {}
+    for lines in runs:
+        for second, endpoint in lines:
+            first = second // slide * slide
+            for start in range(first - length + slide, first + 1, slide):
+                if start + length > watermark:
+                    state[(start, endpoint)] = state.get((start, endpoint), 0) + 1
+        batch_latest = max(second for second, _ in lines)
+        latest = batch_latest if latest is None else max(latest, batch_latest)
+        watermark = max(watermark, latest - delay)
+        for key in [k for k in state if k[0] + length <= watermark]:
+            emitted[key] = state.pop(key)
+    return emitted
+
+
+def test_watermarked_counts_match_a_simulation(spark):
+    def line(second, endpoint):
+        minute, sec = divmod(second, 60)
+        # Made up for the test: request lines at chosen seconds after midnight.
+        return f'h - - [01/Jan/2024:00:{minute:02d}:{sec:02d} +0000] "GET {endpoint} HTTP/1.1" 200 1'
+
+    runs = [
+        [(0, "/a"), (15, "/a"), (40, "/b")],
+        [(200, "/c"), (5, "/late")],
+        [(400, "/d"), (100, "/gone"), (125, "/partly")],
+    ]
+    folder = tempfile.mkdtemp(prefix="logs-")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "closed")
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    for i, lines in enumerate(runs):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.write("\n".join(line(s, e) for s, e in lines) + "\n")
+        query = streams.start_watermarked_window_counts(
+            spark, folder, out, checkpoint, watermark="1 minute", available_now=True
+        )
+        streams.run_to_completion(query)
+    midnight = dt.datetime(2024, 1, 1)
+    got = {
+        (int((r.window_start - midnight).total_seconds()), r.endpoint): r["count"]
+        for r in spark.read.parquet(out).collect()
+    }
+    assert got == _simulate_watermark(runs, 60)
+    assert (120, "/partly") in got and not any(e == "/gone" for _, e in got)
