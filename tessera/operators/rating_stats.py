@@ -1,9 +1,10 @@
 """Profiles of a ratings table: item popularity, data faults and the cost of
 the all-pairs similarity join, plus recommendations for one user.
 
-The cost figures come from per-user sums and never build the pairs: a user
-with n rows of which c_i name item i contributes (n² − Σ c_i²) / 2 co-ratings,
-because rows of the same item never pair with each other.
+The co-rating counts come from per-user sums without building any pair: a
+user with n rows of which c_i name item i contributes (n² − Σ c_i²) / 2
+co-ratings, because rows of the same item never pair with each other.  Only
+the number of distinct co-rated pairs needs the pair join itself.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.similarity import (
+    DEFAULT_MAX_ITEMS_PER_TASK,
     attach_titles,
+    co_rated_pairs,
     filter_similar,
     items_moments,
     project_ratings,
     rank_top,
     with_score,
 )
+from tessera.session import materialize
 
 
 def item_rating_counts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -34,30 +38,37 @@ def item_rating_counts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def _per_user(per_item: DataFrame) -> DataFrame:
+    return per_item.groupBy("user_id").agg(
+        F.sum("c").alias("rated_rows"),
+        ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).cast("bigint").alias("co_ratings"),
+    )
+
+
+def _rows_per_user_item(ratings: DataFrame) -> DataFrame:
+    return project_ratings(ratings).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+
+
 def user_co_ratings(ratings: DataFrame) -> DataFrame:
     """Per user: rated_rows and co_ratings = pairs of rows with item1 < item2.
 
     NULL ratings are dropped and repeats kept.  Two aggregations, both with a
     map-side partial step, so a hot user or item is combined before shuffling.
     """
-    per_item = project_ratings(ratings).groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    return per_item.groupBy("user_id").agg(
-        F.sum("c").alias("rated_rows"),
-        ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).cast("bigint").alias("co_ratings"),
-    )
+    return _per_user(_rows_per_user_item(ratings))
 
 
-def co_rating_volume(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+def co_rating_volume(ratings: DataFrame,
+                     max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
     """One row: total co-ratings, users, the largest user's co-ratings, pairs.
 
-    ``pairs`` lists the distinct co-rated pairs of the same ratings; only its
-    row count is read, as a scalar subquery.
+    Rows are counted per (user, item) once and written; the per-user figures
+    and the distinct co-rated pairs (the salted self-join) both read that
+    written table, and the pair count joins the row as a scalar subquery.
     """
-    per_user = user_co_ratings(ratings)
-    pairs = pairs.agg(F.count(F.lit(1))).scalar()
-    return per_user.agg(
+    per_item, _ = materialize(_rows_per_user_item(ratings), "user-item-counts")
+    pairs = co_rated_pairs(per_item, max_items_per_task, written=True).agg(F.count(F.lit(1))).scalar()
+    return _per_user(per_item).agg(
         F.coalesce(F.sum("co_ratings"), F.lit(0)).cast("bigint").alias("co_ratings"),
         F.count(F.lit(1)).alias("users"),
         F.coalesce(F.max("co_ratings"), F.lit(0)).cast("bigint").alias("max_user_co_ratings"),

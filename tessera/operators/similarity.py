@@ -63,8 +63,8 @@ def user_item_sums(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...],
-                    max_rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...], max_rows_per_task: int,
+                    written: bool = False) -> tuple[DataFrame, DataFrame]:
     """Left and right sides of the salted self-join on user.
 
     ``rows`` has user_id, item_id and the ``payload`` columns, which come out
@@ -73,15 +73,17 @@ def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...],
     of the left item; the right side is replicated into every slice of its
     user, so each pair with item1 < item2 meets exactly once.
 
-    ``rows`` is written once, so both sides and the row count per user read
-    the written copy instead of recomputing it.  Only heavy users (more than
+    ``rows`` is written once (unless ``written`` says it already is), so
+    both sides and the row count per user read the written copy instead of
+    recomputing it.  Only heavy users (more than
     one slice) are listed in a second, small written table; joining it is a
     broadcast while it is under Spark's size limit, so ordinary users are
     neither shuffled by user nor replicated.
     """
     if max_rows_per_task < 1:
         raise ValueError("max_rows_per_task must be positive")
-    rows, _ = materialize(rows, "user-item-rows")
+    if not written:
+        rows, _ = materialize(rows, "user-item-rows")
     heavy, _ = materialize(
         rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
         .where(F.col("user_rows") > F.lit(max_rows_per_task))
@@ -107,8 +109,8 @@ def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...],
 
 
 def _co_rated(rows: DataFrame, payload: tuple[str, ...], max_rows_per_task: int,
-              condition: Column | None = None) -> DataFrame:
-    left, right = _sliced_by_user(rows, payload, max_rows_per_task)
+              condition: Column | None = None, written: bool = False) -> DataFrame:
+    left, right = _sliced_by_user(rows, payload, max_rows_per_task, written)
     on = (left.user_id == right.user_id) & (left.slice == right.slice) & (left.item1 < right.item2)
     if condition is not None:
         on = on & condition
@@ -129,10 +131,16 @@ def co_rated_sums(ratings: DataFrame,
 
 
 def co_rated_pairs(ratings: DataFrame,
-                   max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
-    """The distinct pairs item1 < item2 that share at least one rater."""
-    rated = ratings.select("user_id", "item_id").distinct()
-    return _co_rated(rated, (), max_items_per_task).select("item1", "item2").distinct()
+                   max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK, written: bool = False) -> DataFrame:
+    """The distinct pairs item1 < item2 that share at least one rater.
+
+    ``ratings`` needs user_id and item_id; with ``written`` it is taken to be
+    a written table with one row per (user, item) already.
+    """
+    rated = ratings.select("user_id", "item_id")
+    if not written:
+        rated = rated.distinct()
+    return _co_rated(rated, (), max_items_per_task, written=written).select("item1", "item2").distinct()
 
 
 def pair_supports(ratings: DataFrame,

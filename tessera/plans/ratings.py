@@ -73,9 +73,7 @@ GROUP BY r.item_id, t.title
 
 def co_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Size of the all-pairs similarity join, measured before running it."""
-    ratings = _ratings(spark, folder)
-    pairs = similarity.co_rated_pairs(similarity.project_ratings(ratings))
-    return rating_stats.co_rating_volume(ratings, pairs)
+    return rating_stats.co_rating_volume(_ratings(spark, folder))
 
 
 # Co-ratings at row level: every pair of a user's rows with item1 < item2.
