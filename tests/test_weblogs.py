@@ -233,3 +233,21 @@ def test_watermarked_counts_match_a_simulation(spark):
     }
     assert got == _simulate_watermark(runs, 60)
     assert (120, "/partly") in got and not any(e == "/gone" for _, e in got)
+
+
+def test_complete_mode_top_per_window_equals_batch(spark, lines):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "ranked")
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    for i, batch in enumerate([HAND_LINES[:3], HAND_LINES[3:]]):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.write("\n".join(batch) + "\n")
+        streams.run_to_completion(
+            streams.start_top_per_window(spark, folder, out, checkpoint, k=1, available_now=True)
+        )
+    expected = weblogs.top_per_window(weblogs.sliding_window_counts(weblogs.parse_access_log(lines)), "endpoint", 1)
+
+    def as_set(df):
+        return {(r.window_start, r.rank, r.endpoint, r["count"]) for r in df.collect()}
+
+    assert as_set(streams.read_table_output(spark, out)) == as_set(expected)
