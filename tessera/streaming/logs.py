@@ -133,16 +133,16 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     reads the stored counts of the periods those windows start in (partition
     pruned), replaces the changed pairs, ranks those periods' windows again
     and overwrites just those period partitions of the count table under
-    ``work`` and of the ranked table at ``output``.  Totals replace rather than add,
-    so replaying a batch after a failure writes the same tables.  Each
-    batch stages its changes and merged counts in two fixed folders under
-    ``work``, which the next batch overwrites.
+    ``work`` and of the ranked table at ``output``.  Totals replace rather
+    than add, so replaying a batch after a failure writes the same tables.
+    Each batch stages its changes and merged counts in two fixed folders
+    under ``work``, which the next batch overwrites.
     """
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sliding_window_counts(parsed, key, length, slide)
     counts_path = f"{work.rstrip('/')}/counts"
     staging_root = f"{work.rstrip('/')}/staging"
-    schema = counts.schema.add(_PERIOD, T.LongType())
+    schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType())])
 
     def stored_counts(session: SparkSession) -> DataFrame:
         try:
