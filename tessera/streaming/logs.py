@@ -16,7 +16,6 @@ append-mode job, which drops state for windows older than the watermark.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,14 +143,12 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     staging_root = f"{work.rstrip('/')}/staging"
     schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType())])
 
+    # Appending nothing creates the count table's folder on the first start
+    # and leaves an existing table as it is, so it can always be read.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD).parquet(counts_path)
+
     def stored_counts(session: SparkSession) -> DataFrame:
-        try:
-            return session.read.schema(schema).parquet(counts_path)
-        except AnalysisException as missing:
-            # Before the first batch has written, there are no stored counts.
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return session.createDataFrame([], schema)
+        return session.read.schema(schema).parquet(counts_path)
 
     def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
