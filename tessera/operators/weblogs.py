@@ -44,18 +44,20 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, .
     The pattern runs once per line: it rewrites a matching line into its
     groups, and a line is matched exactly when the rewrite differs from it
     (a rewrite drops the brackets and at least five spaces, so it can never
-    equal its line).  The parsed pieces pass through ``inline`` so that
-    filters on the fields are applied above it and do not re-run the pattern
-    below it.
+    equal its line).  The parsed pieces and the event time pass through
+    ``inline`` so that filters on the fields are applied above it and do not
+    re-run the pattern or the time parsing below it.
     """
     line = F.col(column)
     staged = lines.select(
         *keep, line.alias("_line"),
         F.regexp_replace(line, ACCESS_LOG_PATTERN, _GROUPS_AS_TEXT).alias("_rewritten"),
     )
+    rewritten = F.col("_rewritten")
     fields = staged.select(*keep, F.inline(F.array(F.struct(
-        (F.col("_rewritten") != F.col("_line")).alias("_matched"),
-        F.split(F.col("_rewritten"), '"', 5).alias("_parts"),
+        (rewritten != F.col("_line")).alias("_matched"),
+        F.split(rewritten, '"', 5).alias("_parts"),
+        log_event_time(F.split(rewritten, '"', 5)[0]).alias("_event_time"),
     ))))
     parts = F.col("_parts")
     request_tokens = F.split(parts[1], " ", -1)
@@ -77,7 +79,7 @@ def parse_access_log(lines: DataFrame, column: str = "value", keep: tuple[str, .
         when_matched(token(3)).alias("protocol"),
         when_matched(parts[2].try_cast("int")).alias("status"),
         when_matched(F.when(size != "-", size.try_cast("bigint"))).alias("content_size"),
-        when_matched(log_event_time(timestamp)).alias("event_time"),
+        when_matched(F.col("_event_time")).alias("event_time"),
     )
 
 
