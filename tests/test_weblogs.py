@@ -251,3 +251,25 @@ def test_complete_mode_top_per_window_equals_batch(spark, lines):
         return {(r.window_start, r.rank, r.endpoint, r["count"]) for r in df.collect()}
 
     assert as_set(streams.read_table_output(spark, out)) == as_set(expected)
+
+
+def test_leaderboard_with_rocksdb_state(spark, lines):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    folder = tempfile.mkdtemp(prefix="logs-")
+    out = tempfile.mkdtemp(prefix="out-")
+    checkpoint = tempfile.mkdtemp(prefix="cp-")
+    with open(os.path.join(folder, "a.log"), "w") as handle:
+        handle.write("\n".join(HAND_LINES) + "\n")
+    try:
+        streams.use_rocksdb_state(spark)
+        streams.run_to_completion(
+            streams.start_window_leaderboard(spark, folder, out, checkpoint, available_now=True)
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    batch = weblogs.sliding_window_counts(weblogs.parse_access_log(lines))
+    assert _window_counts(streams.read_leaderboard(spark, out)) == _window_counts(batch)
