@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, traversal
-from tessera.session import fresh_path, materialize
+from tessera.session import materialize
 from tessera.sources.readers import read_table
 
 MAX_DEGREE = 1
@@ -32,9 +32,8 @@ def _names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written_edges(spark: SparkSession, folder: str) -> DataFrame:
-    path = fresh_path(spark, "graph-edges")
-    graph.adjacency_edges(_adjacency(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    edges, _ = materialize(graph.adjacency_edges(_adjacency(spark, folder)), "graph-edges")
+    return edges
 
 
 def _written_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -155,9 +154,8 @@ ORDER BY rank
 
 def vertex_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """One merged, sorted neighbour list per vertex, written for reuse."""
-    path = fresh_path(spark, "vertex-adjacency")
-    graph.merge_adjacency(_adjacency(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    merged, _ = materialize(graph.merge_adjacency(_adjacency(spark, folder)), "vertex-adjacency")
+    return merged
 
 
 VERTEX_ADJACENCY_SQL = _ADJACENCY_CTE + """

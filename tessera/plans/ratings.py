@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import rating_stats, similarity
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.readers import parse_rating_lines, rating_line_faults, read_table
 from tessera.sources.sinks import save_similarities
 
@@ -34,9 +34,8 @@ def _titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written, _ = materialize(df, label)
+    return written
 
 
 def most_rated_item(ratings: DataFrame) -> int | None:
