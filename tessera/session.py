@@ -58,7 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="tessera-work-")
     context.setCheckpointDir(folder)
-    return folder
+    # Later calls read the folder back from the context; answer the same way.
+    return _configured_dir(spark) or folder
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
