@@ -137,3 +137,39 @@ def test_rendered_log_lines_parse_back(spark, records):
     df = spark.createDataFrame([(x,) for x in lines], "value STRING")
     got = [tuple(r) for r in weblogs.parse_access_log(df).collect()]
     assert got == expected
+
+
+field_strategy = st.one_of(
+    st.integers(-(2**63), 2**63 - 1).map(str),
+    st.integers(-10, 10).map(lambda v: f"+{v}" if v >= 0 else str(v)),
+    st.sampled_from(["", "x", "4.0", "99999999999999999999", " 7 ", "\t3"]),
+)
+rating_line_strategy = st.lists(field_strategy, min_size=0, max_size=6).map(
+    lambda fields: " " + "::".join(fields) + "\r"
+)
+
+
+def _plain_rating_parse(line):
+    """The loader's rule in plain Python: four trimmed integer fields that fit."""
+    space = " \t\r\n"
+    fields = [f.strip(space) for f in line.strip(space).split("::")]
+    if len(fields) != 4 or not all(re.fullmatch(r"[+-]?[0-9]+", f) for f in fields):
+        return None
+    user, item, rating, seconds = (int(f) for f in fields)
+    if not (-(2**63) <= user < 2**63 and -(2**63) <= item < 2**63 and -(2**63) <= seconds < 2**63):
+        return None
+    if not -(2**31) <= rating < 2**31:
+        return None
+    return user, item, rating, seconds
+
+
+@SLOW
+@given(lines=st.lists(rating_line_strategy, min_size=1, max_size=25))
+def test_rating_lines_match_a_plain_parser(spark, lines):
+    from tessera.sources.readers import parse_rating_lines
+
+    df = spark.createDataFrame([(x,) for x in lines], "value STRING")
+    ratings, quarantine = parse_rating_lines(df)
+    expected = sorted(p for p in map(_plain_rating_parse, lines) if p is not None)
+    assert sorted(tuple(r) for r in ratings.collect()) == expected
+    assert quarantine.count() == len(lines) - len(expected)
