@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def _context(spark: SparkSession):
     """The session's SparkContext, or None where there is none (Spark Connect)."""
     try:
         return spark.sparkContext
-    except Exception:  # a remote session has no local context
+    except PySparkNotImplementedError:
         return None
 
 
