@@ -100,3 +100,14 @@ def test_rating_file_job_with_no_valid_lines(spark, tmp_path):
     # Made up for the test: a rating-lines table where no line parses.
     spark.createDataFrame([("garbage",), ("",)], "value STRING").write.parquet(str(folder / "rating_lines.parquet"))
     assert rating_jobs.load_rating_files(spark, str(folder)).count() == 0
+
+
+def test_adjacency_text_files_read_like_the_table(spark, small_dir, tmp_path):
+    from tessera.operators import graph
+
+    table = readers.read_table(spark, small_dir, "graph_lines").select("line")
+    folder = str(tmp_path / "graph-text")
+    table.write.text(folder)
+    from_files = graph.vertex_degrees(graph.parse_adjacency(readers.read_lines(spark, folder, "line")))
+    from_table = graph.vertex_degrees(graph.parse_adjacency(table))
+    assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_table.collect())
