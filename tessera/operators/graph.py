@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import ADJACENCY_SEPARATOR, integer_or_null, strip_ends
 from tessera.operators.similarity import rank_top
+from tessera.session import materialize
 
 
 def tokenize_adjacency(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -128,8 +129,12 @@ def most_connected_vertices(adjacency: DataFrame, names: DataFrame, k: int = 10)
 
 
 def graph_parse_report(lines: DataFrame, names: DataFrame, column: str = "line") -> DataFrame:
-    """One row describing what the parser kept and dropped, and unnamed ids."""
-    tokens = tokenize_adjacency(lines, column)
+    """One row describing what the parser kept and dropped, and unnamed ids.
+
+    The lines are tokenised once into a written table; every count reads
+    that table rather than parsing the text again.
+    """
+    tokens, _ = materialize(tokenize_adjacency(lines, column), "adjacency-tokens")
     kept = F.col("vertex_id").isNotNull()
     adjacency = tokens.where(kept).select("vertex_id", "neighbors")
     ids = adjacency.select("vertex_id").unionByName(
