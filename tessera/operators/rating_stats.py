@@ -97,34 +97,35 @@ def pair_support_histogram(pairs: DataFrame) -> DataFrame:
 def ratings_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """One row counting the faults that change similarity results.
 
-    Counts over all rows are one pass.  Titles are checked per item, not per
-    row: rows are first counted per item (combined map-side), and only that
-    small per-item table meets the catalogue, so a blockbuster item never
-    drags its rows through a join.  Exact repeats and repeated pairs are
-    grouped counts attached as scalar subqueries.
+    The ratings are scanned and shuffled once: rows are counted per distinct
+    whole row and that table is written.  Every figure reads it: the row
+    counts by kind, the distinct rows, the (user, item) pairs with repeats,
+    and the rows per item, which alone meet the catalogue, so a blockbuster
+    item never drags its rows through a join.
     """
-    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
+    groups, _ = materialize(
+        ratings.groupBy("user_id", "item_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("c")),
+        "rating-row-groups",
+    )
+    per_pair = groups.groupBy("user_id", "item_id").agg(F.sum("c").alias("rows"))
+    repeated_pairs = per_pair.where(F.col("rows") > 1).agg(F.count(F.lit(1))).scalar()
+    per_item = per_pair.groupBy("item_id").agg(F.sum("rows").alias("rows"))
     untitled = per_item.join(titles.select("item_id"), "item_id", "left_anti").agg(
         F.count(F.lit(1)).alias("items"), F.sum("rows").alias("rows")
     )
     untitled_items = untitled.select("items").scalar()
     untitled_rows = untitled.select(F.coalesce(F.col("rows"), F.lit(0))).scalar()
-    distinct_rows = ratings.groupBy("user_id", "item_id", "rating", "rated_at").agg(
-        F.count(F.lit(1)).alias("c")
-    ).agg(F.count(F.lit(1))).scalar()
-    repeated_pairs = (
-        ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") > 1).agg(F.count(F.lit(1))).scalar()
-    )
-    report = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("rating").isNull()).alias("null_ratings"),
-        F.count_if(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)).alias("off_scale"),
-        F.count_if(F.col("rated_at").isNull()).alias("null_times"),
+    c = F.col("c")
+    report = groups.agg(
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("rating").isNull(), c)), F.lit(0)).cast("bigint").alias("null_ratings"),
+        F.coalesce(F.sum(F.when(~F.col("rating").between(1, 5), c)), F.lit(0)).cast("bigint").alias("off_scale"),
+        F.coalesce(F.sum(F.when(F.col("rated_at").isNull(), c)), F.lit(0)).cast("bigint").alias("null_times"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
     return report.select(
         "rows", "null_ratings", "off_scale", "null_times",
-        (F.col("rows") - distinct_rows).cast("bigint").alias("exact_repeats"),
+        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
         repeated_pairs.cast("bigint").alias("repeated_pairs"),
         untitled_items.cast("bigint").alias("untitled_items"),
         untitled_rows.cast("bigint").alias("untitled_rows"),
