@@ -153,6 +153,8 @@ def pair_supports(ratings: DataFrame,
 
 
 def moment_aggregates() -> list[Column]:
+    """Aggregates turning per-user (c, s, ss) of two items into pair moments:
+    n = Σc₁c₂, Σx = Σs₁c₂, Σy = Σc₁s₂, Σx² = Σss₁c₂, Σy² = Σc₁ss₂, Σxy = Σs₁s₂."""
     c1, s1, ss1 = F.col("c1"), F.col("s1"), F.col("ss1")
     c2, s2, ss2 = F.col("c2"), F.col("s2"), F.col("ss2")
     return [
