@@ -37,39 +37,49 @@ def components(edges: DataFrame) -> DataFrame:
         current.select(F.col("b").alias("item"), F.col("b").alias("class_id")).distinct())
 
 
-def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Group items that share buckets and pass ``verify``.
+def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure: Callable[[DataFrame], DataFrame], limit: float) -> tuple[DataFrame, DataFrame]:
+    """Group items that share buckets and lie within ``limit`` of each other.
 
-    In each round the members of a bucket are compared with a few leaders
-    instead of with one another, and only while they belong to different
-    classes.  Leaders then leave the bucket; a bucket whose remaining members
-    are all in one class is done.  Rounds end when every bucket is done, so two
-    items of a bucket stay apart only if they were compared, or all classes
-    that could join them were.  ``verify`` takes distinct pairs (``a`` > ``b``)
-    and returns those that are links.  Returns (``item``, ``class_id``) for
-    linked items, and the links found.
+    ``measure`` takes distinct pairs (``a`` > ``b``) and returns them with their
+    ``distance``, which must obey the triangle inequality; pairs that it leaves
+    out lie beyond all others.  In each round the members of a bucket are
+    compared with a few leaders instead of with one another, those first that
+    share most buckets with others.  Two items need no comparison if they are
+    already in one class, or if their distances to the bucket's first leader
+    differ by more than ``limit``.  Leaders then leave the bucket; one whose
+    remaining members are all in one class is done.  Rounds end when every
+    bucket is done, so no link between two items of a bucket is lost.  Returns
+    (``item``, ``class_id``) for linked items, and the links found.
     """
     size = F.count(F.lit(1)).alias("n")
-    often = buckets.groupBy(*key).agg(size).where("n > 1").drop("n").hint("rebalance")
-    members, left = materialize(buckets.join(often, key).withColumn("class", F.col(item)), "buckets", size)
-    links, classes, leaders, seed = [], None, 1, 0
+    often = buckets.groupBy(*key).agg(F.count(F.lit(1)).alias("shared")).where("shared > 1").hint("rebalance")
+    members, left = materialize(buckets.join(often, key), "buckets", size)
+    central = members.groupBy(item).agg(F.sum("shared").alias("weight"))
+    members = members.drop("shared").join(central, item).withColumns({"class": F.col(item), "reach": F.lit(0.0)})
+    links, classes, leaders = [], None, 1
+    close = F.col("distance") <= limit
     while left["n"]:
-        order = Window.partitionBy(*key).orderBy(F.xxhash64(item, F.lit(seed)), item)
+        order = Window.partitionBy(*key).orderBy(F.desc("weight"), F.xxhash64(item), item)
         chosen = members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= leaders)
-        chosen, _ = materialize(chosen.select(*key, F.col(item).alias("leader"), F.col("class").alias("leader_class")), "leaders")
-        met = members.join(chosen, key).where(F.col("class") != F.col("leader_class"))
-        pairs = met.select(F.greatest(item, "leader").alias("a"), F.least(item, "leader").alias("b")).distinct()
-        found, new = materialize(verify(pairs), "links", size)
-        links.append(found.select("a", "b"))
+        names = {item: "leader", "class": "leader_class", "reach": "leader_reach"}
+        chosen, _ = materialize(chosen.select(*key, *[F.col(c).alias(n) for c, n in names.items()]), "leaders")
+        met = members.join(chosen, key).withColumns({"a": F.greatest(item, "leader"), "b": F.least(item, "leader")})
+        apart = (F.col("class") != F.col("leader_class")) & (F.abs(F.col("reach") - F.col("leader_reach")) <= limit + 1e-9)
+        measured, new = materialize(measure(met.where(apart).select("a", "b").distinct()), "measured", F.count(F.when(close, 1)).alias("n"))
+        links.append(measured.where(close).select("a", "b"))
+        if leaders == 1:
+            met = met.join(measured, ["a", "b"], "left").withColumn("reach", F.coalesce("distance", F.lit(1.0)))
+            members = met.where(F.col(item) != F.col("leader")).select(members.columns)
+        else:
+            members = members.join(chosen.select(*key, F.col("leader").alias(item)), [*key, item], "left_anti")
         if new["n"]:
             known = links[-1] if classes is None else links[-1].unionByName(classes.select(F.col(item).alias("a"), F.col("class_id").alias("b")))
             classes = components(known).withColumnRenamed("item", item)
-        rest = members.join(chosen.withColumnRenamed("leader", item).select(*key, item), [*key, item], "left_anti")
         if classes is not None:
-            rest = rest.drop("class").join(classes, item, "left").withColumn("class", F.coalesce("class_id", item)).drop("class_id")
-        open_ = rest.groupBy(*key).agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
-        members, left = materialize(rest.join(open_.select(*key).hint("rebalance"), key), "buckets", size)
-        leaders, seed = leaders * LEADERS, seed + 1
+            members = members.join(classes, item, "left").withColumn("class", F.coalesce("class_id", item)).drop("class_id")
+        open_ = members.groupBy(*key).agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
+        members, left = materialize(members.join(open_.select(*key).hint("rebalance"), key), "buckets", size)
+        leaders *= LEADERS
     spark = buckets.sparkSession
     all_links = spark.createDataFrame([], "a long, b long")
     for found in links:

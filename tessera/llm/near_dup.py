@@ -26,6 +26,8 @@ from tessera.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Shares below this are all treated as this; they only say how far apart two texts are at least.
+COMPARED = 0.5
 BANDS = 12
 SKETCHES_PER_BAND = 2
 KEPT_PER_SKETCH = 2
@@ -85,24 +87,23 @@ def sketch_bands(labelled: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return bands
 
 
-def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
+def alignment(a: np.ndarray, b: np.ndarray, least: float = COMPARED) -> float:
     """Share of all shingles of two texts that one alignment in order covers.
 
     Labelled shingles are unique within a text, so an alignment is an
     increasing run of matched places.  Matches outside the band of shifts that
-    a pair at ``similarity`` can have are left out, so a result below
-    ``similarity`` may be too small but never hides a link.
+    a pair with a share of ``least`` can have are left out: a result is exact
+    from ``least`` on, and stays below it otherwise.
     """
     total = len(a) + len(b)
-    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
     common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(common) < similarity * (total - len(common)):
+    if len(common) < least * (total - len(common)):
         return 0.0
-    band = total * (1 - similarity) / (1 + similarity) + 1
+    band = total * (1 - least) / (1 + least) + 1
     near = np.abs(at_a - at_b) <= band
-    order = np.argsort(at_a[near])
-    places = at_b[near][order]
+    places = at_b[near][np.argsort(at_a[near])]
     length = len(places)
     if length and (np.diff(places) < 0).any():
         tails: list[int] = []
@@ -113,10 +114,10 @@ def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> f
     return length / (total - length)
 
 
-def aligned_pairs(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of ids whose texts align to at least
-    ``similarity``, with that share.  Only texts in a pair are read into
-    shingles, and only those move, as four bytes per word."""
+def alignment_distances(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) of ids with the ``distance`` of their texts: one
+    minus the share that aligns, or ``1 - COMPARED`` if that is less.  Only texts
+    in a pair are read into shingles, and only those move, as four bytes per word."""
     send(texts)
     pairs, _ = materialize(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -130,14 +131,13 @@ def aligned_pairs(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILA
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            share = [alignment(x, y, similarity) for x, y in zip(batch["in_a"], batch["in_b"])]
-            found = batch[["a", "b"]].assign(similarity=np.array(share, float))
-            yield found[found["similarity"] >= similarity]
+            share = np.array([alignment(x, y) for x, y in zip(batch["in_a"], batch["in_b"])], float)
+            yield batch[["a", "b"]].assign(distance=1 - np.maximum(share, COMPARED))
 
     sequences, _ = materialize(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInPandas(shingled, "id long, shingles array<int>"), "shingles")
     both = pairs.join(sequences.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a").join(
         sequences.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
-    return both.select("a", "b", "in_a", "in_b").mapInPandas(aligned, "a long, b long, similarity double")
+    return both.select("a", "b", "in_a", "in_b").mapInPandas(aligned, "a long, b long, distance double")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -171,10 +171,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     unique = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     buckets = unique.mapInPandas(sketch, "text_id long, band int, bucket long").join(first.withColumnRenamed("doc_id", "text_id"), "text_id", "left_semi")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return aligned_pairs(unique, pairs, similarity)
+    def measure(pairs: DataFrame) -> DataFrame:
+        return alignment_distances(unique, pairs)
 
-    classes, links = classes_from_buckets(buckets, "text_id", ["band", "bucket"], verify)
+    classes, links = classes_from_buckets(buckets, "text_id", ["band", "bucket"], measure, 1 - similarity + 1e-9)
     counts = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
     labelled = distinct.join(classes, "text_id", "left").join(counts, "text_id", "left").select(
         "h1", "h2", F.coalesce("class_id", "text_id").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))

@@ -7,7 +7,6 @@ from itertools import combinations
 import numpy as np
 
 from tessera.llm import linking, near_dup
-from tessera.session import materialize
 
 
 def _classes(items, links):
@@ -43,7 +42,7 @@ def test_alignment_equals_common_subsequence():
         common = _in_order(a.tolist(), b.tolist())
         exact = common / (len(a) + len(b) - common)
         got = near_dup.alignment(a, b)
-        assert got == exact if exact >= near_dup.SIMILARITY else got < near_dup.SIMILARITY
+        assert got == exact if exact >= near_dup.COMPARED else got < near_dup.COMPARED
 
 
 def test_shingles_of_short_and_repeating_texts():
@@ -88,13 +87,13 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_buckets_lose_no_link(spark):
-    """Items of one bucket link only to their neighbours, so no leader sees all links."""
+    """Items on two lines link only to their neighbours, so no leader sees all links."""
     buckets = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 70), (2, 71), (3, 80)], "bucket int, item long")
 
-    def verify(pairs):
-        return materialize(pairs.where("a - b = 2"), "test-links")[0]
+    def measure(pairs):
+        return pairs.selectExpr("a", "b", "if((a - b) % 2 = 0, (a - b) / 10, 9) AS distance")
 
-    classes, links = linking.classes_from_buckets(buckets, "item", ["bucket"], verify)
+    classes, links = linking.classes_from_buckets(buckets, "item", ["bucket"], measure, 0.2)
     known = {r["item"]: r.class_id for r in classes.collect()}
     assert known == {i: i % 2 for i in range(60)}
     assert links.where("a - b != 2").count() == 0
