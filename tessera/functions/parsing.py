@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed base-10 integer and nothing else.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+# An optionally signed base-10 integer and nothing else.  Unlike $, \z does
+# not match before a final line break.
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 # Runs of spaces or tabs separate adjacency tokens.
 ADJACENCY_SEPARATOR = r"[ \t]+"
@@ -26,7 +27,7 @@ RATING_SPACE = r"[ \t\r\n]"
 ACCESS_LOG_PATTERN = (
     r"(?s)^(\S+) \S+ \S+ "
     r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} ([+-]?[0-9]{4}))\] "
-    r'"([^"]*)" ([0-9]{3}) ([0-9]+|-)(?: .*)?$'
+    r'"([^"]*)" ([0-9]{3}) ([0-9]+|-)(?: .*)?\z'
 )
 
 # Layout of the logged time once the offset carries an explicit sign.

@@ -125,7 +125,9 @@ def least_connected_vertices(adjacency: DataFrame, names: DataFrame) -> DataFram
 def most_connected_vertices(adjacency: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-degree vertices, ties by smaller id, with names if known."""
     top = rank_top(vertex_degrees(adjacency), k, [F.desc("degree"), F.asc("vertex_id")])
-    return attach_vertex_names(top, names, "left").select("rank", "vertex_id", "name", "degree")
+    # At most k ids: the name table is cut down before it is joined, not shuffled.
+    wanted = names.join(F.broadcast(top.select("vertex_id")), "vertex_id", "left_semi")
+    return attach_vertex_names(top, wanted, "left").select("rank", "vertex_id", "name", "degree")
 
 
 def graph_parse_report(lines: DataFrame, names: DataFrame, column: str = "line") -> DataFrame:

@@ -19,8 +19,10 @@ from tessera.functions.parsing import md5_percent_bucket
 # Salt mixed into the split hash, so that other splits of the same keys differ.
 SPLIT_SALT = "42:"
 
-# Rank accuracy of the median-error summary (its memory bound, in entries).
-MEDIAN_ACCURACY = 1_000_000
+# Entries of the quantile summary that brackets the median, and the number of
+# values inside the bracket from which the middle one is read directly.
+MEDIAN_ACCURACY = 10_000
+MEDIAN_CANDIDATES = 10_000
 
 # Spark's regression-tree defaults, spelled out: variance impurity, depth 5,
 # 32 bins per feature, one row per leaf at least.
@@ -77,20 +79,49 @@ def predict_with_labels(model: PipelineModel, test: DataFrame, id_col: str, labe
     return model.transform(test).select(id_col, "prediction", label_col)
 
 
+def exact_median(values: DataFrame, accuracy: int = MEDIAN_ACCURACY, candidates: int = MEDIAN_CANDIDATES) -> float | None:
+    """The middle ``value`` (of an even number, the lower of the middle two).
+
+    An approximate quantile only brackets the middle; counting the values below
+    the bracket tells which one inside it is wanted.  The bracket narrows until
+    few values are left in it or all are equal, so memory stays bounded and the
+    result is exact at every size.
+    """
+    inside = values.where(F.col("value").isNotNull())
+    count, low, high = inside.agg(F.count(F.lit(1)), F.min("value"), F.max("value")).first()
+    rank, margin = (count - 1) // 2, 2 / accuracy
+    while count > candidates and low != high:
+        shares = [max(0.0, rank / count - margin), min(1.0, rank / count + margin)]
+        left, right = inside.agg(F.percentile_approx("value", shares, accuracy)).first()[0]
+        below, within = inside.agg(F.count_if(F.col("value") < left), F.count_if(F.col("value").between(left, right))).first()
+        if below <= rank < below + within and within < count:
+            inside, rank, count, low, high = inside.where(F.col("value").between(left, right)), rank - below, within, left, right
+        elif within == count:
+            # The summary can't split the rest: step over its smallest value.
+            least = inside.agg(F.count_if(F.col("value") == low)).first()[0]
+            if rank < least:
+                return low
+            inside, rank, count = inside.where(F.col("value") > low), rank - least, count - least
+            low = inside.agg(F.min("value")).first()[0]
+        else:
+            margin *= 2
+    if not count or low == high:
+        return low
+    return inside.orderBy("value").limit(rank + 1).agg(F.max("value")).first()[0]
+
+
 def regression_error(predictions: DataFrame, n_train: DataFrame | None = None,
                      label_col: str = "label") -> DataFrame:
     """One row: test size, RMSE, median absolute error and R² of predictions.
 
-    The median comes from Spark's quantile summary with a fixed memory bound
-    (exact while the test side has fewer rows than ``MEDIAN_ACCURACY``, and
-    within that rank error beyond), so no task ever holds all the errors.
+    The median is exact (``exact_median``).
     """
     error = F.col("prediction") - F.col(label_col)
     label = F.col(label_col)
     stats = predictions.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.percentile_approx(F.abs(error), F.lit(0.5), F.lit(MEDIAN_ACCURACY)).alias("median_abs_error"),
+        F.lit(exact_median(predictions.select(F.abs(error).alias("value")))).cast("double").alias("median_abs_error"),
         F.sum(error * error).alias("sse"),
         F.sum(label).alias("sum_y"),
         F.sum(label * label).alias("sum_yy"),

@@ -310,6 +310,19 @@ def similarity_table(ratings: DataFrame,
     )
 
 
+def supportable_ratings(projected: DataFrame, min_support: int) -> DataFrame:
+    """Ratings of items that can be in a pair with more than ``min_support`` co-ratings.
+
+    If no user rated one item more than c times, an item with n ratings shares
+    at most c * n with any other, so items below that are left out before the
+    quadratic join without changing which pairs qualify.
+    """
+    repeats = projected.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    most = repeats.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    items = projected.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * F.lit(most) > min_support)
+    return projected.join(items.select("item_id"), "item_id", "left_semi").select(*projected.columns)
+
+
 def top_k_similar_per_item(ratings: DataFrame, titles: DataFrame, min_score: float = 0.97,
                            min_support: int = 1000, k: int = 10,
                            max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
@@ -319,7 +332,8 @@ def top_k_similar_per_item(ratings: DataFrame, titles: DataFrame, min_score: flo
     window sees only pairs that can be listed; each item's window holds at
     most its number of qualifying partners.
     """
-    scored = with_score(pair_moments(project_ratings(ratings), max_items_per_task), "cosine")
+    possible = supportable_ratings(project_ratings(ratings), min_support)
+    scored = with_score(pair_moments(possible, max_items_per_task), "cosine")
     kept = filter_similar(scored, min_score, min_support).select("item1", "item2", "score", "support")
     both_ways = kept.select(
         F.col("item1").alias("item_id"), F.col("item2").alias("similar_id"), "score", "support"

@@ -164,8 +164,9 @@ def access_log_parse_report(lines: DataFrame, column: str = "value") -> DataFram
     protocol or size, combined-format lines and repeated texts."""
     parsed = parse_access_log(lines, column, keep=(column,))
     is_parsed = F.col("host").isNotNull()
-    combined = F.col(column).rlike(ACCESS_LOG_PATTERN.replace("(?: .*)?$", " .*$"))
-    distinct_texts = lines.select(column).distinct().agg(F.count(F.lit(1))).scalar()
+    combined = F.col(column).rlike(ACCESS_LOG_PATTERN.replace(r"(?: .*)?\z", r" .*\z"))
+    # Equal texts have equal digests; only the digests are shuffled.
+    distinct_texts = lines.select(F.sha2(column, 256)).distinct().agg(F.count(F.lit(1))).scalar()
     report = parsed.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_parsed).alias("parsed"),

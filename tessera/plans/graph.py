@@ -191,10 +191,11 @@ SELECT (SELECT count(*) FROM graph_lines)::BIGINT AS lines,
 """
 
 
-def bfs_distances(spark: SparkSession, folder: str) -> DataFrame:
-    """Hop distance from the most connected vertex to every vertex within ten hops."""
+def bfs_distances(spark: SparkSession, folder: str, source: int | None = None) -> DataFrame:
+    """Hop distance from ``source`` (the most connected vertex if not given) to
+    every vertex within ten hops."""
     adjacency, edges = _written_graph(spark, folder)
-    hubs = _hubs(graph.vertex_degrees(adjacency), 1)
+    hubs = _hubs(graph.vertex_degrees(adjacency), 1) if source is None else [source]
     if not hubs:
         return spark.createDataFrame([], "vertex_id BIGINT, distance INT")
     return traversal.bfs_distances(edges, hubs[0], MAX_DEPTH)
@@ -203,11 +204,11 @@ def bfs_distances(spark: SparkSession, folder: str) -> DataFrame:
 BFS_DISTANCES_SQL = _REACH_FROM_HUB_CTE + "SELECT vertex_id, distance FROM dist"
 
 
-def bfs_level_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per traversal level from the most connected vertex: vertices first
-    reached and edges leaving them."""
+def bfs_level_stats(spark: SparkSession, folder: str, source: int | None = None) -> DataFrame:
+    """Per traversal level from ``source`` (the most connected vertex if not
+    given): vertices first reached and edges leaving them."""
     adjacency, edges = _written_graph(spark, folder)
-    hubs = _hubs(graph.vertex_degrees(adjacency), 1)
+    hubs = _hubs(graph.vertex_degrees(adjacency), 1) if source is None else [source]
     if not hubs:
         return spark.createDataFrame([], "level INT, frontier_size BIGINT, edges_out BIGINT")
     distances = traversal.bfs_distances(edges, hubs[0], MAX_DEPTH)
@@ -223,13 +224,15 @@ FROM sizes s LEFT JOIN outs o ON o.level = s.level
 """
 
 
-def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
-    """Hops from the most connected vertex to the least connected one (lowest
-    degree, then smallest id), and the edges arriving at that hop."""
+def degrees_of_separation(spark: SparkSession, folder: str, source: int | None = None,
+                          target: int | None = None) -> DataFrame:
+    """Hops from ``source`` to ``target``, and the edges arriving at that hop.
+    If not given, they are the most connected vertex and the least connected
+    one (lowest degree, then smallest id)."""
     adjacency, edges = _written_graph(spark, folder)
     degrees = graph.vertex_degrees(adjacency)
-    hubs = _hubs(degrees, 1)
-    target = _least_connected(degrees)
+    hubs = _hubs(degrees, 1) if source is None else [source]
+    target = _least_connected(degrees) if target is None else target
     if not hubs or target is None:
         return spark.createDataFrame([(None, 0)], "distance INT, directions BIGINT")
     return traversal.degrees_of_separation(edges, hubs[0], target, MAX_DEPTH)

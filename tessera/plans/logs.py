@@ -79,7 +79,7 @@ SELECT count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE host IS NOT NULL AND protocol IS NULL)::BIGINT AS no_protocol,
        count(*) FILTER (WHERE host IS NOT NULL AND content_size IS NULL)::BIGINT AS no_size,
        count(*) FILTER (WHERE host IS NOT NULL
-                        AND regexp_matches(value, '{_PATTERN_SQL.replace("(?: .*)?$", " .*$")}'))::BIGINT
+                        AND regexp_matches(value, '{_PATTERN_SQL.replace(r"(?: .*)?\z", r" .*\z")}'))::BIGINT
          AS combined,
        (count(*) - (SELECT count(DISTINCT value) FROM access_lines))::BIGINT AS repeated
 FROM p

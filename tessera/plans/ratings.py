@@ -147,24 +147,29 @@ LIMIT 10
 """
 
 
-def _similar_items(spark: SparkSession, folder: str, method: str) -> DataFrame:
+def _similar_items(spark: SparkSession, folder: str, method: str, item_id: int | None,
+                   min_score: float, min_support: int, k: int) -> DataFrame:
     ratings = _ratings(spark, folder)
-    item = most_rated_item(ratings)
+    item = most_rated_item(ratings) if item_id is None else item_id
     if item is None:
         return similarity.similar_items(ratings, _titles(spark, folder), -1, method).limit(0)
     return similarity.similar_items(
-        ratings, _titles(spark, folder), item, method, MIN_SCORE, MIN_SUPPORT, TOP_K
+        ratings, _titles(spark, folder), item, method, min_score, min_support, k
     )
 
 
-def similar_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Items rated most like the most-rated item, by cosine over shared raters."""
-    return _similar_items(spark, folder, "cosine")
+def similar_items(spark: SparkSession, folder: str, item_id: int | None = None, min_score: float = MIN_SCORE,
+                  min_support: int = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
+    """Items rated most like ``item_id`` (the most-rated item if not given), by
+    cosine over shared raters."""
+    return _similar_items(spark, folder, "cosine", item_id, min_score, min_support, k)
 
 
-def similar_items_pearson(spark: SparkSession, folder: str) -> DataFrame:
-    """Items rated most like the most-rated item, by Pearson correlation."""
-    return _similar_items(spark, folder, "pearson")
+def similar_items_pearson(spark: SparkSession, folder: str, item_id: int | None = None, min_score: float = MIN_SCORE,
+                          min_support: int = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
+    """Items rated most like ``item_id`` (the most-rated item if not given), by
+    Pearson correlation."""
+    return _similar_items(spark, folder, "pearson", item_id, min_score, min_support, k)
 
 
 # The asked item: most rated rows, smaller id on ties.  Scores are computed
@@ -243,10 +248,11 @@ FROM f
 """
 
 
-def top_k_similar_per_item(spark: SparkSession, folder: str) -> DataFrame:
+def top_k_similar_per_item(spark: SparkSession, folder: str, min_score: float = MIN_SCORE,
+                           min_support: int = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
     """Every item's k most similar items, written as a recommendation table."""
     table = similarity.top_k_similar_per_item(
-        _ratings(spark, folder), _titles(spark, folder), MIN_SCORE, MIN_SUPPORT, TOP_K
+        _ratings(spark, folder), _titles(spark, folder), min_score, min_support, k
     )
     return _write_and_read(table, "top-k-similar")
 
@@ -290,12 +296,14 @@ GROUP BY item1, item2
 """
 
 
-def recommend_for_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Unrated items highly similar to the items of the most active user."""
+def recommend_for_user(spark: SparkSession, folder: str, user_id: int | None = None, min_score: float = MIN_SCORE,
+                       min_support: int = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
+    """Unrated items highly similar to the items of ``user_id`` (the most active
+    user if not given)."""
     ratings = _ratings(spark, folder)
-    user = most_active_user(ratings)
+    user = most_active_user(ratings) if user_id is None else user_id
     return rating_stats.recommend_for_user(
-        ratings, _titles(spark, folder), -1 if user is None else user, MIN_SCORE, MIN_SUPPORT, TOP_K
+        ratings, _titles(spark, folder), -1 if user is None else user, min_score, min_support, k
     )
 
 

@@ -156,3 +156,9 @@ def test_expand_frontier_counts_arrivals(hand):
     frontier = edges.sparkSession.createDataFrame([(3,)], "vertex_id BIGINT")
     got = {r.vertex_id: r.arrivals for r in traversal.expand_frontier(frontier, edges).collect()}
     assert got == {1: 1, 4: 2}
+
+
+def test_tokens_ending_in_a_line_break_are_not_ids(spark):
+    rows = [("1 2 3\r",), ("4\n",), ("5 6",)]
+    found = graph.parse_adjacency(spark.createDataFrame(rows, "line STRING")).collect()
+    assert {r.vertex_id: list(r.neighbors) for r in found} == {1: [2], 5: [6]}

@@ -49,6 +49,15 @@ def test_error_summary_matches_numpy(spark):
     assert error.r2 == pytest.approx(float(r2))
 
 
+@pytest.mark.parametrize("count", [1, 2, 999, 5000])
+def test_median_is_exact_with_a_coarse_summary(spark, count):
+    random = np.random.default_rng(count)
+    for values in (random.normal(size=count), random.integers(0, 3, count).astype(float)):
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "value DOUBLE")
+        assert regression.exact_median(df, accuracy=10, candidates=20) == np.sort(values)[(count - 1) // 2]
+    assert regression.exact_median(spark.createDataFrame([], "value DOUBLE")) is None
+
+
 def test_rows_with_missing_features_are_skipped(spark):
     rows = [(i, None if i % 10 == 0 else float(i), float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "id BIGINT, x DOUBLE, label DOUBLE")

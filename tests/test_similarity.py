@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 import os
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -244,3 +245,25 @@ def test_supports_equal_moment_counts(spark):
     supports = {(r.item1, r.item2): r.n for r in similarity.pair_supports(ratings, 3).collect()}
     moments = {(r.item1, r.item2): r.n for r in similarity.pair_moments(ratings).collect()}
     assert supports == moments
+
+
+def test_items_below_the_support_bound_change_nothing(spark):
+    draw = random.Random(3)
+    rows = [(draw.randrange(40), draw.randrange(25) ** 2 // 25, draw.randrange(1, 6)) for _ in range(900)]
+    rows += [(user, 1000 + user % 3, 4) for user in range(6)]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating INT")
+    projected = similarity.project_ratings(ratings)
+    pairs = lambda df: {tuple(r) for r in similarity.pair_moments(df).where("n > 30").collect()}
+    pruned = similarity.supportable_ratings(projected, 30)
+    assert pairs(pruned) == pairs(projected) != set()
+    assert pruned.count() < projected.count()
+
+
+def test_similar_items_job_takes_an_item(spark, tmp_path):
+    from tessera.plans import ratings as jobs
+
+    rows = [(1, 10, 4), (1, 20, 2), (2, 10, 2), (2, 20, 1), (1, 30, 5), (3, 30, 1)]
+    spark.createDataFrame([(*r, 0) for r in rows], "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT").write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([(20, "b", "x")], "item_id BIGINT, title STRING, genres STRING").write.parquet(f"{tmp_path}/titles.parquet")
+    found = jobs.similar_items(spark, str(tmp_path), item_id=10, min_score=0.5, min_support=1).collect()
+    assert [tuple(r) for r in found] == [(1, 20, "b", 1.0, 2)]

@@ -273,3 +273,11 @@ def test_leaderboard_with_rocksdb_state(spark, lines):
             spark.conf.set(key, before)
     batch = weblogs.sliding_window_counts(weblogs.parse_access_log(lines))
     assert _window_counts(streams.read_leaderboard(spark, out)) == _window_counts(batch)
+
+
+@pytest.mark.parametrize("ending", ["\r", "\n", "\r\n"])
+def test_line_ending_in_a_line_break_does_not_parse(spark, ending):
+    line = '10.0.0.1 - - [04/Mar/2024:00:00:01 +0000] "GET /a HTTP/1.1" 200 5'
+    parsed = weblogs.parse_access_log(spark.createDataFrame([(line,), (line + ending,)], "value STRING")).collect()
+    assert parsed[0].host == "10.0.0.1"
+    assert all(v is None for v in parsed[1])
