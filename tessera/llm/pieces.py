@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.subwords import CHUNK_CHARS
 from tessera.llm.workers import send, with_fields
 
 #: A word with the spaces before it, spaces at an end, or one line break.
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 HASH = 0x9E3779B97F4A7C15
 RESCALE = 32
+#: Texts worked on together; more share more words.
+CHUNK_CHARS = 3_000_000
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -68,21 +69,25 @@ class Segmenter:
             raise ValueError("a piece of this model crosses from one word into the next")
         self.byte_ids = [byte_ids[b] for b in range(256)]
         self.longest = max(map(len, pieces))
-        hashes = np.array([self._hash(p) for p in pieces], np.uint64)
+        grown = [self._hashes(p) for p in pieces]
+        hashes = np.array([h[-1] for h in grown], np.uint64)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.ids = np.fromiter(pieces.values(), np.int64, len(pieces))[order]
         rank = np.array([min(max(-vocabulary.get_score(i), 0.0) + 1, size) for i in self.ids.tolist()])
         self.weight = rank**-sharpness
-        self.maybe = np.zeros(1 << 20, bool)
+        # By the top bits of a hash: may it be a piece, and may a piece begin so?
+        self.maybe, self.begun = np.zeros((2, 1 << 20), bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
+        self.begun[np.array([h for hs in grown for h in hs[:-1]], np.uint64) >> np.uint64(44)] = True
 
     @staticmethod
-    def _hash(piece: str) -> int:
-        value = 0
+    def _hashes(piece: str) -> list[int]:
+        """The hash after each character."""
+        found = [0]
         for c in piece:
-            value = ((value + ord(c)) * HASH) & (2**64 - 1)
-        return value
+            found.append(((found[-1] + ord(c)) * HASH) & (2**64 - 1))
+        return found[1:]
 
     def _arcs(self, chars: np.ndarray, unit_end: np.ndarray) -> list[np.ndarray]:
         """Every piece found in a unit, ordered by its last character: last
@@ -98,7 +103,8 @@ class Segmenter:
             if size == 1:
                 bare = np.setdiff1d(at, begin, assume_unique=True)
                 found.append((bare, bare, -1 - chars[bare].astype(np.int64), np.full(len(bare), 1.0 / len(self.bytes))))
-            going = np.flatnonzero(at + size < unit_end[at])
+            going = np.flatnonzero(self.begun[value >> np.uint64(44)])
+            going = going[at[going] + size < unit_end[at[going]]]
             at, value = at[going], value[going]
         arcs = [np.concatenate(column) for column in zip(*found)]
         order = np.argsort(arcs[0], kind="stable")
