@@ -37,7 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
         current.select(F.col("b").alias("item"), F.col("b").alias("class_id")).distinct())
 
 
-def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure: Callable[[DataFrame], DataFrame], limit: float) -> tuple[DataFrame, DataFrame]:
+def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure: Callable[[DataFrame], DataFrame], limit: float,
+                         finish: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Group items that share buckets and lie within ``limit`` of each other.
 
     ``measure`` takes distinct pairs (``a`` > ``b``) and returns them with their
@@ -48,8 +49,14 @@ def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure:
     already in one class, or if their distances to the bucket's first leader
     differ by more than ``limit``.  Leaders then leave the bucket; one whose
     remaining members are all in one class is done.  Rounds end when every
-    bucket is done, so no link between two items of a bucket is lost.  Returns
-    (``item``, ``class_id``) for linked items, and the links found.
+    bucket is done, so no link between two items of a bucket is lost.
+
+    With ``finish``, only the first round runs this way.  ``finish`` then takes
+    the members of all unfinished buckets (``item``, ``key`` and their ``class``
+    so far) and returns links (``a``, ``b``) that join all classes which any
+    link within a bucket joins.
+
+    Returns (``item``, ``class_id``) for linked items, and the links found.
     """
     size = F.count(F.lit(1)).alias("n")
     often = buckets.groupBy(*key).agg(F.count(F.lit(1)).alias("shared")).where("shared > 1").hint("rebalance")
@@ -58,7 +65,17 @@ def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure:
     members = members.drop("shared").join(central, item).withColumns({"class": F.col(item), "reach": F.lit(0.0)})
     links, classes, leaders = [], None, 1
     close = F.col("distance") <= limit
+
+    def joined(found: DataFrame) -> DataFrame:
+        known = found if classes is None else found.unionByName(classes.select(F.col(item).alias("a"), F.col("class_id").alias("b")))
+        return components(known).withColumnRenamed("item", item)
+
     while left["n"]:
+        if finish and leaders > 1:
+            found, new = materialize(finish(members.select(item, *key, "class")), "links", size)
+            links.append(found)
+            classes = joined(found) if new["n"] else classes
+            break
         order = Window.partitionBy(*key).orderBy(F.desc("weight"), F.xxhash64(item), item)
         chosen = members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= leaders)
         names = {item: "leader", "class": "leader_class", "reach": "leader_reach"}
@@ -73,8 +90,7 @@ def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure:
         else:
             members = members.join(chosen.select(*key, F.col("leader").alias(item)), [*key, item], "left_anti")
         if new["n"]:
-            known = links[-1] if classes is None else links[-1].unionByName(classes.select(F.col(item).alias("a"), F.col("class_id").alias("b")))
-            classes = components(known).withColumnRenamed("item", item)
+            classes = joined(links[-1])
         if classes is not None:
             members = members.join(classes, item, "left").withColumn("class", F.coalesce("class_id", item)).drop("class_id")
         open_ = members.groupBy(*key).agg(F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")

@@ -32,6 +32,8 @@ BANDS = 12
 SKETCHES_PER_BAND = 2
 KEPT_PER_SKETCH = 2
 PLACE_BITS = 24
+#: Shingles in one block of a bucket; a task holds two blocks at a time.
+BLOCK_SHINGLES = 1 << 18
 
 
 def labelled_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,32 +116,97 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float = COMPARED) -> float:
     return length / (total - length)
 
 
-def alignment_distances(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) of ids with the ``distance`` of their texts: one
-    minus the share that aligns, or ``1 - COMPARED`` if that is less.  Only texts
-    in a pair are read into shingles, and only those move, as four bytes per word."""
+def shingle_sequences(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id``, ``shingles`` (four bytes each) and ``size`` of the texts whose
+    ``doc_id`` is in ``wanted``, written once."""
     send(texts)
-    pairs, _ = materialize(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in by_size(batch):
                 values, begins = labelled_shingles(part["text"].tolist())
                 short = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                yield pd.DataFrame({"id": part["doc_id"], "shingles": np.split(short, begins[1:-1])})
+                yield pd.DataFrame({"id": part["doc_id"], "shingles": np.split(short, begins[1:-1]), "size": np.diff(begins)})
+
+    chosen = texts.join(wanted.distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    return materialize(chosen.mapInPandas(shingled, "id long, shingles array<int>, size long"), "shingles")[0]
+
+
+def alignment_distances(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) of ids with the ``distance`` of their texts: one
+    minus the share that aligns, or ``1 - COMPARED`` if that is less.  Only texts
+    in a pair are read into shingles, and only those move, as four bytes per word."""
+    pairs, _ = materialize(pairs, "pairs")
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             share = np.array([alignment(x, y) for x, y in zip(batch["in_a"], batch["in_b"])], float)
             yield batch[["a", "b"]].assign(distance=1 - np.maximum(share, COMPARED))
 
-    sequences, _ = materialize(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInPandas(shingled, "id long, shingles array<int>"), "shingles")
+    sequences = shingle_sequences(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = pairs.join(sequences.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a").join(
         sequences.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
     return both.select("a", "b", "in_a", "in_b").mapInPandas(aligned, "a long, b long, distance double")
 
 
+def joining_links(ids: np.ndarray, classes: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes of two blocks of texts wherever a text of one
+    block is a near-duplicate of a text of the other (or of its own block, if
+    all are of one block).
+
+    ``shingles`` holds all texts' shingles in order.  Counts of common shingles,
+    which no alignment exceeds, leave few pairs to align.
+    """
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    codes, shingles_at = np.unique(shingles, return_inverse=True)
+    names, classes = np.unique(classes, return_inverse=True)
+    across = blocks.min() != blocks.max()
+    links = []
+    # Texts of different classes are never both of the largest one.
+    for x in np.flatnonzero(classes != np.bincount(classes).argmax()):
+        others = classes != classes[x]
+        if across:
+            others &= blocks != blocks[x]
+        if not others.any():
+            continue
+        own = np.zeros(len(codes), bool)
+        own[shingles_at[begins[x] : begins[x + 1]]] = True
+        common = np.add.reduceat(own[shingles_at], begins[:-1], dtype=np.int64)
+        for y in np.flatnonzero(others & (common >= similarity * (sizes[x] + sizes - common) - 1e-6)):
+            if classes[x] != classes[y] and alignment(*(shingles[begins[i] : begins[i + 1]] for i in (x, y))) >= similarity - 1e-9:
+                links.append((max(ids[x], ids[y]), min(ids[x], ids[y])))
+                classes[classes == classes[y]] = classes[x]
+    return links
+
+
+def links_in_blocks(texts: DataFrame, members: DataFrame, similarity: float, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes with near-duplicates in one bucket.
+
+    ``members`` has ``text_id``, ``band``, ``bucket`` and ``class``.  A bucket is
+    dealt into blocks of about ``block_shingles``, and every two blocks meet in a
+    task of their own, which returns links only, not the pairs it compared.  So
+    a bucket of any size needs bounded memory, and a text moves once per block
+    instead of once per pair.
+    """
+    sequences = shingle_sequences(texts, members.select(F.col("text_id").alias("doc_id")))
+    key = ["band", "bucket"]
+    sized = members.join(sequences.select(F.col("id").alias("text_id"), "size"), "text_id")
+    blocks = sized.groupBy(*key).agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
+    dealt = members.join(blocks.hint("rebalance"), key).withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = [*key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    text = F.struct("id", "class", "block", "size", "shingles")
+    cells = met.join(sequences, F.col("text_id") == F.col("id")).groupBy(*cell).agg(F.collect_list(text).alias("t"))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            links = [link for row in batch.itertuples(index=False) for link in joining_links(*row, similarity)]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    columns = [F.col(f"t.{c}").alias(c) for c in ("id", "class", "block", "size")]
+    return cells.select(*columns, F.flatten("t.shingles").alias("shingles")).mapInPandas(compared, "a long, b long").distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its
     class), ``copies`` (rows with exactly this text) and ``links`` (verified
@@ -174,7 +241,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     def measure(pairs: DataFrame) -> DataFrame:
         return alignment_distances(unique, pairs)
 
-    classes, links = classes_from_buckets(buckets, "text_id", ["band", "bucket"], measure, 1 - similarity + 1e-9)
+    def finish(members: DataFrame) -> DataFrame:
+        return links_in_blocks(unique, members, similarity)
+
+    classes, links = classes_from_buckets(buckets, "text_id", ["band", "bucket"], measure, 1 - similarity + 1e-9, finish)
     counts = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
     labelled = distinct.join(classes, "text_id", "left").join(counts, "text_id", "left").select(
         "h1", "h2", F.coalesce("class_id", "text_id").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))

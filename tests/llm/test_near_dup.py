@@ -97,3 +97,27 @@ def test_buckets_lose_no_link(spark):
     known = {r["item"]: r.class_id for r in classes.collect()}
     assert known == {i: i % 2 for i in range(60)}
     assert links.where("a - b != 2").count() == 0
+
+
+def test_blocks_of_a_bucket_lose_no_link(spark):
+    """Copies of one text that lie apart from it, but in pairs close to each other."""
+    random = np.random.default_rng(8)
+    base = [f"u{i}" for i in range(120)]
+    texts = {}
+    for i in range(0, 80, 2):
+        edited = base.copy()
+        for at in random.choice(120, 9, replace=False):
+            edited[at] = f"e{i}-{at}"
+        texts[i] = " ".join(edited)
+        edited[int(random.integers(120))] = "once"
+        texts[i + 1] = " ".join(edited)
+    texts = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    members = texts.selectExpr("doc_id AS text_id", "1 AS band", "5L AS bucket", "doc_id AS class")
+    rows = {r.doc_id: r.text for r in texts.collect()}
+    values, begins = near_dup.labelled_shingles(list(rows.values()))
+    sets = dict(zip(rows, np.split(values, begins[1:-1])))
+    expected = _classes(rows, [p for p in combinations(rows, 2) if near_dup.alignment(*(sets[i] for i in p)) >= near_dup.SIMILARITY])
+    assert 20 < len(set(expected.values())) < 80
+    for size in (1, 1000, 1 << 18):
+        links = near_dup.links_in_blocks(texts, members, near_dup.SIMILARITY, size).collect()
+        assert _classes(rows, [(r.a, r.b) for r in links]) == expected
