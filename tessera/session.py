@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# The paths handed out within each open scope of this thread.
+_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("work-folder-scopes", default=())
+
 
 def _context(spark: SparkSession):
     """The session's SparkContext, or None where there is none (Spark Connect)."""
@@ -66,7 +72,32 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared work folder, for one job's output."""
     base = shared_dir(spark).rstrip("/")
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    for made in _scopes.get():
+        made.append(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself, on any file system Spark reads."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that jobs write to the shared work folder within this
+    scope when it ends.  Results may read those tables, so use or save them
+    before that."""
+    made: list[str] = []
+    token = _scopes.set((*_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def materialize(df: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict]:

@@ -27,6 +27,7 @@ from tessera.operators.weblogs import (
     sort_window_counts,
     top_per_window,
 )
+from tessera.session import remove_folder
 
 LINE_RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -111,8 +112,9 @@ def start_top_per_window(spark: SparkSession, log_folder: str, output: str, chec
 
 
 # Windows are filed by the period (a day by default) their start falls in;
-# a micro-batch rewrites only the periods its lines touched.
+# a micro-batch writes a new version of only the periods its lines touched.
 _PERIOD = "window_period"
+_VERSION = "batch_version"
 
 
 def _period(seconds: int, column: str = "window_start"):
@@ -130,53 +132,75 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     The running counts are emitted in update mode: each micro-batch carries
     the new totals of only the (window, key) pairs it changed.  The batch
     reads the stored counts of the periods those windows start in (partition
-    pruned), replaces the changed pairs, ranks those periods' windows again
-    and overwrites just those period partitions of the count table under
-    ``work`` and of the ranked table at ``output``.  Totals replace rather
-    than add, so replaying a batch after a failure writes the same tables.
-    Each batch stages its changes and merged counts in two fixed folders
-    under ``work``, which the next batch overwrites.
+    pruned), replaces the changed pairs and ranks those periods' windows again.
+
+    Both tables, the counts under ``work`` and the ranks under ``output``, keep
+    a version per period and batch.  A batch reads only versions older than
+    itself and writes only its own, so one that stopped half way can run again.
+    Readers see its ranks once its number is in the table of finished batches.
+    Versions that no batch can need again are removed if this run wrote them.
     """
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sliding_window_counts(parsed, key, length, slide)
     counts_path = f"{work.rstrip('/')}/counts"
-    staging_root = f"{work.rstrip('/')}/staging"
-    schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType())])
+    ranked_path, finished_path = _ranked_paths(output)
+    schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType()), T.StructField(_VERSION, T.LongType())])
+    written: dict[int, list[int]] = {}
 
     # Appending nothing creates the count table's folder on the first start
     # and leaves an existing table as it is, so it can always be read.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD).parquet(counts_path)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD, _VERSION).parquet(counts_path)
 
-    def stored_counts(session: SparkSession) -> DataFrame:
-        return session.read.schema(schema).parquet(counts_path)
+    def write_version(table: DataFrame, path: str, batch_id: int) -> None:
+        (table.withColumn(_VERSION, F.lit(batch_id).cast("bigint")).hint("rebalance", _PERIOD)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_PERIOD, _VERSION).parquet(path))
 
     def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        changed = batch.withColumn(_PERIOD, _period(period_seconds))
-        staged_changes = f"{staging_root}/changes"
-        changed.write.mode("overwrite").parquet(staged_changes)
-        changed = session.read.parquet(staged_changes)
-        periods = changed.select(_PERIOD).distinct()
-        if periods.isEmpty():
+        staged = f"{work.rstrip('/')}/changes"
+        batch.withColumn(_PERIOD, _period(period_seconds)).write.mode("overwrite").parquet(staged)
+        changed = session.read.parquet(staged)
+        periods = [row[0] for row in changed.select(_PERIOD).distinct().collect()]
+        if not periods:
             return
-        previous = stored_counts(session).join(periods, _PERIOD, "left_semi")
-        kept = previous.join(changed.select("window_start", key), ["window_start", key], "left_anti")
-        merged_path = f"{staging_root}/merged"
-        kept.unionByName(changed).write.mode("overwrite").parquet(merged_path)
-        merged = session.read.parquet(merged_path)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_PERIOD).parquet(counts_path))
-        ranked = top_per_window(merged, key, k).withColumn(_PERIOD, _period(period_seconds))
-        (ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(_PERIOD).parquet(output))
+        stored = session.read.schema(schema).parquet(counts_path)
+        older = stored.where(F.col(_PERIOD).isin(periods) & (F.col(_VERSION) < batch_id))
+        kept = _newest(older).join(changed.select("window_start", key), ["window_start", key], "left_anti")
+        write_version(kept.drop(_VERSION).unionByName(changed), counts_path, batch_id)
+        merged = stored_version(session, batch_id)
+        write_version(top_per_window(merged, key, k).withColumn(_PERIOD, _period(period_seconds)), ranked_path, batch_id)
+        session.range(batch_id, batch_id + 1).select(F.col("id").alias(_VERSION)).write.mode("append").parquet(finished_path)
+        for period in periods:
+            versions = written.setdefault(period, [])
+            # The last version but one stays for readers that have just listed it.
+            for old in versions[:-2]:
+                for path in (counts_path, ranked_path):
+                    remove_folder(session, f"{path}/{_PERIOD}={period}/{_VERSION}={old}")
+            written[period] = [*versions[-2:], batch_id]
+
+    def stored_version(session: SparkSession, batch_id: int) -> DataFrame:
+        table = session.read.schema(schema).parquet(counts_path)
+        return table.where(F.col(_VERSION) == batch_id).drop(_PERIOD, _VERSION)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge_and_rank)
     return _start(writer, name, checkpoint, available_now)
 
 
+def _ranked_paths(output: str) -> tuple[str, str]:
+    return f"{output.rstrip('/')}/ranked", f"{output.rstrip('/')}/finished"
+
+
+def _newest(table: DataFrame) -> DataFrame:
+    """The rows of each period's newest version."""
+    newest = table.groupBy(_PERIOD).agg(F.max(_VERSION).alias(_VERSION))
+    return table.join(newest, [_PERIOD, _VERSION], "left_semi")
+
+
 def read_ranked_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The ranked table kept by ``start_top_per_window_incremental``."""
-    return spark.read.parquet(output).drop(_PERIOD)
+    """The ranked table kept by ``start_top_per_window_incremental``, as of the
+    last finished batch."""
+    ranked, finished = (spark.read.parquet(path) for path in _ranked_paths(output))
+    return _newest(ranked.join(finished, _VERSION, "left_semi")).drop(_PERIOD, _VERSION)
 
 
 def start_parsed_log_table(spark: SparkSession, record_folder: str, output: str, checkpoint: str,

@@ -43,3 +43,14 @@ def test_configured_folder_is_used():
 def test_local_session_without_setting_gets_its_own_folder():
     base, path = _run(None)
     assert os.path.basename(base).startswith("tessera-work-") and path.startswith(base + "/job-")
+
+
+def test_scope_removes_the_tables_written_within_it(spark):
+    from tessera.session import materialize, shared_dir, temporary_tables
+
+    kept, _ = materialize(spark.range(3), "kept")
+    before = set(os.listdir(shared_dir(spark)))
+    with temporary_tables(spark):
+        inner, _ = materialize(spark.range(5), "inner")
+        assert inner.count() == 5 and set(os.listdir(shared_dir(spark))) > before
+    assert set(os.listdir(shared_dir(spark))) == before and kept.count() == 3

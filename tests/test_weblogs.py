@@ -169,6 +169,35 @@ def test_incremental_top_per_window_equals_batch(spark, lines):
     assert as_set(got) == as_set(expected)
 
 
+def test_incremental_top_survives_a_stop_between_its_writes(spark, monkeypatch):
+    folder, out, work, checkpoint = (tempfile.mkdtemp(prefix="stopped-") for _ in range(4))
+
+    def run(number, batch):
+        with open(os.path.join(folder, f"{number}.log"), "w") as handle:
+            handle.write("\n".join(batch) + "\n")
+        streams.run_to_completion(streams.start_top_per_window_incremental(
+            spark, folder, out, work, checkpoint, k=5, period_seconds=60, available_now=True))
+
+    def stop(*_):
+        raise RuntimeError("stopped after the counts were written")
+
+    def ranks(df):
+        return {(r.window_start, r.rank, r.endpoint, r["count"]) for r in df.collect()}
+
+    def expected(batch):
+        rows = spark.createDataFrame([(x,) for x in batch], "value STRING")
+        return ranks(weblogs.top_per_window(weblogs.sliding_window_counts(weblogs.parse_access_log(rows)), "endpoint", 5))
+
+    run(0, HAND_LINES)
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "top_per_window", stop)
+        with pytest.raises(Exception, match="stopped after"):
+            run(1, HAND_LINES[:1])
+    assert ranks(streams.read_ranked_windows(spark, out)) == expected(HAND_LINES)
+    run(2, HAND_LINES[:2])
+    assert ranks(streams.read_ranked_windows(spark, out)) == expected([*HAND_LINES, *HAND_LINES[:1], *HAND_LINES[:2]])
+
+
 def test_generic_stream_writer_appends_parsed_lines(spark):
     from tessera.sources.sinks import write_stream
 
