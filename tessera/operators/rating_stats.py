@@ -97,38 +97,32 @@ def pair_support_histogram(pairs: DataFrame) -> DataFrame:
 def ratings_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """One row counting the faults that change similarity results.
 
-    The ratings are scanned and shuffled once: rows are counted per distinct
-    whole row and that table is written.  Every figure reads it: the row
-    counts by kind, the distinct rows, the (user, item) pairs with repeats,
-    and the rows per item, which alone meet the catalogue, so a blockbuster
-    item never drags its rows through a join.
+    The ratings are read once and rolled up in steps: by whole row, by user
+    and item, by item, and in total.  Only the rows per item meet the
+    catalogue, so a blockbuster item never drags its rows through a join.
     """
-    groups, _ = materialize(
-        ratings.groupBy("user_id", "item_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("c")),
-        "rating-row-groups",
-    )
-    per_pair = groups.groupBy("user_id", "item_id").agg(F.sum("c").alias("rows"))
-    repeated_pairs = per_pair.where(F.col("rows") > 1).agg(F.count(F.lit(1))).scalar()
-    per_item = per_pair.groupBy("item_id").agg(F.sum("rows").alias("rows"))
-    untitled = per_item.join(titles.select("item_id"), "item_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("rows").alias("rows")
-    )
-    untitled_items = untitled.select("items").scalar()
-    untitled_rows = untitled.select(F.coalesce(F.col("rows"), F.lit(0))).scalar()
-    c = F.col("c")
-    report = groups.agg(
-        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("rating").isNull(), c)), F.lit(0)).cast("bigint").alias("null_ratings"),
-        F.coalesce(F.sum(F.when(~F.col("rating").between(1, 5), c)), F.lit(0)).cast("bigint").alias("off_scale"),
-        F.coalesce(F.sum(F.when(F.col("rated_at").isNull(), c)), F.lit(0)).cast("bigint").alias("null_times"),
+    c, rows = F.col("c"), F.col("rows")
+    counts = ["rows", "null_ratings", "off_scale", "null_times", "distinct_rows"]
+    per_pair = ratings.groupBy("user_id", "item_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("c")).groupBy(
+        "user_id", "item_id").agg(
+        F.sum(c).alias("rows"),
+        F.sum(F.when(F.col("rating").isNull(), c)).alias("null_ratings"),
+        F.sum(F.when(~F.col("rating").between(1, 5), c)).alias("off_scale"),
+        F.sum(F.when(F.col("rated_at").isNull(), c)).alias("null_times"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
-    return report.select(
+    per_item = per_pair.groupBy("item_id").agg(
+        *[F.sum(name).alias(name) for name in counts], F.count_if(rows > 1).alias("repeated_pairs"))
+    titled = titles.select("item_id").distinct().withColumn("titled", F.lit(True))
+    untitled = F.col("titled").isNull()
+    total = per_item.join(titled, "item_id", "left").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in [*counts, "repeated_pairs"]],
+        F.count_if(untitled).alias("untitled_items"),
+        F.coalesce(F.sum(F.when(untitled, rows)), F.lit(0)).cast("bigint").alias("untitled_rows"),
+    )
+    return total.select(
         "rows", "null_ratings", "off_scale", "null_times",
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
-        repeated_pairs.cast("bigint").alias("repeated_pairs"),
-        untitled_items.cast("bigint").alias("untitled_items"),
-        untitled_rows.cast("bigint").alias("untitled_rows"),
+        (rows - F.col("distinct_rows")).alias("exact_repeats"), "repeated_pairs", "untitled_items", "untitled_rows",
     )
 
 
@@ -138,16 +132,17 @@ def recommend_for_user(ratings: DataFrame, titles: DataFrame, user_id: int,
 
     Pair scores are cosine over all users' co-ratings, as in similar items.
     Only pairs with one side among the user's items are built: those items'
-    per-rater sums are joined to every other rating of the same raters, so
-    the work grows with the raters of those items, not with all pairs.  A candidate's best score and the number of the user's
+    per-rater sums are joined to the same raters' ratings of items that the
+    user has not rated, so the work grows with the raters of those items, not
+    with all pairs.  A candidate's best score and the number of the user's
     items vouching for it rank the result.
     """
     typed = project_ratings(ratings)
     own_rated = typed.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
     own_any = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
-    moments = items_moments(typed, own_rated)
+    moments = items_moments(typed, own_rated, typed.join(own_any, "item_id", "left_anti"))
     qualifying = filter_similar(with_score(moments, "cosine"), min_score, min_support)
-    candidates = qualifying.join(own_any, "item_id", "left_anti").groupBy("item_id").agg(
+    candidates = qualifying.groupBy("item_id").agg(
         F.max("score").alias("best_score"),
         F.count(F.lit(1)).alias("because"),
     )

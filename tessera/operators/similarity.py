@@ -257,11 +257,12 @@ def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
     return moments.select(F.col("item_id").alias("similar_id"), *MOMENT_COLUMNS)
 
 
-def items_moments(ratings: DataFrame, items: DataFrame) -> DataFrame:
+def items_moments(ratings: DataFrame, items: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Moments of each item in ``items`` (column item_id) against every other
-    item, as ``seed_id, item_id`` and the six moment columns."""
+    item, as ``seed_id, item_id`` and the six moment columns.  ``others`` are the
+    ratings of the items to compare with, all of ``ratings`` if not given."""
     raters = _rater_sums(ratings, items.select("item_id").distinct(), "seed_id")
-    return _pair_with_raters(ratings, raters, ["seed_id"])
+    return _pair_with_raters(ratings if others is None else others, raters, ["seed_id"])
 
 
 def rank_top(candidates: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import rating_stats, similarity
 from tessera.session import fresh_path, materialize
-from tessera.sources.readers import parse_rating_lines, rating_line_faults, read_table
+from tessera.sources.readers import rating_line_faults, read_table, tag_rating_lines
 from tessera.sources.sinks import save_similarities
 
 # Similarity thresholds of the published recommendation jobs.
@@ -337,31 +337,23 @@ LIMIT 10
 """
 
 
-def load_rating_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rating rows from raw '::' lines; rejects go to a quarantine table.
+def load_rating_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed rating rows from raw '::' lines; rejects are set aside as text.
 
-    Both tables are written under the shared work folder; the typed rows are
-    returned.
+    One pass over the lines writes both below ``output`` (a new folder in the
+    shared work folder if not given): typed rows in ``outcome=valid``, rejected
+    lines in ``outcome=quarantine``.  The typed rows are returned.
     """
-    lines = read_table(spark, folder, "rating_lines").select("value")
-    ratings, quarantine = parse_rating_lines(lines)
-    base = fresh_path(spark, "rating-files")
-    # One pass over the lines writes both outputs: tag, write partitioned by
-    # outcome, then read each side back.
-    tagged = ratings.select(
-        F.lit("valid").alias("outcome"), "user_id", "item_id", "rating", "rated_at",
-        F.lit(None).cast("string").alias("line"),
-    ).unionByName(quarantine.select(
-        F.lit("quarantine").alias("outcome"),
-        F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("bigint").alias("item_id"),
-        F.lit(None).cast("int").alias("rating"), F.lit(None).cast("bigint").alias("rated_at"),
-        F.col("value").alias("line"),
-    ))
-    tagged.write.partitionBy("outcome").parquet(base)
-    schema = "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT, line STRING, outcome STRING"
-    return spark.read.schema(schema).parquet(base).where(F.col("outcome") == "valid").select(
-        "user_id", "item_id", "rating", "rated_at"
+    output = output or fresh_path(spark, "rating-files")
+    valid = F.col("valid")
+    fields = ["user_id", "item_id", "rating", "rated_at"]
+    tagged = tag_rating_lines(read_table(spark, folder, "rating_lines").select("value")).select(
+        *fields, F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, "valid").otherwise("quarantine").alias("outcome"),
     )
+    tagged.write.partitionBy("outcome").parquet(output)
+    schema = "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT, line STRING, outcome STRING"
+    return spark.read.schema(schema).parquet(output).where(F.col("outcome") == "valid").select(*fields)
 
 
 LOAD_RATING_FILES_SQL = r"""

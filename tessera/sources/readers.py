@@ -37,14 +37,14 @@ def read_lines(spark: SparkSession, path: str, column: str = "value") -> DataFra
     return lines if column == "value" else lines.withColumnRenamed("value", column)
 
 
-def parse_rating_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split raw ``user::item::rating::seconds`` lines into typed rows and rejects.
+def tag_rating_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Raw ``user::item::rating::seconds`` lines with their typed fields and
+    whether they are ``valid``.
 
     White space is removed at both ends of the line and around each field.
     A line is valid with exactly four fields that are plain base-10 integers
     fitting their types (rating INT, the others BIGINT); values are not
-    range-checked.  Returns ``(ratings, quarantine)``: typed rows, and the
-    other lines with their original text.  Together they hold every line once.
+    range-checked.
     """
     fields = F.split(strip_ends(F.col(column), RATING_SPACE), "::", -1)
 
@@ -63,7 +63,14 @@ def parse_rating_lines(lines: DataFrame, column: str = "value") -> tuple[DataFra
         (F.col("n_fields") == 4) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
         & F.col("rating").isNotNull() & F.col("rated_at").isNotNull()
     )
-    tagged = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("n_fields")
+
+
+def parse_rating_lines(lines: DataFrame, column: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Split raw rating lines into ``(ratings, quarantine)``: typed rows, and the
+    other lines with their original text.  Together they hold every line once.
+    """
+    tagged = tag_rating_lines(lines, column)
     ratings = tagged.where("valid").select("user_id", "item_id", "rating", "rated_at")
     quarantine = tagged.where(~F.col("valid")).select(F.col("line").alias(column))
     return ratings, quarantine

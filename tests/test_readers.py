@@ -111,3 +111,13 @@ def test_adjacency_text_files_read_like_the_table(spark, small_dir, tmp_path):
     from_files = graph.vertex_degrees(graph.parse_adjacency(readers.read_lines(spark, folder, "line")))
     from_table = graph.vertex_degrees(graph.parse_adjacency(table))
     assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_table.collect())
+
+
+def test_rating_files_are_read_once_into_known_folders(spark, tmp_path):
+    from tessera.plans import ratings as rating_jobs
+
+    spark.createDataFrame([("1::2::3::4",), ("1::2::x::4",), (None,)], "value STRING").write.parquet(str(tmp_path / "rating_lines.parquet"))
+    output = str(tmp_path / "stored")
+    assert [tuple(r) for r in rating_jobs.load_rating_files(spark, str(tmp_path), output).collect()] == [(1, 2, 3, 4)]
+    rejected = spark.read.parquet(f"{output}/outcome=quarantine").select("line").collect()
+    assert {r.line for r in rejected} == {"1::2::x::4", None}
