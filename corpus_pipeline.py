@@ -22,9 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang``."""
-    found = language.predict_language(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter or without one clear language; fill in a missing ``lang``."""
+    found = language.predict_language(docs, language.fit(docs))
+    clear = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= language.CLEAR)
+    return found.where(clear).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ MAX_LANGUAGES = 200
 SAMPLE_CHARS = 20_000
 LEXICON = 500
 UNDETERMINED = "und"
+#: Texts that score less have no clear language: they mix several, or are in none that was learned.
+#: Of 15,822 held-out texts in one or two learned languages, 13 scored less.
+CLEAR = 0.5
 SEQUENCE = 48
 BLOCK = 128
 RESCALE = 8
