@@ -56,6 +56,15 @@ def test_fingerprints_of_edited_and_odd_texts(spark):
     assert found[0].near == len(own[0] & own[1]) / len(own[0] | own[1])
 
 
+@pytest.mark.parametrize("anchors", [[], [0], [60], [119], [20, 90]])
+def test_every_word_counts_whatever_the_number_of_anchors(anchors):
+    words = ["the" if i in anchors else f"item{i}" for i in range(120)]
+    texts = [words, *([*words[:i], "other", *words[i + 1 :]] for i in range(120))]
+    own, *edited = fingerprints.spots([" ".join(t) for t in texts], fingerprints.anchor_keys(fingerprints.ANCHORS))
+    alike = [fingerprints.jaccard(own, e) for e in edited]
+    assert 0.9 < min(alike) and max(alike) < 1
+
+
 def test_classes_equal_all_pairs(spark):
     random = np.random.default_rng(9)
     words = [f"c{i}" for i in range(400)] + ["the", "and", "of"] * 40
