@@ -36,10 +36,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class, the one with the smallest id."""
-    classes = near_dup.near_duplicate_classes(docs)
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate class, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so one row stays even if
+    several have that id.  A row without an id stays only if its class has no id.
+    """
+    rows, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_dup.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    known = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash")).join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")).alias("first")
+    return rows.join(known.groupBy("class_id").agg(first).select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
