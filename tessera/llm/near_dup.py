@@ -209,8 +209,7 @@ def links_in_blocks(texts: DataFrame, members: DataFrame, similarity: float, blo
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its
-    class), ``copies`` (rows with exactly this text) and ``links`` (verified
-    near-duplicate texts that it was linked to).
+    class) and ``copies`` (rows with exactly this text).
 
     Classes are the connected groups of exact copies and links of at least
     ``similarity``.  Exact copies are merged first, so a text with many copies
@@ -244,8 +243,6 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     def finish(members: DataFrame) -> DataFrame:
         return links_in_blocks(unique, members, similarity)
 
-    classes, links = classes_from_buckets(buckets, "text_id", ["band", "bucket"], measure, 1 - similarity + 1e-9, finish)
-    counts = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("links"))
-    labelled = distinct.join(classes, "text_id", "left").join(counts, "text_id", "left").select(
-        "h1", "h2", F.coalesce("class_id", "text_id").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))
-    return members.join(labelled.hint("rebalance"), ["h1", "h2"]).select("doc_id", "class_id", "copies", "links")
+    classes, _ = classes_from_buckets(buckets, "text_id", ["band", "bucket"], measure, 1 - similarity + 1e-9, finish)
+    labelled = distinct.join(classes, "text_id", "left").select("h1", "h2", F.coalesce("class_id", "text_id").alias("class_id"), "copies")
+    return members.join(labelled.hint("rebalance"), ["h1", "h2"]).select("doc_id", "class_id", "copies")

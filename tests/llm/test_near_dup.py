@@ -77,6 +77,15 @@ def test_classes_of_copies_and_edits(spark):
     assert near_dup.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_result_has_only_numbers_that_hold_in_groups(spark):
+    """Links within a group are not all compared, so none are counted."""
+    text = " ".join(f"t{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, f"{text} end{i}") for i in range(5)], "doc_id long, text string")
+    found = near_dup.near_duplicate_classes(docs)
+    assert found.columns == ["doc_id", "class_id", "copies"]
+    assert {tuple(r) for r in found.collect()} == {(i, 0, 1) for i in range(5)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (300, 301), (301, 300)]
     found = linking.components(spark.createDataFrame(edges, "a long, b long"))
