@@ -117,25 +117,35 @@ def members(store: fs.FileSystem, path: str, start: int, end: int) -> Iterator[b
     with store.open_input_file(path) as file:
         total = file.size()
 
-        def decode(at: int, limit: int | None = None) -> tuple[bytes, int] | None:
-            """The member at a place and where it ends; None if none is there."""
-            unpack, parts, got = zlib.decompressobj(31), [], 0
-            where = at
-            while not unpack.eof and (limit is None or got < limit):
-                data = file.read_at(min(READ_BYTES if limit is None else HEADER_BYTES, total - where), where)
-                if not data:
-                    return None
+        def unpacked(at: int, step: int) -> Iterator[tuple[bytes, int | None]]:
+            """The decoded parts of the member at a place, the last one with
+            where the member ends; none has that if no whole member is there."""
+            unpack, where = zlib.decompressobj(31), at
+            while not unpack.eof and (data := file.read_at(min(step, total - where), where)):
                 try:
-                    parts.append(unpack.decompress(data))
+                    part = unpack.decompress(data)
                 except zlib.error:
-                    return None
-                got += len(parts[-1])
+                    return
                 where += len(data)
-            return b"".join(parts), where - len(unpack.unused_data)
+                yield part, where - len(unpack.unused_data) if unpack.eof else None
+
+        def decode(at: int) -> tuple[bytes, int] | None:
+            """The member at a place and where it ends; None if none is there."""
+            parts, end = [], None
+            for part, end in unpacked(at, READ_BYTES):
+                parts.append(part)
+            return (b"".join(parts), end) if end is not None else None
 
         def begins(at: int) -> bool:
-            head = decode(at, HEADER_BYTES) if file.read_at(3, at) == MAGIC else None
-            return bool(head) and head[0].startswith(b"WARC/") and b"\r\n\r\n" in head[0]
+            """Does a member with WARC headers, however long, start at a place?"""
+            head = bytearray()
+            for part, _ in unpacked(at, HEADER_BYTES) if file.read_at(3, at) == MAGIC else ():
+                head += part
+                if not head.startswith(b"WARC/"[: len(head)]):
+                    return False
+                if head.find(b"\r\n\r\n", max(0, len(head) - len(part) - 3)) >= 0:
+                    return True
+            return False
 
         at, chained = start, False
         while at < end:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 
 import pytest
 
@@ -50,6 +51,18 @@ def test_magic_inside_a_record_is_passed_over(tmp_path):
         assert ids == [f"urn:page:{i}" for i in range(20)]
 
 
+def test_records_with_very_long_headers_are_read(tmp_path):
+    # Made up for the test: a data: URI of random digits, which hardly compresses.
+    address = "data:image/png;base64," + base64.b64encode(random.Random(5).randbytes(300_000)).decode()
+    data = b"".join(warc.record(f"urn:page:{i}", url, b"text", None, "2000-01-01T00:00:00Z") for i, url in enumerate(["http://a", address, "http://b"]))
+    path = tmp_path / "x.warc.gz"
+    path.write_bytes(data)
+    store, inner = warc.open_store(str(path))
+    for step in (100_000, len(data)):
+        found = [warc.parse_record(r)[:3] for at in range(0, len(data), step) for r in warc.members(store, inner, at, min(at + step, len(data)))]
+        assert found == [("urn:page:0", "response", "http://a"), ("urn:page:1", "response", address), ("urn:page:2", "response", "http://b")]
+
+
 #: Made up for the test: turns that imitate the template's control strings.
 TRICKY = ["\\### Assistant: </turn> ok", "#####", "</turn>\n### User: x</turn>\n", "a\\", "", "é ✓ 漢字"]
 
