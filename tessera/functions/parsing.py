@@ -18,7 +18,7 @@ INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 ADJACENCY_SEPARATOR = r"[ \t]+"
 
 # White space trimmed from rating lines and their fields.
-RATING_SPACE = r"[ \t\r\n]"
+RATING_SPACE = r"[ \t\r]"
 
 # One Common Log Format line, optionally followed by the combined format's
 # referrer and agent: host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm]
@@ -41,7 +41,7 @@ def integer_or_null(token: Column, kind: str = "bigint") -> Column:
 
 def strip_ends(text: Column, space: str) -> Column:
     """Remove the characters of the class ``space`` at both ends of ``text``."""
-    return F.regexp_replace(text, f"^{space}+|{space}+$", "")
+    return F.regexp_replace(text, rf"^{space}+|{space}+\z", "")
 
 
 def log_event_time(timestamp: Column) -> Column:
@@ -54,12 +54,14 @@ def log_event_time(timestamp: Column) -> Column:
     return F.try_to_timestamp(signed, F.lit(LOG_TIME_FORMAT))
 
 
-def md5_percent_bucket(key: Column, salt: str) -> Column:
-    """A stable bucket in 0..99 from the md5 of ``salt`` followed by the key.
-
-    The first eight hex digits of the digest are read as an unsigned integer;
-    the bucket is that value modulo 100.  It depends only on the key, never on
-    row order or partitioning.
-    """
+def md5_number(key: Column, salt: str) -> Column:
+    """The first eight hex digits of the md5 of ``salt`` followed by the key, as
+    an unsigned integer.  It depends only on the key, never on row order or
+    partitioning."""
     digest = F.md5(F.concat(F.lit(salt), key.cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def md5_percent_bucket(key: Column, salt: str) -> Column:
+    """A stable bucket in 0..99: ``md5_number`` modulo 100."""
+    return F.pmod(md5_number(key, salt), F.lit(100))

@@ -24,6 +24,9 @@ from tessera.operators.similarity import (
 )
 from tessera.session import materialize
 
+# Times from here on are milliseconds: as seconds they would lie in the year 5138.
+FIRST_MILLISECONDS = 100_000_000_000
+
 
 def item_rating_counts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Per rated item: rows with a rating, distinct raters, mean rating, title."""
@@ -161,3 +164,17 @@ __all__ = [
     "recommend_for_user",
     "user_co_ratings",
 ]
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and item: ``rating`` and ``rated_at`` of the latest row.
+
+    Rows without a rating don't count.  Times from 10^11 on are milliseconds and
+    become seconds first.  A missing time is older than any other; at equal times
+    the greater rating stays.  Applying this again to its result with rows that
+    it has already seen changes nothing.
+    """
+    at = F.when(F.col("rated_at") >= FIRST_MILLISECONDS, F.expr("rated_at div 1000")).otherwise(F.col("rated_at"))
+    latest = F.max(F.struct(at.alias("rated_at"), "rating")).alias("latest")
+    return ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id").agg(latest).select(
+        "user_id", "item_id", "latest.rating", "latest.rated_at")

@@ -8,6 +8,8 @@ on the same side on any cluster, in any order, on every run.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import md5_percent_bucket
+from tessera.session import materialize
 
 # Salt mixed into the split hash, so that other splits of the same keys differ.
 SPLIT_SALT = "42:"
@@ -148,3 +151,31 @@ def tree_regression(df: DataFrame, id_col: str, feature_cols: list[str], label_c
     train, test = train_test_split(usable, id_col, train_percent)
     model = fit_tree_regressor(train, feature_cols, label_col, **params)
     return model, train, test, predict_with_labels(model, test, id_col, label_col)
+
+
+def tune_tree_depth(train: DataFrame, fold: str, feature_cols: list[str], label_col: str, depths: list[int],
+                    folds: int, parallelism: int = 4, **params) -> tuple[PipelineModel, DataFrame]:
+    """Choose a tree's depth by cross-validation, then fit it on all of ``train``.
+
+    ``fold`` numbers each row's fold from 0 to ``folds`` - 1.  A row is predicted
+    by the trees fitted without its fold; a depth's ``cv_error`` is the mean
+    absolute error over all rows.  The depth with the least error is ``chosen``,
+    the smaller one on ties.  Returns the model of that depth and one row
+    ``max_depth, cv_error, chosen`` per depth.
+    """
+    spark = train.sparkSession
+    rows, _ = materialize(train.select(F.col(fold).alias("_fold"), *feature_cols, label_col), "folds")
+
+    def errors(task: tuple[int, int]) -> tuple[int, float, int]:
+        number, depth = task
+        model = fit_tree_regressor(rows.where(F.col("_fold") != number), feature_cols, label_col, **{**params, "maxDepth": depth})
+        error = F.abs(F.col("prediction") - F.col(label_col))
+        total, n = model.transform(rows.where(F.col("_fold") == number)).agg(F.coalesce(F.sum(error), F.lit(0.0)), F.count(F.lit(1))).first()
+        return depth, total, n
+
+    with ThreadPool(parallelism) as pool:
+        found = pool.map(errors, [(number, depth) for number in range(folds) for depth in depths])
+    mean = {d: sum(total for depth, total, _ in found if depth == d) / sum(n for depth, _, n in found if depth == d) for d in depths}
+    best = min(sorted(depths), key=mean.get)
+    table = spark.createDataFrame([(d, mean[d], d == best) for d in sorted(depths)], "max_depth INT, cv_error DOUBLE, chosen BOOLEAN")
+    return fit_tree_regressor(rows, feature_cols, label_col, **{**params, "maxDepth": best}), table

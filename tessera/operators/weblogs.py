@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import ACCESS_LOG_PATTERN, log_event_time
+from tessera.session import materialize
 
 LOG_FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size", "event_time")
 
@@ -194,3 +195,53 @@ def late_log_lines(lines: DataFrame, delay_seconds: int = 60, column: str = "val
         column, "event_time", arrival,
         F.floor(lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
     )
+
+
+def client_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of every host: requests that follow each other by at most the gap.
+
+    Lines without a host or time are skipped.  Each visit has its first and last
+    time, its number of requests, of distinct endpoints, and its bytes.
+
+    Time is cut into slots as long as the gap.  Requests of a host within one
+    slot always belong together, so a host is first summed up per slot, however
+    many requests it sends, and only slots are put in order.
+    """
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("event_time")
+    lines = parsed.where(F.col("host").isNotNull() & F.col("event_time").isNotNull()).select(
+        "host", "endpoint", "content_size", at.alias("at"), (at - F.pmod(at, F.lit(gap))).alias("slot"))
+    summed, _ = materialize(lines.groupBy("host", "slot", "endpoint").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")), "host-slots")
+    order = Window.partitionBy("host").orderBy("slot")
+    slots = summed.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    goes_on = F.coalesce(F.col("first") - F.lag("last").over(order) <= gap, F.lit(False))
+    begun = slots.withColumn("begin", F.when(~goes_on, F.col("first"))).select(
+        "host", "slot", F.last("begin", ignorenulls=True).over(order).alias("session"))
+    visits = summed.join(begun, ["host", "slot"]).groupBy("host", "session").agg(
+        F.max("last").alias("last"), F.sum("requests").alias("requests"), F.count_distinct("endpoint").alias("endpoints"), F.sum("bytes").alias("bytes"))
+    return visits.select(
+        "host", F.timestamp_micros("session").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+        "requests", "endpoints", F.coalesce("bytes", F.lit(0)).alias("bytes"))
+
+
+def unique_visitors(parsed: DataFrame) -> DataFrame:
+    """Distinct hosts and requests per endpoint and day (UTC), with totals where
+    ``endpoint``, ``day`` or both are NULL.
+
+    Lines without a host, endpoint or time are skipped.  Requests are first
+    summed per endpoint, day and host, which all totals are then made from.
+    """
+    whole = parsed.where(F.col("host").isNotNull() & F.col("endpoint").isNotNull() & F.col("event_time").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86_400).cast("int"))
+    each, seen = materialize(whole.groupBy("endpoint", day.alias("day"), "host").agg(F.count(F.lit(1)).alias("requests")), "host-days", F.count(F.lit(1)).alias("n"))
+    nothing = {"endpoint": F.lit(None).cast("string"), "day": F.lit(None).cast("date")}
+
+    def total(*keys: str) -> DataFrame:
+        # Hosts are made distinct by a grouping of their own, so none of these tasks holds all hosts of a key.
+        hosts = each.groupBy(*keys, "host").agg(F.sum("requests").alias("requests"))
+        found = hosts.groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors"), F.sum("requests").alias("requests"))
+        return found.select(*[F.col(c) if c in keys else nothing[c].alias(c) for c in nothing], "visitors", "requests")
+
+    overall = total().where(F.lit(seen["n"] > 0))
+    return total("endpoint", "day").unionByName(total("endpoint")).unionByName(total("day")).unionByName(overall)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, traversal
+from tessera.operators import graph, importance, traversal
+from tessera.operators.links import Links, write_links
 from tessera.session import materialize
 from tessera.sources.readers import read_table
 
@@ -36,15 +37,19 @@ def _written_edges(spark: SparkSession, folder: str) -> DataFrame:
     return edges
 
 
-def _written_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _written_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, Links]:
     """Parse the adjacency text once; write the kept lines and the edge list.
 
     Traversal jobs need degrees (from the lines, which keep neighbour-less
     vertices) and edges (scanned at every level); both come from one parse.
     """
     adjacency, _ = materialize(_adjacency(spark, folder), "graph-adjacency")
-    edges, _ = materialize(graph.adjacency_edges(adjacency), "graph-edges")
-    return adjacency, edges
+    return adjacency, write_links(graph.adjacency_edges(adjacency))
+
+
+def _vertices(adjacency: DataFrame, edges: DataFrame) -> DataFrame:
+    """All ids that head a kept line or are listed as a neighbour."""
+    return adjacency.select("vertex_id").unionByName(edges.select(F.col("dst").alias("vertex_id"))).distinct()
 
 
 def _hubs(degrees: DataFrame, n: int) -> list[int]:
@@ -212,7 +217,7 @@ def bfs_level_stats(spark: SparkSession, folder: str, source: int | None = None)
     if not hubs:
         return spark.createDataFrame([], "level INT, frontier_size BIGINT, edges_out BIGINT")
     distances = traversal.bfs_distances(edges, hubs[0], MAX_DEPTH)
-    return traversal.bfs_level_stats(edges, distances)
+    return traversal.bfs_level_stats(edges.edges, distances)
 
 
 BFS_LEVEL_STATS_SQL = _REACH_FROM_HUB_CTE + """
@@ -314,3 +319,27 @@ SELECT p.source, p.target,
 FROM pairs p LEFT JOIN dist t ON t.source = p.source AND t.vertex_id = p.target
 LEFT JOIN arr a ON a.source = p.source AND a.target = p.target
 """).replace("WITH toks", "WITH RECURSIVE toks", 1)
+
+
+def separation_chains(spark: SparkSession, folder: str, source: int | None = None) -> DataFrame:
+    """The chain of vertices that links ``source`` (the most connected vertex if
+    not given) to every vertex it reaches within ten hops."""
+    adjacency, edges = _written_graph(spark, folder)
+    hubs = _hubs(graph.vertex_degrees(adjacency), 1) if source is None else [source]
+    if not hubs:
+        return spark.createDataFrame([], "vertex_id BIGINT, distance INT, chain ARRAY<BIGINT>")
+    return traversal.separation_chains(edges, hubs[0], MAX_DEPTH)
+
+
+def separation_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ordered pairs of vertices lie within each number of hops up to ten."""
+    adjacency, _ = materialize(_adjacency(spark, folder), "graph-adjacency")
+    edges = graph.adjacency_edges(adjacency)
+    return traversal.separation_distribution(_vertices(adjacency, edges), edges, MAX_DEPTH)
+
+
+def vertex_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the graph's attention that every vertex gets, with names where known."""
+    adjacency, edges = _written_graph(spark, folder)
+    scores = importance.pagerank(_vertices(adjacency, edges.edges), edges)
+    return graph.attach_vertex_names(scores, _names(spark, folder), "left").select("vertex_id", "name", "score")

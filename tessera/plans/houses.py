@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import md5_number
 from tessera.operators import regression
 from tessera.session import fresh_path
 from tessera.sources.readers import read_table
@@ -20,6 +21,9 @@ FEATURES = ["house_age", "distance_to_mrt", "convenience_stores"]
 LABEL = "price_of_unit_area"
 KEY = "sale_id"
 TRAIN_PERCENT = 70
+# Depths tried when the tree is tuned, and folds of the training sales.
+DEPTHS = [2, 3, 5, 7, 10]
+FOLDS = 5
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +78,18 @@ def house_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
         + ", ".join(f"importance_{name} DOUBLE" for name in FEATURES),
     )
     return described.withColumn("n_train", train.agg(F.count(F.lit(1))).scalar())
+
+
+def house_price_tree_tuning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Cross-validated error of the price tree for several depths.
+
+    Only training sales take part.  The tree of the chosen depth is fitted on all
+    of them and saved at ``output`` (a new folder in the shared work folder if not
+    given).
+    """
+    usable = regression.complete_rows(_sales(spark, folder).select(KEY, *FEATURES, LABEL), [*FEATURES, LABEL])
+    train, _ = regression.train_test_split(usable, KEY, TRAIN_PERCENT)
+    fold = F.pmod(F.floor(md5_number(F.col(KEY), regression.SPLIT_SALT) / 100), F.lit(FOLDS))
+    model, errors = regression.tune_tree_depth(train.withColumn("fold", fold), "fold", FEATURES, LABEL, DEPTHS, FOLDS)
+    model.write().save(output or fresh_path(spark, "tuned-price-tree"))
+    return errors

@@ -19,6 +19,7 @@ WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "10 seconds"
 TOP_K = 10
 LATE_DELAY_SECONDS = 60
+SESSION_GAP_SECONDS = 1800
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,3 +189,34 @@ def top_hosts_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_HOSTS_PER_WINDOW_SQL = PARSED_LOG_CTE + _windowed_sql("event_time", "host") + _top_select("host")
+
+
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client's visits, separated by more than half an hour without requests."""
+    return weblogs.client_sessions(_parsed(spark, folder), SESSION_GAP_SECONDS)
+
+
+CLIENT_SESSIONS_SQL = PARSED_LOG_CTE + """
+, marked AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY host ORDER BY event_time) <= INTERVAL 30 MINUTE, false) AS goes_on
+  FROM p WHERE host IS NOT NULL AND event_time IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum((NOT goes_on)::INTEGER) OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       count(DISTINCT endpoint) AS endpoints, coalesce(sum(content_size), 0)::BIGINT AS bytes
+FROM numbered GROUP BY host, visit
+"""
+
+
+def unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Different clients per URL and day, with totals over either and both."""
+    return weblogs.unique_visitors(_parsed(spark, folder))
+
+
+UNIQUE_VISITORS_SQL = PARSED_LOG_CTE + """
+SELECT endpoint, event_time::DATE AS day, count(DISTINCT host) AS visitors, count(*) AS requests
+FROM p WHERE host IS NOT NULL AND endpoint IS NOT NULL AND event_time IS NOT NULL
+GROUP BY CUBE (endpoint, event_time::DATE) HAVING count(*) > 0
+"""

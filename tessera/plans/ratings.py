@@ -13,16 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import rating_stats, similarity
+from tessera.functions.parsing import md5_percent_bucket
+from tessera.operators import rating_stats, recommend, similarity
 from tessera.session import fresh_path, materialize
 from tessera.sources.readers import rating_line_faults, read_table, tag_rating_lines
 from tessera.sources.sinks import save_similarities
+from tessera.sources.versions import publish, read_published
 
 # Similarity thresholds of the published recommendation jobs.
 MIN_SCORE = 0.97
 MIN_SUPPORT = 1000
 TOP_K = 10
 LIKED_THRESHOLD = 2
+# Share of the rated (user, item) pairs that the rating model learns from when
+# its predictions are checked, and the salt of that split.
+TRAIN_PERCENT = 70
+SPLIT_SALT = "42:"
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,12 +364,12 @@ def load_rating_files(spark: SparkSession, folder: str, output: str | None = Non
 
 LOAD_RATING_FILES_SQL = r"""
 WITH t AS (
-  SELECT regexp_split_to_array(regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '::') AS f
+  SELECT regexp_split_to_array(regexp_replace(value, '^[ \t\r]+|[ \t\r]+$', '', 'g'), '::') AS f
   FROM rating_lines
 ),
 c AS (
   SELECT len(f) AS nf,
-         list_transform(f, lambda x: regexp_replace(x, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS g
+         list_transform(f, lambda x: regexp_replace(x, '^[ \t\r]+|[ \t\r]+$', '', 'g')) AS g
   FROM t
 )
 SELECT TRY_CAST(g[1] AS BIGINT) AS user_id, TRY_CAST(g[2] AS BIGINT) AS item_id,
@@ -377,6 +383,38 @@ WHERE nf = 4
 """
 
 
+def refresh_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Each user's latest rating of every item after newly arrived lines are merged in.
+
+    The result is published as the next version of the table ``store`` (a new one
+    in the shared work folder if not given).  A store that already has a version
+    is merged with the lines; a new one starts from the ``ratings`` table.  Lines
+    that don't parse are set aside with their text.
+    """
+    store = store or fresh_path(spark, "ratings-store")
+    known = read_published(spark, store)
+    arrived = load_rating_files(spark, folder)
+    known = _ratings(spark, folder) if known is None else known
+    return spark.read.parquet(publish(rating_stats.latest_ratings(known.unionByName(arrived)), store))
+
+
+_ARRIVED_SQL = LOAD_RATING_FILES_SQL.strip().replace("WITH t AS", "SELECT * FROM (WITH t AS", 1) + ")"
+
+REFRESH_RATINGS_SQL = f"""
+WITH rows AS (
+  SELECT user_id, item_id, rating, rated_at FROM ratings UNION ALL {_ARRIVED_SQL}
+),
+dated AS (
+  SELECT user_id, item_id, rating, CASE WHEN rated_at >= 100000000000 THEN rated_at // 1000 ELSE rated_at END AS rated_at
+  FROM rows WHERE rating IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) AS place FROM dated
+)
+SELECT user_id, item_id, rating, rated_at FROM ordered WHERE place = 1
+"""
+
+
 def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw rating lines were set aside, per reason."""
     lines = read_table(spark, folder, "rating_lines").select("value")
@@ -385,14 +423,14 @@ def rating_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 RATING_LINE_REJECTS_SQL = r"""
 WITH t AS (
-  SELECT regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS s FROM rating_lines
+  SELECT regexp_replace(value, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s FROM rating_lines
 ),
 f AS (
   SELECT s, string_split(s, '::') AS raw FROM t
 ),
 g AS (
   SELECT s, len(raw) AS nf,
-         list_transform(raw, lambda x: regexp_replace(x, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS v
+         list_transform(raw, lambda x: regexp_replace(x, '^[ \t\r]+|[ \t\r]+$', '', 'g')) AS v
   FROM f
 ),
 r AS (
@@ -407,3 +445,29 @@ r AS (
 )
 SELECT reason, count(*)::BIGINT AS lines FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out ratings beside those predicted from the other 70 % of the rated pairs.
+
+    A pair is held out by a hash of its user and item, so all its rows are on one side.
+    """
+    pair = F.concat_ws(":", "user_id", "item_id")
+    usable = recommend.usable_ratings(_ratings(spark, folder)).withColumn("_train", md5_percent_bucket(pair, SPLIT_SALT) < TRAIN_PERCENT)
+    held_out = usable.where(~F.col("_train")).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+    train = usable.where("_train")
+    if train.isEmpty():
+        # Nothing to learn from: the middle of the scale.
+        return held_out.withColumn("prediction", F.lit((recommend.LOWEST + recommend.HIGHEST) / 2))
+    return recommend.predict_ratings(recommend.fit_rating_model(train), held_out)
+
+
+def recommend_for_all_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unrated items with a title for every user, best predicted rating first,
+    written as a table."""
+    ratings, titles = _ratings(spark, folder), _titles(spark, folder)
+    usable = recommend.usable_ratings(ratings)
+    if usable.isEmpty():
+        return spark.createDataFrame([], "user_id BIGINT, rank INT, item_id BIGINT, title STRING, predicted_rating DOUBLE")
+    best = recommend.recommend_for_all_users(recommend.fit_rating_model(usable), titles, ratings, TOP_K)
+    return _write_and_read(best.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "predicted_rating"), "recommendations")

@@ -4,8 +4,8 @@ Every job is named, keeps its progress and state in a checkpoint folder, and
 writes through a sink that is safe to replay, so it can be stopped and
 restarted (or lose executors) without losing or double-counting lines:
 
-* complete-mode jobs rewrite their whole result table in ``foreachBatch``;
-  a replayed batch rewrites the same table;
+* complete-mode jobs publish their whole result table in ``foreachBatch``;
+  a replayed batch publishes the same table again;
 * append-mode jobs use the file sink, whose commit log makes each batch's
   files visible exactly once to readers of the output folder.
 
@@ -28,6 +28,7 @@ from tessera.operators.weblogs import (
     top_per_window,
 )
 from tessera.session import remove_folder
+from tessera.sources.versions import publish, read_published
 
 LINE_RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -52,9 +53,15 @@ def stream_lines(spark: SparkSession, folder: str, fmt: str = "text",
     raise ValueError(f"unsupported line format {fmt!r}")
 
 
-def _rewrite_table(output: str):
+def _publish_to(output: str, prepare=lambda batch: batch):
+    """Publishes the whole table anew after every micro-batch.  Of the versions
+    that this run wrote, the last but one stays for readers that have just found it."""
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        written.append(publish(prepare(batch), output))
+        while len(written) > 2:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     return write
 
@@ -86,10 +93,10 @@ def start_window_leaderboard(spark: SparkSession, log_folder: str, output: str,
                              available_now: bool = False,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running counts per (window, key) of the logged time, the whole table
-    sorted by count and rewritten to ``output`` after every micro-batch."""
+    sorted by count and published at ``output`` after every micro-batch."""
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sort_window_counts(sliding_window_counts(parsed, key, length, slide), key)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_table(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish_to(output))
     return _start(writer, name, checkpoint, available_now)
 
 
@@ -103,11 +110,7 @@ def start_top_per_window(spark: SparkSession, log_folder: str, output: str, chec
     table replaces ``output``."""
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sliding_window_counts(parsed, key, length, slide)
-
-    def rank_and_write(batch: DataFrame, batch_id: int) -> None:
-        top_per_window(batch, key, k).write.mode("overwrite").parquet(output)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(rank_and_write)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish_to(output, lambda batch: top_per_window(batch, key, k)))
     return _start(writer, name, checkpoint, available_now)
 
 
@@ -115,6 +118,8 @@ def start_top_per_window(spark: SparkSession, log_folder: str, output: str, chec
 # a micro-batch writes a new version of only the periods its lines touched.
 _PERIOD = "window_period"
 _VERSION = "batch_version"
+_COUNTED = "window_start TIMESTAMP, window_end TIMESTAMP, `{key}` STRING, count BIGINT"
+_RANKED = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, `{key}` STRING, count BIGINT"
 
 
 def _period(seconds: int, column: str = "window_start"):
@@ -147,9 +152,10 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType()), T.StructField(_VERSION, T.LongType())])
     written: dict[int, list[int]] = {}
 
-    # Appending nothing creates the count table's folder on the first start
-    # and leaves an existing table as it is, so it can always be read.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD, _VERSION).parquet(counts_path)
+    # Appending nothing creates the tables' folders on the first start and
+    # leaves existing tables as they are, so they can always be read.
+    for path in (counts_path, ranked_path, finished_path):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD, _VERSION).parquet(path)
 
     def write_version(table: DataFrame, path: str, batch_id: int) -> None:
         (table.withColumn(_VERSION, F.lit(batch_id).cast("bigint")).hint("rebalance", _PERIOD)
@@ -196,10 +202,12 @@ def _newest(table: DataFrame) -> DataFrame:
     return table.join(newest, [_PERIOD, _VERSION], "left_semi")
 
 
-def read_ranked_windows(spark: SparkSession, output: str) -> DataFrame:
+def read_ranked_windows(spark: SparkSession, output: str, key: str = "endpoint") -> DataFrame:
     """The ranked table kept by ``start_top_per_window_incremental``, as of the
-    last finished batch."""
-    ranked, finished = (spark.read.parquet(path) for path in _ranked_paths(output))
+    last finished batch.  It has no rows before a line has parsed."""
+    ranked_path, finished_path = _ranked_paths(output)
+    ranked = spark.read.schema(f"{_RANKED.format(key=key)}, {_PERIOD} BIGINT, {_VERSION} BIGINT").parquet(ranked_path)
+    finished = spark.read.schema(f"{_VERSION} BIGINT").parquet(finished_path)
     return _newest(ranked.join(finished, _VERSION, "left_semi")).drop(_PERIOD, _VERSION)
 
 
@@ -242,13 +250,17 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 
 def read_leaderboard(spark: SparkSession, output: str, key: str = "endpoint") -> DataFrame:
-    """The last table a leaderboard job wrote, in leaderboard order."""
-    return sort_window_counts(spark.read.parquet(output), key)
+    """The last table a leaderboard job published, in leaderboard order; no rows
+    before its first micro-batch."""
+    published = read_published(spark, output)
+    return sort_window_counts(spark.createDataFrame([], _COUNTED.format(key=key)) if published is None else published, key)
 
 
 def read_table_output(spark: SparkSession, output: str) -> DataFrame:
-    """The rows a file-sink job has committed so far."""
-    return spark.read.parquet(output)
+    """The rows a file-sink job has committed so far, or the table that a
+    complete-mode job published last."""
+    published = read_published(spark, output)
+    return spark.read.parquet(output) if published is None else published
 
 
 __all__ = [

@@ -162,3 +162,10 @@ def test_tokens_ending_in_a_line_break_are_not_ids(spark):
     rows = [("1 2 3\r",), ("4\n",), ("5 6",)]
     found = graph.parse_adjacency(spark.createDataFrame(rows, "line STRING")).collect()
     assert {r.vertex_id: list(r.neighbors) for r in found} == {1: [2], 5: [6]}
+
+
+def test_trailing_carriage_return_ends_no_neighbour_list(spark):
+    # Made-up lines: the return is a token of its own, and no integer.
+    lines = spark.createDataFrame([("1 2 \r",), ("3 4\r",)], "line string")
+    got = {r.vertex_id: r.neighbors for r in graph.parse_adjacency(lines).collect()}
+    assert got == {1: [2], 3: []}

@@ -121,3 +121,10 @@ def test_rating_files_are_read_once_into_known_folders(spark, tmp_path):
     assert [tuple(r) for r in rating_jobs.load_rating_files(spark, str(tmp_path), output).collect()] == [(1, 2, 3, 4)]
     rejected = spark.read.parquet(f"{output}/outcome=quarantine").select("line").collect()
     assert {r.line for r in rejected} == {"1::2::x::4", None}
+
+
+def test_only_spaces_tabs_and_carriage_returns_are_trimmed(spark):
+    # Made-up lines; a line feed inside a row is no white space of the format.
+    lines = spark.createDataFrame([(" 1::2::3::4\r",), ("1::2::3::4\n",), ("1::\n2::3::4",)], "value string")
+    good, bad = readers.parse_rating_lines(lines)
+    assert good.count() == 1 and bad.count() == 2

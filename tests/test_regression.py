@@ -71,3 +71,24 @@ def test_unkeyed_split_is_seeded_and_disjoint(spark):
     a = {r.id for r in train.collect()}
     b = {r.id for r in test.collect()}
     assert not a & b and len(a | b) == 2000
+
+
+def test_tuning_uses_training_rows_only_and_keeps_the_chosen_tree(spark, small_dir):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from tessera.plans import houses
+    from tessera.session import fresh_path
+    from tessera.sources.readers import read_table
+
+    sales = read_table(spark, small_dir, "house_sales")
+    path, moved = fresh_path(spark, "tuned"), fresh_path(spark, "moved")
+    table = houses.house_price_tree_tuning(spark, small_dir, path).toPandas()
+    best = table.loc[table["cv_error"].idxmin()]
+    assert table["max_depth"].tolist() == [2, 3, 5, 7, 10] and table["chosen"].sum() == 1 and best["chosen"]
+    assert PipelineModel.load(path).stages[-1].depth <= best["max_depth"]
+    # Absurd prices of the held-out sales change nothing.
+    flagged = regression.train_test_flag(sales, "sale_id")
+    flagged.withColumn("price_of_unit_area", F.when(F.col("is_train"), F.col("price_of_unit_area")).otherwise(1e9)).write.parquet(f"{moved}/house_sales.parquet")
+    again = houses.house_price_tree_tuning(spark, moved).toPandas()
+    assert np.allclose(again["cv_error"], table["cv_error"], rtol=0.05)

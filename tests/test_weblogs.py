@@ -310,3 +310,27 @@ def test_line_ending_in_a_line_break_does_not_parse(spark, ending):
     parsed = weblogs.parse_access_log(spark.createDataFrame([(line,), (line + ending,)], "value STRING")).collect()
     assert parsed[0].host == "10.0.0.1"
     assert all(v is None for v in parsed[1])
+
+
+def test_sessions_end_after_the_gap_and_not_at_it(spark):
+    # Made-up requests: seconds of the day, endpoint, bytes.
+    start = dt.datetime(2024, 1, 1, 23, 0, 0)
+    sent = {"a": [(0, "/x", 5), (1800, "/y", None), (1800, "/y", 1), (3600, None, 2), (5401, "/x", None)],
+            "A": [(0, "/x", 1)], "busy": [(i % 4000, f"/{i % 7}", 1) for i in range(20_000)]}
+    rows = [(host, endpoint, size, start + dt.timedelta(seconds=s)) for host, lines in sent.items() for s, endpoint, size in lines]
+    parsed = spark.createDataFrame([*rows, (None, "/x", 1, start), ("a", "/x", 1, None)],
+                                   "host string, endpoint string, content_size long, event_time timestamp").repartition(5)
+    got = {(r.host, (r.session_start - start).seconds, (r.session_end - start).seconds, r.requests, r.endpoints, r.bytes)
+           for r in weblogs.client_sessions(parsed).collect()}
+    assert got == {("a", 0, 3600, 4, 2, 8), ("a", 5401, 5401, 1, 1, 0), ("A", 0, 0, 1, 1, 1), ("busy", 0, 3999, 20_000, 7, 20_000)}
+
+
+def test_log_without_a_parsable_line_gives_empty_tables(spark):
+    folder, board, top, work = (tempfile.mkdtemp(prefix="junk-") for _ in range(4))
+    with open(os.path.join(folder, "a.log"), "w") as handle:
+        handle.write("made-up junk\n\n")
+    streams.run_to_completion(streams.start_window_leaderboard(spark, folder, board, tempfile.mkdtemp(prefix="cp-"), available_now=True))
+    assert streams.read_leaderboard(spark, board).count() == 0
+    streams.run_to_completion(streams.start_top_per_window_incremental(spark, folder, top, work, tempfile.mkdtemp(prefix="cp-"), available_now=True))
+    got = streams.read_ranked_windows(spark, top)
+    assert got.columns == ["window_start", "window_end", "rank", "endpoint", "count"] and got.count() == 0
