@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import knn, language, line_dedup, near_dup, packing, pieces, toxicity, warc
+from tessera.llm import align, knn, language, line_dedup, near_dup, negatives, packing, pieces, repeats, toxicity, warc
 from tessera.session import fresh_path
 from tessera.sources.readers import read_table
 
@@ -68,3 +68,26 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), knn.quantised("embedding").alias("vector"))
     found = knn.nearest_rows(vectors.where("id % 100 = 0"), vectors, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual
+    its token pairs are in the whole corpus."""
+    documents, _ = align.align_tokens(read_table(spark, folder, "documents"))
+    return documents
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score just below the best matches of every
+    hundredth embedding.  Every seventh embedding takes part under the next label,
+    so that close rows of different labels exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), knn.quantised("embedding", 256).alias("vector"))
+    return negatives.hard_negatives(rows.where("id % 100 = 0"), rows)
+
+
+def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses with the sequences of 35 words that
+    occur again, and a digest of the others."""
+    left = repeats.drop_repeated_windows(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

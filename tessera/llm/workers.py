@@ -30,3 +30,15 @@ def with_fields(df: DataFrame, **types: str | DataType) -> StructType:
     for name, kind in types.items():
         schema.add(name, kind)
     return schema
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for further columns, each with as many underscores before it as
+    it needs to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
