@@ -7,10 +7,10 @@ minimiser names.  Equal windows have equal minimisers and meet there; sorting th
 bucket's windows tells exactly which ones occur again.
 
 Buckets are meant to fit one task.  One that doesn't, because very many documents
-share a passage or because the corpus is very large, is dealt again by the content
-of each window.  Windows that repeat within one string pack are then known already
-and only one of each is sent on, so a passage in a third of all documents
-arrives once per pack.
+share a passage or because the corpus is very large, is passed on as hashes of
+single windows, which Spark sorts over all machines.  Windows that repeat within
+one part of the bucket are then known already and only one of each is passed on, so
+a passage in a third of all documents arrives once per part.
 """
 
 from __future__ import annotations
@@ -35,16 +35,14 @@ GROUP = 4
 PACK_CHARS = 12_000_000
 BUCKET_CHARS = 6_000_000
 MOST_BUCKETS = 20_000
-#: A bucket with more windows is dealt again.
+#: A bucket with more windows is passed on and sorted by Spark.
 MOST_WINDOWS = 2_500_000
+FOUND = ["key", "key2", "start", "end", "first", "second"]
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of every word; equal words are hashed once."""
-    known: dict[bytes, int] = {}
-    code = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
-    return np.fromiter(map(xxh3_64_intdigest, known), np.uint64, len(known))[code]
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def sliding_hashes(hashes: np.ndarray, size: int, factor: int) -> np.ndarray:
@@ -95,18 +93,18 @@ def pack_strings(rows: pd.DataFrame, buckets: int, window: int) -> Iterator[dict
     begins, stops = start.tolist(), (start + count + window - 1).tolist()
     for own in np.split(order, cuts[1:]):
         string = b" ".join([b" ".join(words[begins[i] : stops[i]]) for i in own.tolist()])
-        yield {"bucket": int(bucket[own[0]]), "windows": int(count[own].sum()), "runs": squeeze(runs[own].tobytes()), "words": squeeze(string)}
+        yield {"bucket": int(bucket[own[0]]), "runs": squeeze(runs[own].tobytes()), "words": squeeze(string)}
 
 
-def unpack_windows(packs: pd.DataFrame, window: int) -> pd.DataFrame:
-    """Every window of the packs: its text's key, its first word and two hashes of its words."""
+def unpack_windows(runs: bytes, words: bytes, window: int) -> pd.DataFrame:
+    """Every window of a pack: its text's key, its first word and two hashes of its words."""
     expand = zstandard.ZstdDecompressor().decompress
-    runs = np.frombuffer(b"".join(map(expand, packs["runs"])), np.int64).reshape(-1, 4)
-    hashes = word_hashes(b" ".join(map(expand, packs["words"])).split())
-    ends = np.cumsum(runs[:, 3] + window - 1)
-    begins = ends - runs[:, 3] - window + 1
-    at, run = positions(begins, begins + runs[:, 3])
-    return pd.DataFrame({"key": runs[run, 0], "key2": runs[run, 1], "start": (runs[run, 2] + at - begins[run]).astype(np.int32),
+    run = np.frombuffer(expand(runs), np.int64).reshape(-1, 4)
+    hashes = word_hashes(expand(words).split())
+    ends = np.cumsum(run[:, 3] + window - 1)
+    begins = ends - run[:, 3] - window + 1
+    at, own = positions(begins, begins + run[:, 3])
+    return pd.DataFrame({"key": run[own, 0], "key2": run[own, 1], "start": (run[own, 2] + at - begins[own]).astype(np.int32),
                          "first": sliding_hashes(hashes, window, FACTORS[0])[at].view(np.int64), "second": sliding_hashes(hashes, window, FACTORS[1])[at].view(np.int64)})
 
 
@@ -134,6 +132,41 @@ def covered(windows: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame({"key": keys[first, 0], "key2": keys[first, 1], "start": start[first], "end": start[last] + window})
 
 
+def count_bucket(batches: Iterator[pd.DataFrame], window: int, most_windows: int) -> Iterator[pd.DataFrame]:
+    """The ranges that repeat within a bucket.  Once more than ``most_windows``
+    have come, the bucket is passed on instead: each part of it as the ranges that
+    repeat within the part, and one open window (without ``end``) of every kind."""
+    held, size, full = [], 0, False
+
+    def passed_on() -> Iterator[pd.DataFrame]:
+        windows = pd.concat(held)
+        again, leading = repeated(windows)
+        yield windows[leading].assign(end=None)[FOUND]
+        yield covered(windows[again], window).assign(first=None, second=None)[FOUND]
+
+    for batch in batches:
+        for runs, words in zip(batch["runs"], batch["words"]):
+            held.append(unpack_windows(runs, words, window))
+            size += len(held[-1])
+            if size > most_windows:
+                yield from passed_on()
+                held, size, full = [], 0, True
+    if held and full:
+        yield from passed_on()
+    elif held:
+        windows = pd.concat(held)
+        yield covered(windows[repeated(windows)[0]], window).assign(first=None, second=None)[FOUND]
+
+
+def equal_neighbours(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """The ranges of windows that equal the one before or after them in sorted order."""
+    last = None
+    for batch in batches:
+        rows = pd.concat([last, batch]) if last is not None else batch
+        yield covered(rows[repeated(rows)[0]], window)
+        last = rows.iloc[-1:]
+
+
 def cut_ranges(text: str | None, ranges: list | None, window: int) -> tuple[int, int, str]:
     """Number of words, number of removed words, and the remaining words joined by spaces."""
     words = text.encode().split() if text else []
@@ -166,42 +199,23 @@ def drop_repeated_windows(documents: DataFrame, window: int = WINDOW, most_windo
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in by_size(batch, chars=PACK_CHARS):
-                yield pd.DataFrame(pack_strings(rows, buckets, window), columns=["bucket", "windows", "runs", "words"])
-
-    packs, _ = materialize(texts.mapInPandas(pack, "bucket int, windows long, runs binary, words binary"), "word-strings")
-    sizes = packs.groupBy("bucket").agg(F.sum("windows").alias("total"))
-    full = sizes.where(F.col("total") > most_windows).select("bucket", F.ceil(F.col("total") / most_windows).cast("int").alias("parts"))
-    full, seen = materialize(full, "full-buckets", F.count(F.lit(1)).alias("n"))
-
-    def count(packs_: pd.DataFrame) -> pd.DataFrame:
-        windows = unpack_windows(packs_, window)
-        return covered(windows[repeated(windows)[0]], window)
-
-    ranges_type = "key long, key2 long, start int, end int"
-    ordinary = packs.join(full, "bucket", "left_anti") if seen["n"] else packs
-    found = ordinary.select("bucket", "runs", "words").groupBy("bucket").applyInPandas(count, ranges_type)
-    if seen["n"]:
-        def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for i in range(len(batch)):
-                    one = batch.iloc[i : i + 1]
-                    windows = unpack_windows(one, window)
-                    again, leading = repeated(windows)
-                    part = windows["second"].to_numpy() % int(one["parts"].iloc[0])
-                    yield windows[leading].assign(bucket=one["bucket"].iloc[0], part=part[leading], end=None)
-                    yield covered(windows[again], window).assign(first=None, second=None, bucket=None, part=None)[placed]
-
-        placed = ["key", "key2", "start", "first", "second", "bucket", "part", "end"]
-        dealt, _ = materialize(packs.join(full, "bucket").mapInPandas(deal, "key long, key2 long, start int, first long, second long, bucket int, part int, end int"), "dealt-windows")
-        open_ = dealt.where("part is not null").drop("end").groupBy("bucket", "part").applyInPandas(
-            lambda windows: covered(windows[repeated(windows)[0]], window), ranges_type)
-        known = dealt.where("part is null").select("key", "key2", "start", "end")
-        found = found.unionByName(open_).unionByName(known)
+                yield pd.DataFrame(pack_strings(rows, buckets, window), columns=["bucket", "runs", "words"])
+
+    def count(packs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return count_bucket(packs, window, most_windows)
+
+    packs = texts.mapInPandas(pack, "bucket int, runs binary, words binary")
+    found, seen = materialize(packs.groupBy("bucket").applyInPandas(count, "key long, key2 long, start int, end int, first long, second long"),
+                              "repeated-windows", F.count_if(F.col("end").isNull()).alias("open"))
+    ranges = found.where("end is not null").select("key", "key2", "start", "end")
+    if seen["open"]:
+        sorted_ = found.where("end is null").drop("end").repartition("first", "second").sortWithinPartitions("first", "second")
+        ranges = ranges.unionByName(sorted_.mapInPandas(lambda batches: equal_neighbours(batches, window), "key long, key2 long, start int, end int"))
 
     # A text that occurs again is covered from end to end.
     copies = texts.groupBy("key", "key2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "key", "key2", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
-    ranges = found.unionByName(copies).groupBy(F.col("key").alias(key), F.col("key2").alias(key2)).agg(
+    ranges = ranges.unionByName(copies).groupBy(F.col("key").alias(key), F.col("key2").alias(key2)).agg(
         F.collect_set(F.array("start", "end")).alias(ranges_of))
     schema = with_fields(documents, n_words="long", n_removed="long")
     names = schema.names
