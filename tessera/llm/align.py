@@ -44,9 +44,9 @@ from tessera.session import materialize
 
 RADIXES = 16
 #: Runs merged at once; more are merged in several passes.
-FAN_IN = 256
-CHUNK_CHARS = 8_000_000
-CACHED_UNITS, CACHED_CHARS = 600_000, 20_000_000
+FAN_IN = 512
+CHUNK_CHARS = 3_000_000
+CACHED_UNITS, CACHED_CHARS = 300_000, 10_000_000
 #: How the byte-level vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Spaces and line breaks with what follows them; no token of either side crosses into the next unit.
@@ -91,7 +91,8 @@ class Aligner:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.chars = 0
-        self.spelled: list[str | None] = []
+        self.spelled: list[str] = []
+        self.broken: set[int] = set()
         self.sizes, self.pairs, self.pair_ends = array("q"), array("q"), array("q", [0])
 
     def _encode_second(self, units: list[str]) -> list[list[int]]:
@@ -112,7 +113,8 @@ class Aligner:
             self.chars += len(unit)
             left, right = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
             if not b"".join(left) == b"".join(right) == unit.encode():
-                self.spelled.append(None)
+                self.broken.add(len(self.spelled))
+                self.spelled.append("")
                 self.sizes.extend((0, 0, 0))
                 self.pair_ends.append(len(self.pairs))
                 continue
@@ -135,8 +137,8 @@ class Aligner:
             self.sizes.extend((len(a), len(b), len(groups)))
             self.pair_ends.append(len(self.pairs))
 
-    def align(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's groups as ``a1,a2|b1;a3|b2`` and its numbers of first and
+    def align(self, texts: list[str | None]) -> tuple[Iterator[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's groups as ``a1,a2|b1;a3|b2``, to be read before the next call, and its numbers of first and
         second tokens and groups; and all links in order of pair and text: the
         pair (second id, then first) and the text's place.
 
@@ -147,10 +149,8 @@ class Aligner:
         split = [[] if not t else [" " + t] if OTHER_SPACE.search(t) else UNIT.findall(" " + t) for t in texts]
         self._learn(list(set().union(*split).difference(self.known)))
         units = [list(map(self.known.__getitem__, own)) for own in split]
-        spelled = [[self.spelled[i] for i in own] for own in units]
-        whole = [None not in own for own in spelled]
-        groups = [";".join(own) if ok else "" for own, ok in zip(spelled, whole)]
-        units = [own if ok else [] for own, ok in zip(units, whole)]
+        units = [own if self.broken.isdisjoint(own) else [] for own in units]
+        groups = (";".join(map(self.spelled.__getitem__, own)) for own in units)
         size = np.fromiter(map(len, units), np.int64, len(units))
         unit = np.fromiter((i for own in units for i in own), np.int64, size.sum())
         numbers = np.concatenate((np.zeros((1, 3), np.int64), np.cumsum(np.array(self.sizes, np.int64).reshape(-1, 3)[unit], axis=0)))
@@ -260,9 +260,9 @@ def align_tokens(documents: DataFrame, byte_bpe: str | None = None, pieces: str
         for batch in batches:
             for rows in by_size(batch, chars=CHUNK_CHARS):
                 groups, numbers, pair, text = known.align(rows["text"].tolist())
-                digests = [sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                spelled = [(sha256(g.encode()).hexdigest() if g else "", g if with_groups else None) for g in groups]
                 found = pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array, "place": np.arange(len(rows)), "n_a": numbers[:, 0], "n_b": numbers[:, 1],
-                                      "n_groups": numbers[:, 2], "groups_sha256": digests, "groups": groups if with_groups else None})
+                                      "n_groups": numbers[:, 2], "groups_sha256": [d for d, _ in spelled], "groups": [g for _, g in spelled]})
                 runs = pd.DataFrame(_runs(pair, text))
                 yield pd.concat([found, runs]).assign(chunk=chunk).astype({c: "Int64" for c in ("place", "n_a", "n_b", "n_groups", "radix")})[names]
                 chunk += 1
