@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.subwords import BUCKETS, Words, by_size, positions
 from tessera.llm.workers import send, with_fields
+from tessera.session import materialize
 
 SAMPLE_PER_LANGUAGE = 300
-MAX_LANGUAGES = 200
+SAMPLE_ROWS = 60_000
 SAMPLE_CHARS = 20_000
 LEXICON = 500
 UNDETERMINED = "und"
@@ -134,9 +135,27 @@ def marginals(emission: np.ndarray, transition: np.ndarray, first: np.ndarray) -
     return joint / joint.sum(axis=1, keepdims=True)
 
 
-def _sequences(words: Words, language: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Word indices (count, SEQUENCE) of runs spliced from different texts, and
-    where each run starts."""
+def pair_marginals(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over sequences of equal length (count, length, states):
+    the state probabilities of every word, and how often each state is expected
+    to follow each other one, summed over all sequences."""
+    local, move = np.exp(emission - emission.max(axis=2, keepdims=True)), np.exp(transition - transition.max())
+    forward, backward = np.array(local), np.ones_like(local)
+    for t in range(1, emission.shape[1]):
+        forward[:, t] *= forward[:, t - 1] @ move
+        forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
+    for t in range(emission.shape[1] - 2, -1, -1):
+        backward[:, t] = (local[:, t + 1] * backward[:, t + 1]) @ move.T
+        backward[:, t] /= backward[:, t].sum(axis=1, keepdims=True)
+    state = forward * backward
+    left, right = forward[:, :-1], (local * backward)[:, 1:]
+    total = np.einsum("nti,ij,ntj->nt", left, move, right, optimize=True)
+    follows = np.einsum("nti,ntj->ij", left / total[:, :, None], right, optimize=True) * move
+    return state / state.sum(axis=2, keepdims=True), follows
+
+
+def _sequences(words: Words, language: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Word indices (count, SEQUENCE) of runs spliced from different texts."""
     ends = np.searchsorted(words.doc, np.arange(words.n_texts), side="right")
     begins = np.concatenate(([0], ends[:-1])).astype(int)
     groups = [g for k in np.unique(language) if len(g := np.flatnonzero((language == k) & (ends > begins)))]
@@ -149,7 +168,7 @@ def _sequences(words: Words, language: np.ndarray, count: int, random: np.random
     offset = (random.random((count, SEQUENCE)) * (ends - begins)[text]).astype(int)
     chosen, begin = np.take_along_axis(text, run, 1), np.take_along_axis(offset, run, 1)
     since = np.arange(SEQUENCE) - np.take_along_axis(np.cumsum(size, axis=1) - size, run, 1)
-    return begins[chosen] + (begin + since) % (ends - begins)[chosen], np.broadcast_to(np.arange(SEQUENCE) == 0, chosen.shape)
+    return begins[chosen] + (begin + since) % (ends - begins)[chosen]
 
 
 def train(texts: list[str], language: list[str], steps: int = 500, seed: int = 11) -> LanguageModel:
@@ -175,35 +194,37 @@ def train(texts: list[str], language: list[str], steps: int = 500, seed: int = 1
         tables[which][used] -= 0.1 * pull / np.sqrt(seen[which][used])
 
     for _ in range(steps if len(words) and states > 1 else 0):
-        word, first = (x.ravel() for x in _sequences(words, code, 32, random))
+        word = _sequences(words, code, 32, random).ravel()
         place, owner = positions(words.start[word], words.start[word + 1])
         grams = words.grams[:, place]
         emission = tables[1][entry[word]] + np.stack([np.bincount(owner, sum(tables[0][g, k] for g in grams), len(word)) for k in range(states)], axis=1)
         truth = np.eye(states)[code[words.doc[word]]]
-        error = marginals(emission, tables[2], first) - truth
+        likely, follows = pair_marginals(emission.reshape(-1, SEQUENCE, states), tables[2])
+        error = likely.reshape(-1, states) - truth
         kept = grams.ravel() < BUCKETS
         learn(0, grams.ravel()[kept], np.tile(error[owner], (len(grams), 1))[kept])
         learn(1, entry[word], error)
-        # Transitions: expected minus observed pairs, the other word held at its true language.
-        inner = np.flatnonzero(~first)
-        given = tables[2][truth[inner - 1].argmax(axis=1)] + emission[inner]
-        expected = np.exp(given - given.max(axis=1, keepdims=True))
-        learn(2, truth[inner - 1].argmax(axis=1), expected / expected.sum(axis=1, keepdims=True) - truth[inner])
+        seen_pairs = truth.reshape(-1, SEQUENCE, states)
+        learn(2, np.arange(states), follows - np.einsum("nti,ntj->ij", seen_pairs[:, :-1], seen_pairs[:, 1:]))
     tables[0][BUCKETS] = 0
     return model
 
 
-def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
-    """At most ``per_language`` labelled texts of each of the ``MAX_LANGUAGES``
-    most frequent languages, chosen by a hash of their id.  Texts above
-    ``SAMPLE_CHARS`` characters are left out of the sample."""
+def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: int = SAMPLE_ROWS) -> pd.DataFrame:
+    """At most ``per_language`` labelled texts of every language, chosen by a hash
+    of their id; fewer, but at least one, if there are so many languages that
+    they would be more than ``rows``.  Texts above ``SAMPLE_CHARS`` characters are
+    left out of the sample, and of rows with equal ids one is taken."""
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") <= SAMPLE_CHARS)).select("doc_id", "lang")
-    names = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select("lang")
+    sizes, seen = materialize(known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size")), "language-sizes", F.count(F.lit(1)).alias("n"))
+    most = max(1, min(per_language, rows // max(1, seen["n"])))
+    # Of a frequent language only rows with a low hash are ranked: several times as many as are taken.
+    share = (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5) * F.col("_size")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Both lists have a fixed largest size, so they are small at any input size.
-    chosen = known.join(F.broadcast(names), "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id")
-    return texts.toPandas().sort_values(["doc_id", "lang", "text"])
+    ranked = known.join(sizes, "lang").where(share <= 4 * most + 40).withColumn("_n", F.row_number().over(order))
+    chosen, _ = materialize(ranked.where(F.col("_n") <= most).groupBy("doc_id").agg(F.min("lang").alias("lang")), "language-sample")
+    texts = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
+    return texts.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).toPandas().sort_values("doc_id")
 
 
 def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
