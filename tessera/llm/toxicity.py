@@ -45,7 +45,8 @@ class ToxicityModel:
         its logit; a text without words has an empty window and the bias."""
         each = words.sums(self.weight) / np.maximum(words.gram_counts(), 1)
         # A word repeated on the spot adds nothing: junk like "go go go" isn't ten insults.
-        each = np.where(np.append(False, each[1:] == each[:-1])[: len(each)], 0, each)
+        again = (each[1:] == each[:-1]) & (words.doc[1:] == words.doc[:-1])
+        each = np.where(np.append(False, again)[: len(each)], 0, each)
         total = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64)))
         ends = np.searchsorted(words.doc, np.arange(words.n_texts), side="right")
         begins = np.concatenate(([0], ends[:-1])).astype(int)
@@ -125,18 +126,20 @@ def train(texts: list[str], toxic: np.ndarray, window: int = WINDOW, epochs: int
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> pd.DataFrame:
-    """At most ``per_class`` texts of each label, chosen by a hash of their id.
+    """At most ``per_class`` texts of each label, chosen by a hash of their id;
+    of rows with equal ids one is taken.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).  Texts above
     ``SAMPLE_CHARS`` characters are left out of the sample, which bounds what
     the driver holds.  Ids are chosen before the texts are read, so the
     corpus is scanned once and never shuffled.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
     texts = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
     # At most 2 * per_class rows of two numbers: small at any input size.
-    return texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas().sort_values(["doc_id", "text", "toxic"])
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    return found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas().sort_values("doc_id")
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:

@@ -96,3 +96,51 @@ def test_words_and_grams_stay_in_their_text():
     table[:-1] = np.arange(1 << 17)
     sums = words.sums(table)
     assert sums[0] == sums[2]
+
+
+def test_scores_depend_on_no_other_text(toxic_texts):
+    clean, toxic = toxic_texts
+    model = toxicity.train(clean[:200] + toxic[:200], np.repeat([0, 1], 200))
+    # The second text starts with the word that the first one ends in.
+    texts = ["mela grubface", "grubface toru sani", "", "grubface", "grubface", None, *toxic[200:240]]
+    alone = np.array([model.score([t])[0] for t in texts])
+    assert np.allclose(model.score(texts), alone) and np.allclose(model.score(texts[::-1])[::-1], alone)
+
+
+def test_window_scores_equal_a_plain_loop(toxic_texts):
+    clean, toxic = toxic_texts
+    model = toxicity.train(clean[:100] + toxic[:100], np.repeat([0, 1], 100), window=4)
+    for text in [*toxic[100:110], "mela", "mela mela toru", "grubface grubface grubface sani toru kevo lira"]:
+        value = []
+        for i, word in enumerate(text.split()):
+            one = Words([word], digits=True)
+            weight = one.sums(model.weight)[0] / max(one.gram_counts()[0], 1)
+            value.append(0.0 if i and word == text.split()[i - 1] else weight)
+        size = min(4, len(value))
+        best = max(sum(value[i : i + size]) / size for i in range(len(value) - size + 1))
+        assert model.score([text])[0] == pytest.approx(1 / (1 + np.exp(-best - model.bias)), rel=1e-4)
+
+
+def test_training_gradient_equals_a_numerical_one():
+    random = np.random.default_rng(2)
+    emission, transition = random.normal(0, 1, (2, 4, 3)), random.normal(0, 1, (3, 3))
+
+    def log_total(transition):
+        total = 0.0
+        for scores in emission:
+            paths = [sum(scores[t, s] for t, s in enumerate(p)) + sum(transition[a, b] for a, b in zip(p, p[1:])) for p in itertools.product(range(3), repeat=4)]
+            total += np.log(np.exp(paths).sum())
+        return total
+
+    _, follows = language.pair_marginals(emission, transition)
+    for a, b in itertools.product(range(3), repeat=2):
+        moved = np.zeros((3, 3))
+        moved[a, b] = 1e-5
+        assert follows[a, b] == pytest.approx((log_total(transition + moved) - log_total(transition - moved)) / 2e-5, abs=1e-6)
+
+
+def test_every_language_is_in_the_sample(spark):
+    # 250 invented languages with one text each, one with many, and an id that repeats.
+    rows = [(i, f"word{i}", f"x{i:03d}") for i in range(250)] + [(1000 + i, "many words", "zz") for i in range(900)] + [(7, "word7", "x007")] * 5
+    sample = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert sample["lang"].nunique() == 251 and (sample["lang"] == "zz").sum() == 20 and sample["doc_id"].is_unique
