@@ -31,12 +31,12 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import tiktoken
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tessera.llm.compact import packed, unpacked
 from tessera.llm.pieces import model_bytes
 from tessera.llm.subwords import by_size, positions
 from tessera.llm.workers import send
@@ -168,17 +168,6 @@ def aligner(byte_bpe: str, pieces: bytes) -> Aligner:
     return Aligner(byte_bpe, pieces)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(numbers.astype("<u8")).view(np.uint8).reshape(-1, 8).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
-
-
 def _runs(pair: np.ndarray, text: np.ndarray) -> Iterator[dict]:
     """One run per radix of the sorted links: its distinct ``pairs`` and their
     ``totals``, and per pair and text (``holders`` says how many texts a pair

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.workers import free_names
 from tessera.session import materialize
 
 MIN_WORDS = 50
@@ -109,6 +110,19 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return runs.join(first.hint("rebalance"), interval).where(place > F.col("first")).select(*DOCUMENT, "line", "size")
 
 
+def staying_lines(runs: DataFrame) -> DataFrame:
+    """Per document with ``runs`` to delete, ``staying``: whether each line up to
+    the end of the last run stays.  A line is looked up in it by its number, so a
+    text takes time in proportion to its lines."""
+    order = Window.partitionBy(*DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("line") + F.col("size")
+    reached = runs.withColumn("reached", F.coalesce(F.max(end).over(order), F.lit(0)))
+    part = F.struct("line", F.greatest(F.lit(0), F.col("line") - F.col("reached")).cast("int").alias("stay"),
+                    F.greatest(F.lit(0), end - F.greatest("line", "reached")).cast("int").alias("go"))
+    flags = F.transform(F.array_sort(F.collect_list(part)), lambda p: F.concat(F.array_repeat(F.lit(True), p["stay"]), F.array_repeat(F.lit(False), p["go"])))
+    return reached.groupBy(*DOCUMENT).agg(F.flatten(flags).alias("staying"))
+
+
 def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` without the lines of runs that repeat an earlier run of at
     least ``min_words`` words.
@@ -120,13 +134,14 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     count as one document and are treated alike.  A column named
     ``lines_removed`` already present is replaced.
     """
-    gone = repeated_runs(documents, min_words).select(*DOCUMENT, F.explode(F.expr("sequence(line, line + size - 1)")).alias("line"))
-    gone = gone.groupBy(*[F.col(c).alias(f"_{c}") for c in DOCUMENT]).agg(F.collect_set("line").alias("_gone"))
     kept = documents.drop("lines_removed")
-    keyed = kept.select("*", *[F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_d"), F.xxhash64("text").alias("_h")])
-    joined = keyed.join(gone, (F.col("_d") == F.col("_doc")) & (F.col("_h") == F.col("_text_hash")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
+    doc, text_hash, staying = free_names(kept, "_doc", "_text_hash", "_staying")
+    flags = staying_lines(repeated_runs(documents, min_words)).select(
+        F.col("doc").alias(doc), F.col("text_hash").alias(text_hash), F.col("staying").alias(staying))
+    keyed = kept.withColumns({doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), text_hash: F.xxhash64("text")})
+    joined = keyed.join(flags, [doc, text_hash], "left")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: F.coalesce(F.get(staying, i), F.lit(True))), "\n")
+    text = F.when(F.col(staying).isNull(), F.col("text")).otherwise(rest)
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in kept.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+        F.coalesce(F.size(F.filter(staying, lambda stays: ~stays)), F.lit(0)).alias("lines_removed"))

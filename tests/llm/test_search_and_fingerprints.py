@@ -5,9 +5,11 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import fingerprints, knn
+from tessera.llm.compact import packed
 
 
 @pytest.mark.parametrize(("block", "group"), [(20_000, 4096), (50, 7)])
@@ -65,7 +67,9 @@ def test_every_word_counts_whatever_the_number_of_anchors(anchors):
     assert 0.9 < min(alike) and max(alike) < 1
 
 
-def test_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("radix", [20_000, 9])
+def test_classes_equal_all_pairs(spark, monkeypatch, radix):
+    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RADIX", radix)
     random = np.random.default_rng(9)
     words = [f"c{i}" for i in range(400)] + ["the", "and", "of"] * 40
     texts = []
@@ -76,7 +80,6 @@ def test_classes_equal_all_pairs(spark):
             copy[int(random.integers(0, 100))] = "changed"
             texts.append(" ".join(copy))
     rows = spark.createDataFrame([*enumerate(texts), (100, None), (101, "")], "doc_id long, text string")
-    printed = fingerprints.fingerprint_texts(rows, ["text"]).withColumnRenamed("text", "fingerprint")
     sets = fingerprints.spots(texts, fingerprints.anchor_keys(fingerprints.ANCHORS))
     root = list(range(len(texts)))
     for _ in root:
@@ -84,5 +87,17 @@ def test_classes_equal_all_pairs(spark):
             if fingerprints.jaccard(sets[a], sets[b]) >= fingerprints.SIMILARITY:
                 root[a] = root[b] = min(root[a], root[b])
     expected = dict(enumerate(root)) | {100: 100, 101: 100}
-    assert {r.doc_id: r.class_id for r in fingerprints.fingerprint_classes(printed).collect()} == expected
+    assert {r.doc_id: r.class_id for r in fingerprints.fingerprint_classes(rows).collect()} == expected
     assert len(set(root)) < len(root)
+
+
+def test_spots_of_several_items_are_found_in_every_order():
+    random = np.random.default_rng(3)
+    rows = sorted({(int(random.integers(0, 60)), int(random.integers(0, 40))) for _ in range(150)})
+    lists = [rows[i::7] for i in range(7)]
+    items = np.arange(40) * 11
+    batch = pd.DataFrame([{"spots": packed(np.diff([s for s, _ in own], prepend=0)), "places": packed(np.array([i for _, i in own])), "items": items.tobytes()} for own in lists])
+    for at_once in (10**6, 5):
+        found = pd.concat(fingerprints.shared_spots(iter([batch.iloc[:3], batch.iloc[3:]]), at_once))
+        several = {s for s, _ in rows if sum(1 for other, _ in rows if other == s) > 1}
+        assert sorted(map(tuple, found.to_numpy().tolist())) == [(s, i * 11) for s, i in rows if s in several]
