@@ -38,7 +38,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure: Callable[[DataFrame], DataFrame], limit: float,
-                         finish: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+                         finish: Callable[[DataFrame], DataFrame] | None = None, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Group items that share buckets and lie within ``limit`` of each other.
 
     ``measure`` takes distinct pairs (``a`` > ``b``) and returns them with their
@@ -56,14 +56,20 @@ def classes_from_buckets(buckets: DataFrame, item: str, key: list[str], measure:
     so far) and returns links (``a``, ``b``) that join all classes which any
     link within a bucket joins.
 
+    ``known`` has classes (``item``, ``class_id``) of items already linked.  Buckets
+    whose members are all in one of them are done from the start.
+
     Returns (``item``, ``class_id``) for linked items, and the links found.
     """
     size = F.count(F.lit(1)).alias("n")
-    often = buckets.groupBy(*key).agg(F.count(F.lit(1)).alias("shared")).where("shared > 1").hint("rebalance")
-    members, left = materialize(buckets.join(often, key), "buckets", size)
+    own = buckets.withColumn("class", F.col(item))
+    if known is not None:
+        own = buckets.join(known, item, "left").select(*buckets.columns, F.coalesce("class_id", item).alias("class"))
+    often = own.groupBy(*key).agg(F.count(F.lit(1)).alias("shared"), F.min("class").alias("_low"), F.max("class").alias("_high")).where("_low != _high")
+    members, left = materialize(own.join(often.drop("_low", "_high").hint("rebalance"), key), "buckets", size)
     central = members.groupBy(item).agg(F.sum("shared").alias("weight"))
-    members = members.drop("shared").join(central, item).withColumns({"class": F.col(item), "reach": F.lit(0.0)})
-    links, classes, leaders = [], None, 1
+    members = members.drop("shared").join(central, item).withColumn("reach", F.lit(0.0))
+    links, classes, leaders = [], known, 1
     close = F.col("distance") <= limit
 
     def joined(found: DataFrame) -> DataFrame:
