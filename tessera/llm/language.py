@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.subwords import BUCKETS, Words, by_size, positions
+from tessera.llm.tokens import forget_words
 from tessera.llm.workers import send, with_fields
 from tessera.session import materialize
 
@@ -242,6 +243,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     sent = send(kept, model)
 
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             for rows in by_size(batch):
                 name, score = sent.value.predict(rows["text"].tolist()) if len(sent.value.languages) else (UNDETERMINED, 0.0)

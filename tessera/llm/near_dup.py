@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.linking import classes_from_buckets
 from tessera.llm.subwords import Words, by_size
+from tessera.llm.tokens import forget_words
 from tessera.llm.workers import send
 from tessera.session import materialize
 
@@ -122,6 +123,7 @@ def shingle_sequences(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     send(texts)
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             for part in by_size(batch):
                 values, begins = labelled_shingles(part["text"].tolist())
@@ -199,6 +201,7 @@ def links_in_blocks(texts: DataFrame, members: DataFrame, similarity: float, blo
     cells = met.join(sequences, F.col("text_id") == F.col("id")).groupBy(*cell).agg(F.collect_list(text).alias("t"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             links = [link for row in batch.itertuples(index=False) for link in joining_links(*row, similarity)]
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -224,6 +227,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     send(documents)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             for part in by_size(batch):
                 bands = sketch_bands(*labelled_shingles(part["text"].tolist()))

@@ -86,3 +86,9 @@ class WordEncoder:
 def encoder(text: str) -> WordEncoder:
     """One encoder per process and tokenizer."""
     return WordEncoder(text)
+
+
+def forget_words() -> None:
+    """Free the words that this process keeps.  Workers are reused, so operators
+    that need much memory and no tokens call this first."""
+    encoder.cache_clear()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.subwords import BUCKETS, Words, by_size, positions
+from tessera.llm.tokens import forget_words
 from tessera.llm.workers import send, with_fields
 
 SAMPLE_PER_CLASS = 2000
@@ -157,6 +158,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "sco
     sent = send(kept, model)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for batch in batches:
             for rows in by_size(batch):
                 yield rows.assign(**{score: sent.value.score(rows["text"].tolist())})
