@@ -245,3 +245,29 @@ def unique_visitors(parsed: DataFrame) -> DataFrame:
 
     overall = total().where(F.lit(seen["n"] > 0))
     return total("endpoint", "day").unionByName(total("endpoint")).unionByName(total("day")).unionByName(overall)
+
+
+def page_transitions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How often hosts request ``to_endpoint`` right after ``from_endpoint``, at
+    most the gap later, and its ``share`` of all moves from there.
+
+    ``parsed`` also has ``arrived_at``, which orders requests logged at one time;
+    then the endpoint does.  Lines without a host, endpoint or time are skipped.
+
+    Requests are put in order within slots as long as the gap, and slots are
+    joined at their ends, so a busy host's requests are not ordered in one task.
+    """
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("event_time")
+    whole = parsed.where(F.col("host").isNotNull() & F.col("endpoint").isNotNull() & F.col("event_time").isNotNull())
+    lines, _ = materialize(whole.select("host", "endpoint", "arrived_at", at.alias("at"), (at - F.pmod(at, F.lit(gap))).alias("slot")), "host-lines")
+    inside = Window.partitionBy("host", "slot").orderBy("at", "arrived_at", "endpoint")
+    moves = lines.select(F.col("endpoint").alias("from_endpoint"), F.lead("endpoint").over(inside).alias("to_endpoint")).where("to_endpoint is not null")
+    line = F.struct("at", "arrived_at", "endpoint")
+    ends = lines.groupBy("host", "slot").agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    following = ends.withColumn("next", F.lead("first").over(Window.partitionBy("host").orderBy("slot")))
+    across = following.where(F.col("next.at") - F.col("last.at") <= gap).select(
+        F.col("last.endpoint").alias("from_endpoint"), F.col("next.endpoint").alias("to_endpoint"))
+    counts, _ = materialize(moves.unionByName(across).groupBy("from_endpoint", "to_endpoint").agg(F.count(F.lit(1)).alias("moves")), "moves")
+    totals = counts.groupBy("from_endpoint").agg(F.sum("moves").alias("total"))
+    return counts.join(totals, "from_endpoint").select("from_endpoint", "to_endpoint", "moves", (F.col("moves") / F.col("total")).alias("share"))

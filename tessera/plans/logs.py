@@ -220,3 +220,20 @@ SELECT endpoint, event_time::DATE AS day, count(DISTINCT host) AS visitors, coun
 FROM p WHERE host IS NOT NULL AND endpoint IS NOT NULL AND event_time IS NOT NULL
 GROUP BY CUBE (endpoint, event_time::DATE) HAVING count(*) > 0
 """
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which URL clients request next after each URL, within half an hour."""
+    return weblogs.page_transitions(_parsed(spark, folder, keep=("arrived_at",)), SESSION_GAP_SECONDS)
+
+
+PAGE_TRANSITIONS_SQL = PARSED_LOG_CTE + """
+, ordered AS (
+  SELECT endpoint AS from_endpoint, lead(endpoint) OVER following AS to_endpoint,
+         lead(event_time) OVER following - event_time AS pause
+  FROM p WHERE host IS NOT NULL AND endpoint IS NOT NULL AND event_time IS NOT NULL
+  WINDOW following AS (PARTITION BY host ORDER BY event_time, arrived_at, endpoint)
+)
+SELECT from_endpoint, to_endpoint, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_endpoint) AS share
+FROM ordered WHERE pause <= INTERVAL 30 MINUTE GROUP BY from_endpoint, to_endpoint
+"""

@@ -334,3 +334,13 @@ def test_log_without_a_parsable_line_gives_empty_tables(spark):
     streams.run_to_completion(streams.start_top_per_window_incremental(spark, folder, top, work, tempfile.mkdtemp(prefix="cp-"), available_now=True))
     got = streams.read_ranked_windows(spark, top)
     assert got.columns == ["window_start", "window_end", "rank", "endpoint", "count"] and got.count() == 0
+
+
+def test_moves_cross_slots_but_not_the_gap(spark):
+    # Made-up requests: seconds of the day, endpoint.  Half-hour slots end at multiples of 1800.
+    start = dt.datetime(2024, 1, 1)
+    sent = {"a": [(1790, "/x"), (1790, "/w"), (1810, "/y"), (3610, "/z"), (5411, "/x")], "b": [(0, "/x"), (1, "/x")]}
+    rows = [(host, endpoint, start + dt.timedelta(seconds=s), start) for host, lines in sent.items() for s, endpoint in lines]
+    parsed = spark.createDataFrame(rows, "host string, endpoint string, event_time timestamp, arrived_at timestamp")
+    got = {(r.from_endpoint, r.to_endpoint, r.moves, r.share) for r in weblogs.page_transitions(parsed).collect()}
+    assert got == {("/w", "/x", 1, 1.0), ("/x", "/y", 1, 0.5), ("/x", "/x", 1, 0.5), ("/y", "/z", 1, 1.0)}
