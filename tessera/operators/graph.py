@@ -11,7 +11,7 @@ kept as listed: repeats and self-loops count and nothing is mirrored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import ADJACENCY_SEPARATOR, integer_or_null, strip_ends
@@ -130,6 +130,26 @@ def most_connected_vertices(adjacency: DataFrame, names: DataFrame, k: int = 10)
     return attach_vertex_names(top, wanted, "left").select("rank", "vertex_id", "name", "degree")
 
 
+def suggest_connections(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For every vertex the ``k`` vertices that most of those it lists list too, as
+    ``vertex_id, rank, suggested_id, shared``; ties go to the smaller id.
+
+    Vertices that it lists already, and itself, are left out.  These join the
+    count as marked rows instead of a second join over all pairs.  Pairs are
+    counted before they are shuffled, and by both ids, so a vertex with very many
+    connections is spread over all tasks.
+    """
+    listed, _ = materialize(edges.where("src != dst").select("src", "dst").distinct(), "connections")
+    near = listed.select(F.col("src").alias("vertex_id"), F.col("dst").alias("via"))
+    far = listed.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    steps = near.join(far, "via").where("vertex_id != suggested_id").select("vertex_id", "suggested_id", F.lit(False).alias("known"))
+    known = listed.select(F.col("src").alias("vertex_id"), F.col("dst").alias("suggested_id"), F.lit(True).alias("known"))
+    counted = steps.unionByName(known).groupBy("vertex_id", "suggested_id").agg(
+        F.count(F.lit(1)).alias("shared"), F.max("known").alias("known")).where(~F.col("known"))
+    order = Window.partitionBy("vertex_id").orderBy(F.desc("shared"), "suggested_id")
+    return counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("vertex_id", "rank", "suggested_id", "shared")
+
+
 def graph_parse_report(lines: DataFrame, names: DataFrame, column: str = "line") -> DataFrame:
     """One row describing what the parser kept and dropped, and unnamed ids.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, importance, traversal
+from tessera.operators import components, graph, importance, traversal
 from tessera.operators.links import Links, write_links
 from tessera.session import materialize
 from tessera.sources.readers import read_table
@@ -343,3 +343,49 @@ def vertex_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     adjacency, edges = _written_graph(spark, folder)
     scores = importance.pagerank(_vertices(adjacency, edges.edges), edges)
     return graph.attach_vertex_names(scores, _names(spark, folder), "left").select("vertex_id", "name", "score")
+
+
+def graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of the graph that every vertex belongs to, the group in which all
+    reach each other, and the sizes of both."""
+    adjacency, _ = materialize(_adjacency(spark, folder), "graph-adjacency")
+    edges = graph.adjacency_edges(adjacency)
+    return components.graph_components(_vertices(adjacency, edges), edges)
+
+
+GRAPH_COMPONENTS_SQL = (_ADJACENCY_CTE + """
+, ids AS (SELECT vertex_id FROM adj UNION SELECT dst FROM edges),
+reach AS (SELECT vertex_id AS a, vertex_id AS b FROM ids UNION SELECT r.a, e.dst FROM reach r JOIN edges e ON e.src = r.b),
+ways AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+linked AS (SELECT vertex_id AS a, vertex_id AS b FROM ids UNION SELECT r.a, w.dst FROM linked r JOIN ways w ON w.src = r.b),
+parts AS (SELECT a AS vertex_id, min(b) AS component_id, count(*) AS component_size FROM linked GROUP BY a),
+mutual AS (
+  SELECT r.a AS vertex_id, min(r.b) AS mutual_id, count(*) AS mutual_size
+  FROM reach r JOIN reach back ON back.a = r.b AND back.b = r.a GROUP BY r.a
+)
+SELECT vertex_id, component_id, component_size::BIGINT AS component_size, mutual_id, mutual_size::BIGINT AS mutual_size
+FROM parts JOIN mutual USING (vertex_id)
+""").replace("WITH toks", "WITH RECURSIVE toks", 1)
+
+
+def connection_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new connections for every vertex: those that most of its connections have."""
+    found = graph.suggest_connections(graph.adjacency_edges(_adjacency(spark, folder)), TOP_K)
+    names = _names(spark, folder).withColumnRenamed("vertex_id", "suggested_id")
+    return found.join(names, "suggested_id", "left").select("vertex_id", "rank", "suggested_id", "name", "shared")
+
+
+CONNECTION_SUGGESTIONS_SQL = _ADJACENCY_CTE + """
+, e AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+shared AS (
+  SELECT a.src AS vertex_id, b.dst AS suggested_id, count(*) AS shared
+  FROM e a JOIN e b ON b.src = a.dst WHERE a.src <> b.dst GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY vertex_id ORDER BY shared DESC, suggested_id) AS rank
+  FROM shared s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = s.vertex_id AND e.dst = s.suggested_id)
+)
+SELECT r.vertex_id, r.rank::INTEGER AS rank, r.suggested_id, n.name, r.shared::BIGINT AS shared
+FROM ranked r LEFT JOIN vertex_names n ON n.vertex_id = r.suggested_id
+WHERE r.rank <= 10
+"""
