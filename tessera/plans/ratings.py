@@ -471,3 +471,9 @@ def recommend_for_all_users(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "user_id BIGINT, rank INT, item_id BIGINT, title STRING, predicted_rating DOUBLE")
     best = recommend.recommend_for_all_users(recommend.fit_rating_model(usable), titles, ratings, TOP_K)
     return _write_and_read(best.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "predicted_rating"), "recommendations")
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether ten recommended items hold the one that a user rated next, beside
+    the ten most popular ones."""
+    return recommend.backtest_recommendations(_ratings(spark, folder), TOP_K)

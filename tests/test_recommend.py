@@ -61,6 +61,46 @@ def test_user_who_rated_nearly_everything_gets_the_rest(spark, two_tastes):
     assert set(got["user_id"]) == {10**10 + 1} and sorted(got["item_id"]) == [0, 1, 2, 3] and sorted(got["rank"]) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("most", [1_000_000, 15])
+def test_choices_follow_taste(spark, two_tastes, most):
+    """Every user chose most items of one half.  With ``most`` = 15 items are learned in slices."""
+    chosen = two_tastes.where("known and rating = 5").select("user_id", "item_id")
+    model = recommend.fit_choice_model(chosen, rank=4, max_users_per_item=most)
+    got = recommend.recommend_for_all_users(model, chosen, chosen, k=1).toPandas()
+    assert len(got) == 80 and (got["user_id"] % 2 == got["item_id"] % 2).all()
+
+
+def test_backtest_holds_out_the_last_item(spark):
+    random = np.random.default_rng(9)
+    rows = [(int(u), int(20 * random.random() ** 2), int(r), int(t)) for u, r, t in random.integers([0, 1, 0], [40, 6, 9], (400, 3))]
+    rows += [(99, 3, 5, 1), (99, 3, 4, 7), (98, 1, None, 3), (98, 1, 4, None)]  # one item only, and nothing usable
+    frame = spark.createDataFrame(rows, "user_id long, item_id long, rating int, rated_at long")
+    got = recommend.backtest_recommendations(frame.union(frame.limit(50)), k=3).toPandas().set_index("user_id")
+    first: dict[int, dict[int, int]] = {}
+    for u, i, r, t in rows:
+        if r is not None and t is not None:
+            first.setdefault(u, {})[i] = min(t, first.get(u, {}).get(i, t))
+    last = {u: min(items, key=lambda i: (-items[i], i)) for u, items in first.items() if len(items) > 1}
+    known = {u: {i for i in items if i != last.get(u)} for u, items in first.items()}
+    users = {i: sum(i in items for items in known.values()) for i in set().union(*known.values())}
+    assert got["next_item"].to_dict() == last
+    for u, row in got.iterrows():
+        free = sorted(users.keys() - known[u], key=lambda i: (-users[i], i))
+        assert row["popular_hit"] == (last[u] in free[:3]) and row["hit"] == (last[u] in row["recommended"])
+        assert len(set(row["recommended"])) == len(row["recommended"]) == min(3, len(free)) and set(row["recommended"]) <= set(free)
+
+
+def test_backtest_without_users_of_two_items(spark):
+    frame = spark.createDataFrame([(1, 2, 3, 4)], "user_id long, item_id long, rating int, rated_at long")
+    got = recommend.backtest_recommendations(frame)
+    assert got.count() == 0 and got.columns == ["user_id", "next_item", "recommended", "hit", "popular_hit"]
+
+
+def test_recommendations_nearly_keep_up_with_popular_items(spark, medium_dir):
+    got = jobs.recommendation_backtest(spark, medium_dir).toPandas()
+    assert got["hit"].sum() >= 0.8 * got["popular_hit"].sum() > 0
+
+
 def test_numbers_are_distinct(spark):
     numbers = recommend.number_rows(spark.range(5000).withColumnRenamed("id", "key"), ["key"], "number").toPandas()["number"]
     assert numbers.is_unique and numbers.min() >= 0
