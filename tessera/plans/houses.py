@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import md5_number
-from tessera.operators import regression
+from tessera.operators import nearby, regression
 from tessera.session import fresh_path
 from tessera.sources.readers import read_table
 
@@ -93,3 +93,32 @@ def house_price_tree_tuning(spark: SparkSession, folder: str, output: str | None
     model, errors = regression.tune_tree_depth(train.withColumn("fold", fold), "fold", FEATURES, LABEL, DEPTHS, FOLDS)
     model.write().save(output or fresh_path(spark, "tuned-price-tree"))
     return errors
+
+
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale's price beside those of the ten nearest sales."""
+    return nearby.comparable_sales(_sales(spark, folder), LABEL)
+
+
+COMPARABLE_SALES_SQL = """
+WITH s AS (
+  SELECT sale_id, price_of_unit_area AS price, latitude AS lat, longitude AS lon FROM house_sales
+  WHERE NOT isnan(price_of_unit_area) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS (
+  SELECT a.sale_id, b.sale_id AS other, b.price,
+         round(2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))), 1) AS distance
+  FROM s a JOIN s b ON a.sale_id <> b.sale_id
+),
+near AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY distance, other) <= 10
+),
+lists AS (
+  SELECT sale_id, list(other ORDER BY distance, other) AS comparables, max(distance) AS radius_m, median(price) AS typical_price
+  FROM near GROUP BY sale_id
+)
+SELECT s.sale_id, coalesce(comparables, []) AS comparables, radius_m, typical_price,
+       CASE WHEN typical_price <> 0 THEN s.price / typical_price END AS price_ratio
+FROM s LEFT JOIN lists USING (sale_id)
+"""
