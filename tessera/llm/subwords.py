@@ -8,7 +8,7 @@ of its word.  All work is on whole arrays; no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -44,17 +44,24 @@ class Words:
         padded = np.concatenate(([0], letters, np.zeros(max(SIZES), letters.dtype))).astype(np.uint32)
         blank = padded == 0
         self.start = np.append(np.flatnonzero(blank[: len(letters)]), len(letters)) if len(begins) else np.zeros(1, int)
-        self.grams = np.full((len(SIZES), len(letters)), BUCKETS, np.int32)
+        self.letters, self._padded = padded[: len(letters)], padded
+
+    @cached_property
+    def grams(self) -> np.ndarray:
+        """Computed on first use: whole words are told apart without them."""
+        count, padded = len(self.letters), self._padded
+        blank = padded == 0
+        grams = np.full((len(SIZES), count), BUCKETS, np.int32)
         for row, n in enumerate(SIZES):
-            value = np.full(len(letters), n, np.uint32)
-            broken = np.zeros(len(letters), bool)
+            value = np.full(count, n, np.uint32)
+            broken = np.zeros(count, bool)
             for k in range(n):
-                value = (value ^ padded[k : k + len(letters)]) * np.uint32(0x01000193)
+                value = (value ^ padded[k : k + count]) * np.uint32(0x01000193)
                 value ^= value >> np.uint32(15)
                 if 0 < k < n - 1:
-                    broken |= blank[k : k + len(letters)]
-            self.grams[row] = np.where(broken, BUCKETS, value % np.uint32(BUCKETS))
-        self.letters = padded[: len(letters)]
+                    broken |= blank[k : k + count]
+            grams[row] = np.where(broken, BUCKETS, value % np.uint32(BUCKETS))
+        return grams
 
     def __len__(self) -> int:
         return len(self.doc)
