@@ -101,3 +101,9 @@ def test_spots_of_several_items_are_found_in_every_order():
         found = pd.concat(fingerprints.shared_spots(iter([batch.iloc[:3], batch.iloc[3:]]), at_once))
         several = {s for s, _ in rows if sum(1 for other, _ in rows if other == s) > 1}
         assert sorted(map(tuple, found.to_numpy().tolist())) == [(s, i * 11) for s, i in rows if s in several]
+
+
+def test_one_spot_for_equal_sets_of_items(spark):
+    rows = [(9, 1), (9, 2), (4, 2), (4, 1), (5, 1), (5, 3), (6, 1), (6, 2), (6, 3), (7, 3), (7, 1)]
+    got = fingerprints.telling_spots(spark.createDataFrame(rows, "spot long, item long"))
+    assert sorted(r.spot for r in got.collect()) == [4, 5, 6]
