@@ -34,8 +34,11 @@ ANCHORS = (
 ).split()
 CHAIN = 3
 SIMILARITY = 0.8
-#: Texts whose spots tell which ones are common, and the longest of them.
-SAMPLE, SAMPLE_CHARS = 5_000, 50_000
+#: Spots are counted in so many slots, by their last bits, and the counts travel in blocks.
+SLOTS, BLOCKS = 1 << 22, 256
+#: Bits of a set's mark, in columns of 64.
+MARK_BITS = 1_024
+MARKS = [f"mark{i}" for i in range(MARK_BITS // 64)]
 DOCUMENTS_PER_RADIX = 20_000
 #: Up to so many pairs of ids (16 bytes each) go to every executor; beyond that texts are shuffled to them.
 MOST_SENT = 1_000_000
@@ -109,31 +112,47 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], compared: dict[str, tup
     return rows.mapInPandas(printed, schema)
 
 
-def common_spots(documents: DataFrame, anchors: np.ndarray, sample: int = SAMPLE) -> pd.DataFrame:
-    """Spots that stand in several of about ``sample`` texts, in ascending order
-    with how ``often``.  They only decide which spots are looked up first."""
-    send(documents)
-    share = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.where((F.xxhash64("text") / F.lit(2.0**64) + 0.5 <= share) & (F.length("text") <= SAMPLE_CHARS)).select("text")
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in by_size(batch):
-                yield pd.DataFrame({"spot": np.concatenate(spots(part["text"].drop_duplicates().tolist(), anchors)).astype(np.int64)})
-
-    often = chosen.mapInPandas(listed, "spot long").groupBy("spot").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    return often.toPandas().sort_values("spot")
+def marks(sets: list[np.ndarray]) -> np.ndarray:
+    """A mark of ``MARK_BITS`` bits for each set, as a row of 64-bit integers: a bit says
+    whether an odd number of spots fall on it.  Two sets differ in at least as many
+    spots as their marks differ in bits."""
+    odd = np.zeros(len(sets) * MARK_BITS, bool)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place, n = np.unique(owner * MARK_BITS + np.concatenate([*sets, np.zeros(0, np.uint32)]) % MARK_BITS, return_counts=True)
+    odd[place[n % 2 == 1].astype(int)] = True
+    return np.packbits(odd).view(np.int64).reshape(len(sets), -1)
 
 
-def leading_spots(sets: list[np.ndarray], common: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest spots of each set and the set's place.  They are so many that
-    two sets of the given similarity have at least one of them in common."""
-    size = np.array([len(s) for s in sets])
+def count_spots(written: DataFrame) -> np.ndarray:
+    """How many spots of all sets in ``written`` (``spots``, packed) fall on each slot.
+    A spot that is in many sets has a high count, so a low one tells that it is in few."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for some in np.array_split(batch["spots"].to_numpy(object), 1 + len(batch) // 1_000):
+                np.add.at(total, np.concatenate([np.zeros(0, np.int64), *[np.cumsum(unpacked(s)) for s in some]]) % SLOTS, 1)
+        yield pd.DataFrame({"block": np.arange(BLOCKS), "counts": [packed(c) for c in np.split(total, BLOCKS)]})
+
+    def added(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for some in blocks:
+            for block, counts in zip(some["block"], some["counts"]):
+                total = total + unpacked(counts)
+        yield pd.DataFrame({"block": [block], "counts": [packed(total)]})
+
+    schema = "block long, counts binary"
+    blocks = written.select("spots").mapInPandas(counted, schema).groupBy("block").applyInPandas(added, schema).toPandas()
+    if blocks.empty:
+        return np.zeros(SLOTS, np.uint32)
+    return np.concatenate([unpacked(c) for c in blocks.sort_values("block")["counts"]]).clip(max=2**32 - 1).astype(np.uint32)
+
+
+def leading_spots(sets: list[np.ndarray], often: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest spots of each set, by their slots' counts, and the set's place.  They
+    are so many that two sets of the given similarity have at least one of them in common."""
+    size = np.array([len(s) for s in sets], int)
     spot, owner = np.concatenate([*sets, np.zeros(0, np.uint32)]).astype(np.int64), np.repeat(np.arange(len(sets)), size)
-    known = common["spot"].to_numpy()
-    at = np.minimum(np.searchsorted(known, spot), max(0, len(known) - 1))
-    often = np.where(known[at] == spot, common["often"].to_numpy()[at], 0) if len(known) else np.zeros(len(spot), int)
-    order = np.lexsort((spot, often, owner))
+    order = np.lexsort((spot, often[spot % SLOTS], owner))
     needed = size - np.ceil(size * similarity - 1e-9).astype(int) + 1
     first = order[np.arange(len(spot)) - np.repeat(np.cumsum(size) - size, size) < needed[owner]]
     return spot[first], owner[first]
@@ -177,71 +196,84 @@ def fingerprint_classes(documents: DataFrame, similarity: float = SIMILARITY, an
     spots, which travel as compressed lists; only those that several items have
     become rows.  Items are then partitioned by the logarithm of their size, each
     also entering the next partition that a similar one can be in, and those
-    that share a spot there are compared.  Rows without an id are left out.
+    that share a spot there are compared: first by their marks, which rule out
+    nearly all that are not similar, then by all their spots.  Rows without an id
+    are left out.
     """
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keys = anchor_keys(anchors or ANCHORS)
-    sent = send(documents, (keys, common_spots(known, keys)))
+    keys = send(documents, anchor_keys(anchors or ANCHORS))
 
-    def items_of(part: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-        sets = spots(part["text"].tolist(), sent.value[0])
-        return sets, np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in by_size(batch, chars=4_000_000):
+                sets = spots(part["text"].tolist(), keys.value)
+                item = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+                own = {"doc_id": part["doc_id"].to_numpy(), "item": item, "size": [len(s) for s in sets]}
+                yield pd.DataFrame(own | {"spots": [packed(np.diff(s.astype(np.int64), prepend=0)) for s in sets]} | dict(zip(MARKS, marks(sets).T)))
+
+    columns = ", ".join(f"{name} long" for name in MARKS)
+    written, seen = materialize(known.mapInPandas(sets_of, f"doc_id long, item long, size long, spots binary, {columns}"), "spot-sets", F.count(F.lit(1)).alias("n"))
+    radixes = 1 + seen["n"] // DOCUMENTS_PER_RADIX
+    often = send(documents, count_spots(written))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in by_size(batch, chars=4_000_000):
-                sets, item = items_of(part)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "item": item, "size": [len(s) for s in sets]}).reindex(columns=names).astype({"radix": "Int32"})
-                items, first = np.unique(item, return_index=True)
-                spot, place = leading_spots([sets[i] for i in first], sent.value[1], similarity)
+            rows = batch.drop_duplicates("item")
+            for part in np.array_split(np.arange(len(rows)), 1 + int(rows["size"].sum()) // 1_000_000):
+                items = rows["item"].to_numpy()[part]
+                spot, place = leading_spots([np.cumsum(unpacked(s)) for s in rows["spots"].iloc[part]], often.value, similarity)
                 order = np.lexsort((spot, spot % radixes))
                 cuts = np.flatnonzero(np.diff(spot[order] % radixes)) + 1
                 runs = [{"radix": spot[own[0]] % radixes, "spots": packed(np.diff(spot[own], prepend=0)), "places": packed(place[own]), "items": items.tobytes()}
                         for own in np.split(order, cuts) if len(own)]
-                yield pd.DataFrame(runs, columns=names).astype({"doc_id": "Int64", "item": "Int64", "size": "Int64", "radix": "Int32"})
-
-    names = ["doc_id", "item", "size", "radix", "spots", "places", "items"]
-    radixes = 1 + known.count() // DOCUMENTS_PER_RADIX
-    looked_up, _ = materialize(known.mapInPandas(look_up, "doc_id long, item long, size long, radix int, spots binary, places binary, items binary"), "spot-lists")
-    members = looked_up.where("radix is null").select("doc_id", "item", "size")
-    items = members.groupBy("item").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"))
+                yield pd.DataFrame(runs, columns=["radix", "spots", "places", "items"])
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return shared_spots(batches)
 
-    met = looked_up.where("radix is not null").select("radix", "spots", "places", "items").groupBy("radix").applyInPandas(shared, "spot long, item long")
-    met, _ = materialize(met.distinct(), "shared-spots")
+    members = written.select("doc_id", "item", "size")
+    items = members.groupBy("item").agg(F.min("doc_id").alias("first"), F.max("size").alias("size"))
+    lists = written.select("item", "size", "spots").mapInPandas(look_up, "radix int, spots binary, places binary, items binary")
+    met, _ = materialize(lists.groupBy("radix").applyInPandas(shared, "spot long, item long").distinct(), "shared-spots")
     level = F.floor(F.log(F.col("size")) / -np.log(similarity) + 1e-9)
     levels = F.explode(F.array(level, level + 1)).alias("level")
     buckets, _ = materialize(met.join(telling_spots(met), "spot", "left_semi").join(items, "item").select("item", "first", "spot", levels), "spot-buckets")
-
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in by_size(batch):
-                sets, item = items_of(part)
-                yield pd.DataFrame({"item": item, "wanted": part["item"].to_numpy(), "spots": [s.tobytes() for s in sets]})
-
-    # One text of each item that shares a spot; rows with equal ids may bring other texts along.
-    wanted, seen = materialize(buckets.select(F.col("first").alias("doc_id"), "item").distinct(), "compared-items", F.count(F.lit(1)).alias("n"))
-    texts = known.join(F.broadcast(wanted) if seen["n"] <= MOST_SENT else wanted, "doc_id").select("item", "text")
-    sets = texts.mapInPandas(sets_of, "item long, wanted long, spots binary").where("item = wanted").select("item", "spots").dropDuplicates(["item"])
-    sets, _ = materialize(sets, "spot-sets")
+    # One row of each item that shares a spot; rows with equal ids may bring it several times.
+    wanted = buckets.select(F.col("first").alias("doc_id"), "item").distinct()
+    marked, _ = materialize(written.drop("spots").join(wanted, ["doc_id", "item"]).dropDuplicates(["item"]), "marked-items")
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [[np.frombuffer(s, np.uint32) for s in batch[c]] for c in ("in_a", "in_b")]
+            pairs = [[np.cumsum(unpacked(s)) for s in batch[c]] for c in ("in_a", "in_b")]
             yield batch[["a", "b"]].assign(distance=[1 - jaccard(a, b) for a, b in zip(*pairs)])
 
+    # Distances are only told up to just beyond the limit.  Cut off there, they still obey the triangle inequality.
+    limit = 1 - similarity + 1e-9
+    beyond = F.lit(limit + 1e-9)
+
     def measure(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("item").alias("a"), F.col("spots").alias("in_a")), "a").join(
+        a, b = [marked.select(F.col("item").alias(side), F.struct("doc_id", "size", *MARKS).alias(f"of_{side}")) for side in "ab"]
+        differ = sum(F.bit_count(F.col(f"of_a.{m}").bitwiseXOR(F.col(f"of_b.{m}"))) for m in MARKS)
+        most = (F.col("of_a.size") + F.col("of_b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+        told = pairs.join(a, "a").join(b, "b").select("a", "b", F.col("of_a.doc_id").alias("doc_a"), F.col("of_b.doc_id").alias("doc_b"), (differ <= most).alias("near"))
+        told, seen = materialize(told, "marked-pairs", F.count_if("near").alias("n"))
+        far = told.where("not near").select("a", "b", beyond.alias("distance"))
+        if not seen["n"]:
+            return far
+        near = told.where("near")
+        asked = near.select(F.inline(F.array(*[F.struct(F.col(f"doc_{s}").alias("doc_id"), F.col(s).alias("item")) for s in "ab"]))).distinct()
+        asked, seen = materialize(asked, "asked-items", F.count(F.lit(1)).alias("n"))
+        sets = written.select("doc_id", "item", "spots").join(F.broadcast(asked) if seen["n"] <= MOST_SENT else asked, ["doc_id", "item"])
+        both = near.select("a", "b").join(sets.select(F.col("item").alias("a"), F.col("spots").alias("in_a")), "a").join(
             sets.select(F.col("item").alias("b"), F.col("spots").alias("in_b")), "b")
-        return both.select("a", "b", "in_a", "in_b").mapInPandas(alike, "a long, b long, distance double")
+        found = both.select("a", "b", "in_a", "in_b").mapInPandas(alike, "a long, b long, distance double").distinct()
+        return far.unionByName(found.withColumn("distance", F.least("distance", beyond)))
 
     # Most similar items already meet at one spot, so that each needs few comparisons at the others.
     once = buckets.groupBy("item", "level").agg(F.min("spot").alias("spot"))
     classes = None
     for some in (once, buckets.select("item", "level", "spot")):
-        classes, _ = classes_from_buckets(some, "item", ["level", "spot"], measure, 1 - similarity + 1e-9, known=classes)
+        classes, _ = classes_from_buckets(some, "item", ["level", "spot"], measure, limit, known=classes)
     grouped = items.join(classes, "item", "left").select("item", "first", F.coalesce("class_id", "item").alias("class"))
     smallest = grouped.groupBy("class").agg(F.min("first").alias("class_id"))
     return members.join(grouped.join(smallest.hint("rebalance"), "class").select("item", "class_id").hint("rebalance"), "item").select("doc_id", "class_id")

@@ -107,3 +107,22 @@ def test_one_spot_for_equal_sets_of_items(spark):
     rows = [(9, 1), (9, 2), (4, 2), (4, 1), (5, 1), (5, 3), (6, 1), (6, 2), (6, 3), (7, 3), (7, 1)]
     got = fingerprints.telling_spots(spark.createDataFrame(rows, "spot long, item long"))
     assert sorted(r.spot for r in got.collect()) == [4, 5, 6]
+
+
+def test_marks_never_differ_more_than_their_sets():
+    random = np.random.default_rng(8)
+    sets = [np.unique(random.integers(0, 2**32, n)).astype(np.uint32) for n in (0, 1, 40, 700, 3000)]
+    sets += [np.union1d(sets[3][:650], sets[2]), sets[3][::2], sets[3]]
+    found = fingerprints.marks(sets).view(np.uint64)
+    bits = np.bitwise_count(found[:, None] ^ found[None]).sum(axis=2)
+    for a, b in combinations(range(len(sets)), 2):
+        assert bits[a, b] <= len(np.setxor1d(sets[a], sets[b]))
+    assert bits[3, 7] == 0 and bits[2, 3] > 250
+
+
+def test_spots_of_every_text_are_counted(spark, monkeypatch):
+    # More sets than any fixed sample would hold.
+    sets = [(packed(np.diff(np.array([7, 100 + i, 5_000_000]), prepend=0)),) for i in range(6_000)]
+    often = fingerprints.count_spots(spark.createDataFrame(sets, "spots binary").repartition(3))
+    assert often[7] == often[5_000_000 % fingerprints.SLOTS] == 6_000
+    assert (often[100:6_100] == 1).all() and often.sum() == 18_000
