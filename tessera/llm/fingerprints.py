@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -21,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from tessera.llm.compact import packed, unpacked
 from tessera.llm.linking import classes_from_buckets
 from tessera.llm.near_dup import mix
-from tessera.llm.subwords import Words, by_size
+from tessera.llm.subwords import CHUNK_CHARS, Words, by_size
 from tessera.llm.workers import send, with_fields
 from tessera.session import materialize
 
@@ -98,18 +100,29 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], compared: dict[str, tup
     sent = send(rows, anchor_keys(anchors or ANCHORS))
     schema = with_fields(rows.drop(*texts), **dict.fromkeys(texts, "string"), **dict.fromkeys(compared or {}, "double"))
 
-    def printed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, texts[0]):
+            for part in _slices(batch, texts):
                 # A text may stand in several columns and rows of a batch; it is read once.
-                which, distinct = pd.factorize(np.concatenate([part[c].fillna("").to_numpy(object) for c in texts]))
+                which, distinct = pd.factorize(np.concatenate([part[c].fill_null("").to_numpy(zero_copy_only=False) for c in texts]))
                 sets = spots(distinct.tolist(), sent.value)
                 found = {c: [sets[i] for i in own] for c, own in zip(texts, np.split(which, len(texts)))}
-                written = {c: [s.astype(">u4").tobytes().hex() for s in own] for c, own in found.items()}
-                alike = {name: [jaccard(a, b) for a, b in zip(found[x], found[y])] for name, (x, y) in (compared or {}).items()}
-                yield part.drop(columns=texts).assign(**written, **alike)
+                kept = {c: part[c] for c in part.schema.names if c not in texts}
+                written = {c: pa.array([s.astype(">u4").tobytes().hex() for s in own], pa.string()) for c, own in found.items()}
+                alike = {name: pa.array([jaccard(a, b) for a, b in zip(found[x], found[y])], pa.float64()) for name, (x, y) in (compared or {}).items()}
+                yield pa.RecordBatch.from_pydict(kept | written | alike)
 
-    return rows.mapInPandas(printed, schema)
+    return rows.mapInArrow(printed, schema)
+
+
+def _slices(batch: pa.RecordBatch, texts: list[str]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``CHUNK_CHARS`` characters in all of ``texts``.  Only
+    these become Python strings at a time, not the whole batch."""
+    chars = sum(pc.utf8_length(batch[c]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in texts)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(chars) // CHUNK_CHARS)) + 1), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 def marks(sets: list[np.ndarray]) -> np.ndarray:
@@ -205,7 +218,7 @@ def fingerprint_classes(documents: DataFrame, similarity: float = SIMILARITY, an
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in by_size(batch, chars=4_000_000):
+            for part in by_size(batch):
                 sets = spots(part["text"].tolist(), keys.value)
                 item = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
                 own = {"doc_id": part["doc_id"].to_numpy(), "item": item, "size": [len(s) for s in sets]}
@@ -244,8 +257,8 @@ def fingerprint_classes(documents: DataFrame, similarity: float = SIMILARITY, an
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [[np.cumsum(unpacked(s)) for s in batch[c]] for c in ("in_a", "in_b")]
-            yield batch[["a", "b"]].assign(distance=[1 - jaccard(a, b) for a, b in zip(*pairs)])
+            pairs = zip(batch["in_a"], batch["in_b"])
+            yield batch[["a", "b"]].assign(distance=[1 - jaccard(*[np.cumsum(unpacked(s)) for s in pair]) for pair in pairs])
 
     # Distances are only told up to just beyond the limit.  Cut off there, they still obey the triangle inequality.
     limit = 1 - similarity + 1e-9

@@ -126,3 +126,12 @@ def test_spots_of_every_text_are_counted(spark, monkeypatch):
     often = fingerprints.count_spots(spark.createDataFrame(sets, "spots binary").repartition(3))
     assert often[7] == often[5_000_000 % fingerprints.SLOTS] == 6_000
     assert (often[100:6_100] == 1).all() and often.sum() == 18_000
+
+
+def test_only_a_slice_of_a_batch_is_read_at_a_time():
+    import pyarrow as pa
+
+    half = "x" * (fingerprints.CHUNK_CHARS // 4)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(9)), "one": [half] * 8 + [None], "two": [half] * 9})
+    parts = list(fingerprints._slices(batch, ["one", "two"]))
+    assert max(p.num_rows for p in parts) == 2 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
