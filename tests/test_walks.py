@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from tessera.operators import traversal
 from tessera.operators.importance import pagerank
 from tessera.operators.links import write_links
 from tessera.plans import graph as jobs
+from tessera.session import shared_dir
 
 
 def _random_edges(seed: int, vertices: int, edges: int) -> list[tuple[int, int]]:
@@ -87,3 +90,23 @@ def test_ready_made_jobs(spark, small_dir):
     distances = jobs.bfs_distances(spark, small_dir).toPandas()
     assert dict(zip(chains["vertex_id"], chains["distance"])) == dict(zip(distances["vertex_id"], distances["distance"]))
     assert jobs.separation_distribution(spark, small_dir).count() == 10
+
+
+def test_only_the_newest_sketches_stay_on_disk(spark, monkeypatch):
+    held = []
+    write = traversal.materialize
+
+    def written(df, label, *metrics):
+        found = write(df, label, *metrics)
+        if label == "sketches":
+            folders = glob.glob(f"{shared_dir(spark)}/sketches-*")
+            held.append(len(folders))
+        return found
+
+    before = len(glob.glob(f"{shared_dir(spark)}/sketches-*"))
+    monkeypatch.setattr(traversal, "materialize", written)
+    chain = [(i, i + 1) for i in range(6)]
+    got = traversal.separation_distribution(spark.range(7).toDF("vertex_id"), _frame(spark, chain), 5).toPandas()
+    assert [round(p) for p in got["pairs"]] == [6, 11, 15, 18, 20]
+    assert len(held) == 6 and max(held) == before + 2
+    assert len(glob.glob(f"{shared_dir(spark)}/sketches-*")) == before
