@@ -114,7 +114,8 @@ def staying_lines(runs: DataFrame) -> DataFrame:
     """Per document with ``runs`` to delete, ``staying``: whether each line up to
     the end of the last run stays.  A line is looked up in it by its number, so a
     text takes time in proportion to its lines."""
-    order = Window.partitionBy(*DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    # Of runs that begin together the longest comes first, so the others add nothing.
+    order = Window.partitionBy(*DOCUMENT).orderBy("line", F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("line") + F.col("size")
     reached = runs.withColumn("reached", F.coalesce(F.max(end).over(order), F.lit(0)))
     part = F.struct("line", F.greatest(F.lit(0), F.col("line") - F.col("reached")).cast("int").alias("stay"),

@@ -42,3 +42,9 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
     assert len(found) == 4
     assert [r.text for r in found if r.doc_id == 2] == ["own"]
     assert line_dedup.drop_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_runs_that_begin_together_in_any_order(spark):
+    runs = [(1, 7, 2, 1), (1, 7, 2, 3), (2, 7, 2, 3), (2, 7, 2, 1)]
+    table = spark.createDataFrame(runs, "doc long, text_hash long, line int, size int").coalesce(1)
+    assert {tuple(r.staying) for r in line_dedup.staying_lines(table).collect()} == {(True, True, False, False, False)}
