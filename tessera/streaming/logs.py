@@ -6,6 +6,8 @@ restarted (or lose executors) without losing or double-counting lines:
 
 * complete-mode jobs publish their whole result table in ``foreachBatch``;
   a replayed batch publishes the same table again;
+* update-mode jobs write only the totals that a batch changed; totals never
+  fall, so readers take the greatest and a replayed batch changes nothing;
 * append-mode jobs use the file sink, whose commit log makes each batch's
   files visible exactly once to readers of the output folder.
 
@@ -100,6 +102,33 @@ def start_window_leaderboard(spark: SparkSession, log_folder: str, output: str,
     return _start(writer, name, checkpoint, available_now)
 
 
+def start_growing_leaderboard(spark: SparkSession, log_folder: str, output: str, checkpoint: str,
+                              name: str = "growing_leaderboard", key: str = "endpoint",
+                              length: str = "30 seconds", slide: str = "10 seconds",
+                              available_now: bool = False,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The running counts of ``start_window_leaderboard`` with work proportional
+    to the new lines, for jobs with many micro-batches or restarts.
+
+    Every micro-batch appends the new totals of the (window, key) pairs that it
+    changed to the table at ``output``; ``read_growing_leaderboard`` gives the
+    whole leaderboard as of the last one.
+    """
+    parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
+    counts = sliding_window_counts(parsed, key, length, slide)
+
+    def append(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(output)
+
+    return _start(counts.writeStream.outputMode("update").foreachBatch(append), name, checkpoint, available_now)
+
+
+def read_growing_leaderboard(spark: SparkSession, output: str, key: str = "endpoint") -> DataFrame:
+    """All windows kept by ``start_growing_leaderboard``, in leaderboard order."""
+    totals = spark.read.schema(_COUNTED.format(key=key)).parquet(output)
+    return sort_window_counts(totals.groupBy("window_start", "window_end", key).agg(F.max("count").alias("count")), key)
+
+
 def start_top_per_window(spark: SparkSession, log_folder: str, output: str, checkpoint: str,
                          name: str = "top_endpoints_per_window", key: str = "endpoint", k: int = 10,
                          length: str = "30 seconds", slide: str = "10 seconds",
@@ -264,10 +293,12 @@ def read_table_output(spark: SparkSession, output: str) -> DataFrame:
 
 
 __all__ = [
+    "read_growing_leaderboard",
     "read_leaderboard",
     "read_ranked_windows",
     "read_table_output",
     "run_to_completion",
+    "start_growing_leaderboard",
     "start_parsed_log_table",
     "start_top_per_window",
     "start_top_per_window_incremental",

@@ -113,6 +113,24 @@ def test_stream_in_two_files_equals_batch(spark, lines):
     assert ordered == sorted(ordered, reverse=True)
 
 
+def test_growing_leaderboard_writes_only_what_changed(spark, lines):
+    folder, out, checkpoint = (tempfile.mkdtemp(prefix="growing-") for _ in range(3))
+    for i, batch in enumerate([HAND_LINES[:3], HAND_LINES[3:], HAND_LINES[:1]]):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.write("\n".join(batch) + "\n")
+        streams.run_to_completion(streams.start_growing_leaderboard(spark, folder, out, checkpoint, available_now=True))
+    written = spark.read.parquet(out)
+    everything = lines.unionByName(lines.where(lines.value == HAND_LINES[0]))
+    assert _window_counts(streams.read_growing_leaderboard(spark, out)) == _window_counts(
+        weblogs.sliding_window_counts(weblogs.parse_access_log(everything)))
+    # The last line lies in three windows; no other total was written again.
+    assert written.count() <= 3 * len(HAND_LINES)
+    # A batch that is replayed after a crash appends its totals again.
+    before = _window_counts(streams.read_growing_leaderboard(spark, out))
+    written.limit(5).write.mode("append").parquet(out)
+    assert _window_counts(streams.read_growing_leaderboard(spark, out)) == before
+
+
 def test_event_time_sources(spark):
     stamped = spark.createDataFrame(
         [(HAND_LINES[0], dt.datetime(2024, 1, 1, 0, 0, 9))], "value STRING, arrived_at TIMESTAMP"
