@@ -164,32 +164,28 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     """Per-window top-k kept current with work proportional to what changed.
 
     The running counts are emitted in update mode: each micro-batch carries
-    the new totals of only the (window, key) pairs it changed.  The batch
-    reads the stored counts of the periods those windows start in (partition
-    pruned), replaces the changed pairs and ranks those periods' windows again.
-
-    Both tables, the counts under ``work`` and the ranks under ``output``, keep
-    a version per period and batch.  A batch reads only versions older than
-    itself and writes only its own, so one that stopped half way can run again.
-    Readers see its ranks once its number is in the table of finished batches.
-    Versions that no batch can need again are removed if this run wrote them.
+    the new totals of only the (window, key) pairs it changed.  Totals never
+    fall, so a pair that is neither changed nor ranked stays behind the ``k``
+    that are ahead of it.  The new ranks therefore follow from the changed pairs
+    and the ranks so far of the periods those windows start in.
+
+    The ranks under ``output`` keep a version per period and batch.  A batch reads
+    only versions older than itself and writes only its own, so one that stopped
+    half way can run again.  Readers see its ranks once its number is in the table
+    of finished batches.  Versions that no batch can need again are removed if this
+    run wrote them.  The changes of the current batch are under ``work``.
     """
     parsed = parse_access_log(stream_lines(spark, log_folder, "text", max_files_per_trigger))
     counts = sliding_window_counts(parsed, key, length, slide)
-    counts_path = f"{work.rstrip('/')}/counts"
     ranked_path, finished_path = _ranked_paths(output)
-    schema = T.StructType([*counts.schema.fields, T.StructField(_PERIOD, T.LongType()), T.StructField(_VERSION, T.LongType())])
+    schema = _ranked_schema(key)
     written: dict[int, list[int]] = {}
 
     # Appending nothing creates the tables' folders on the first start and
     # leaves existing tables as they are, so they can always be read.
-    for path in (counts_path, ranked_path, finished_path):
+    for path in (ranked_path, finished_path):
         spark.createDataFrame([], schema).write.mode("append").partitionBy(_PERIOD, _VERSION).parquet(path)
 
-    def write_version(table: DataFrame, path: str, batch_id: int) -> None:
-        (table.withColumn(_VERSION, F.lit(batch_id).cast("bigint")).hint("rebalance", _PERIOD)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_PERIOD, _VERSION).parquet(path))
-
     def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         staged = f"{work.rstrip('/')}/changes"
@@ -198,25 +194,20 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
         periods = [row[0] for row in changed.select(_PERIOD).distinct().collect()]
         if not periods:
             return
-        stored = session.read.schema(schema).parquet(counts_path)
-        older = stored.where(F.col(_PERIOD).isin(periods) & (F.col(_VERSION) < batch_id))
-        kept = _newest(older).join(changed.select("window_start", key), ["window_start", key], "left_anti")
-        write_version(kept.drop(_VERSION).unionByName(changed), counts_path, batch_id)
-        merged = stored_version(session, batch_id)
-        write_version(top_per_window(merged, key, k).withColumn(_PERIOD, _period(period_seconds)), ranked_path, batch_id)
+        older = session.read.schema(schema).parquet(ranked_path).where(F.col(_PERIOD).isin(periods) & (F.col(_VERSION) < batch_id))
+        pairs = changed.drop(_PERIOD).unionByName(_newest(older).select("window_start", "window_end", key, "count"))
+        totals = pairs.groupBy("window_start", "window_end", key).agg(F.max("count").alias("count"))
+        ranked = top_per_window(totals, key, k).withColumn(_PERIOD, _period(period_seconds)).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
+        (ranked.hint("rebalance", _PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(_PERIOD, _VERSION).parquet(ranked_path))
         session.range(batch_id, batch_id + 1).select(F.col("id").alias(_VERSION)).write.mode("append").parquet(finished_path)
         for period in periods:
             versions = written.setdefault(period, [])
             # The last version but one stays for readers that have just listed it.
             for old in versions[:-2]:
-                for path in (counts_path, ranked_path):
-                    remove_folder(session, f"{path}/{_PERIOD}={period}/{_VERSION}={old}")
+                remove_folder(session, f"{ranked_path}/{_PERIOD}={period}/{_VERSION}={old}")
             written[period] = [*versions[-2:], batch_id]
 
-    def stored_version(session: SparkSession, batch_id: int) -> DataFrame:
-        table = session.read.schema(schema).parquet(counts_path)
-        return table.where(F.col(_VERSION) == batch_id).drop(_PERIOD, _VERSION)
-
     writer = counts.writeStream.outputMode("update").foreachBatch(merge_and_rank)
     return _start(writer, name, checkpoint, available_now)
 
@@ -225,6 +216,10 @@ def _ranked_paths(output: str) -> tuple[str, str]:
     return f"{output.rstrip('/')}/ranked", f"{output.rstrip('/')}/finished"
 
 
+def _ranked_schema(key: str) -> str:
+    return f"{_RANKED.format(key=key)}, {_PERIOD} BIGINT, {_VERSION} BIGINT"
+
+
 def _newest(table: DataFrame) -> DataFrame:
     """The rows of each period's newest version."""
     newest = table.groupBy(_PERIOD).agg(F.max(_VERSION).alias(_VERSION))
@@ -235,7 +230,7 @@ def read_ranked_windows(spark: SparkSession, output: str, key: str = "endpoint")
     """The ranked table kept by ``start_top_per_window_incremental``, as of the
     last finished batch.  It has no rows before a line has parsed."""
     ranked_path, finished_path = _ranked_paths(output)
-    ranked = spark.read.schema(f"{_RANKED.format(key=key)}, {_PERIOD} BIGINT, {_VERSION} BIGINT").parquet(ranked_path)
+    ranked = spark.read.schema(_ranked_schema(key)).parquet(ranked_path)
     finished = spark.read.schema(f"{_VERSION} BIGINT").parquet(finished_path)
     return _newest(ranked.join(finished, _VERSION, "left_semi")).drop(_PERIOD, _VERSION)
 

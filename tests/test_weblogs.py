@@ -187,6 +187,18 @@ def test_incremental_top_per_window_equals_batch(spark, lines):
     assert as_set(got) == as_set(expected)
 
 
+def test_incremental_top_keeps_no_counts_of_its_own(spark):
+    folder, out, work, checkpoint = (tempfile.mkdtemp(prefix="ranked-") for _ in range(4))
+    # Made up for the test: /c overtakes /a, and /b stays behind both.
+    for i, endpoints in enumerate(["aabc", "cc", "b"]):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.writelines(f'h - - [01/Jan/2024:00:00:05 +0000] "GET /{e} HTTP/1.1" 200 1\n' for e in endpoints)
+        streams.run_to_completion(streams.start_top_per_window_incremental(spark, folder, out, work, checkpoint, k=2, available_now=True))
+    got = {(r.rank, r.endpoint, r["count"]) for r in streams.read_ranked_windows(spark, out).collect()}
+    assert got == {(1, "/c", 3), (2, "/a", 2)}
+    assert os.listdir(work) == ["changes"]
+
+
 def test_incremental_top_survives_a_stop_between_its_writes(spark, monkeypatch):
     folder, out, work, checkpoint = (tempfile.mkdtemp(prefix="stopped-") for _ in range(4))
 
