@@ -29,8 +29,8 @@ from tessera.llm.workers import send, with_fields
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 HASH = 0x9E3779B97F4A7C15
 RESCALE = 32
-#: Texts worked on together; more share more words.
-CHUNK_CHARS = 3_000_000
+#: Texts worked on together; more share more words but need about 130 bytes a character.
+CHUNK_CHARS = 1_000_000
 
 
 def model_bytes(path: str | None = None) -> bytes:

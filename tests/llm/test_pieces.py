@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm import pieces
 
@@ -44,3 +46,20 @@ def test_chances_equal_path_weights():
     assert set(drawn) <= set(expected)
     for path, w in expected.items():
         assert abs(drawn[path] / count - w / total) < 0.015
+
+
+def test_slices_of_a_batch_bound_memory_and_change_no_piece():
+    walk = pieces.segmenter(pieces.model_bytes(), 1.0)
+    # Made up for the test: texts whose words nearly all differ.
+    texts = [" ".join(f"{i * 1000 + j:x}" for j in range(1000)) for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "key": np.arange(len(texts))})
+    tracemalloc.start()
+    found = []
+    for rows in pieces._slices(batch, pa.compute.utf8_length(batch["text"]), pieces.CHUNK_CHARS):
+        ids, ends = walk.sample(rows["text"].to_pylist(), rows["key"].to_numpy())
+        found += [p.astype(np.uint16) for p in np.split(ids, ends[:-1])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6, peak
+    for i in (0, 170, 399):
+        assert np.array_equal(walk.sample(texts[i : i + 1], np.array([i]))[0], found[i])
