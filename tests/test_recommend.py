@@ -54,6 +54,24 @@ def test_recommendations_equal_brute_force(spark, two_tastes):
     assert 10**10 not in set(got["user_id"])
 
 
+@pytest.mark.parametrize("k", [2, 9])
+def test_most_users_meet_only_promising_items(spark, k):
+    """Blocks that can't hold anything better are left out, and nothing else."""
+    random = np.random.default_rng(3)
+    items = [(i, float(2 ** -(i // 3)), random.normal(0, 0.1 if i % 17 else 3, 4).tolist() if i % 5 else None) for i in range(60)]
+    users = [(u, float(u), random.normal(0, 0.02 if u % 9 else 1, 4).tolist() if u % 7 else None) for u in range(50)]
+    schema = "{} long, offset double, factors array<double>"
+    model = recommend.RatingModel(3.0, spark.createDataFrame(users, schema.format("user_id")), spark.createDataFrame(items, schema.format("item_id")))
+    own = {(u, int(i)) for u in range(50) for i in random.integers(0, 12, 4)}
+    rated = spark.createDataFrame(sorted(own), "user_id long, item_id long")
+    got = recommend.recommend_for_all_users(model, model.items, rated, k, users_per_group=20, items_per_block=10, first_items=15).collect()
+    expected = {}
+    for u, offset, p in users:
+        scores = sorted((-(3.0 + offset + b + (float(np.dot(p, q)) if p and q else 0.0)), i) for i, b, q in items if (u, i) not in own)
+        expected |= {(u, rank): i for rank, (_, i) in enumerate(scores[:k], 1)}
+    assert {(r.user_id, r.rank): r.item_id for r in got} == expected
+
+
 def test_user_who_rated_nearly_everything_gets_the_rest(spark, two_tastes):
     rated = two_tastes.where(F.col("user_id") != 10**10 + 1).union(two_tastes.where((F.col("user_id") == 10**10 + 1) & (F.col("item_id") > 3)))
     model = recommend.fit_rating_model(two_tastes)
