@@ -22,7 +22,7 @@ from tessera.operators.similarity import (
     rank_top,
     with_score,
 )
-from tessera.session import materialize
+from tessera.session import deal, materialize
 
 # Times from here on are milliseconds: as seconds they would lie in the year 5138.
 FIRST_MILLISECONDS = 100_000_000_000
@@ -30,11 +30,13 @@ FIRST_MILLISECONDS = 100_000_000_000
 
 def item_rating_counts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Per rated item: rows with a rating, distinct raters, mean rating, title."""
-    rated = ratings.where(F.col("rating").isNotNull())
-    counts = rated.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+    rated = ratings.where(F.col("rating").isNotNull()).select("item_id", "user_id", F.col("rating").cast("double").alias("rating"))
+    per_user = deal(rated, "item_id", "user_id").groupBy("item_id", "user_id").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+    counts = per_user.groupBy("item_id").agg(
+        F.sum("c").alias("n_ratings"),
+        F.count("user_id").alias("n_users"),
+        (F.sum("s") / F.sum("c")).alias("mean_rating"),
     )
     return attach_titles(counts, titles, "item_id").select(
         "item_id", "title", "n_ratings", "n_users", "mean_rating"

@@ -8,6 +8,10 @@ import subprocess
 import sys
 import tempfile
 
+from pyspark.sql import functions as F
+
+from tessera.session import deal
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 SCRIPT = """
@@ -54,3 +58,12 @@ def test_scope_removes_the_tables_written_within_it(spark):
         inner, _ = materialize(spark.range(5), "inner")
         assert inner.count() == 5 and set(os.listdir(shared_dir(spark))) > before
     assert set(os.listdir(shared_dir(spark))) == before and kept.count() == 3
+
+
+def test_dealt_rows_stay_in_small_parts(spark):
+    rows = spark.range(30_000).select((F.col("id") % 700).alias("a"), (F.col("id") % 900).alias("b"))
+    dealt = deal(rows, "a", "b", rows_per_task=1_000)
+    sizes = dealt.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < 3_000 and sum(r["count"] for r in sizes) == 30_000
+    plan = dealt.groupBy("a", "b").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
