@@ -51,7 +51,7 @@ def _per_user(per_item: DataFrame) -> DataFrame:
 
 
 def _rows_per_user_item(ratings: DataFrame) -> DataFrame:
-    return project_ratings(ratings).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    return deal(project_ratings(ratings), "user_id", "item_id").groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
 
 
 def user_co_ratings(ratings: DataFrame) -> DataFrame:
