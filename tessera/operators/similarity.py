@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scores import cosine_score, similarity_score
-from tessera.session import materialize
+from tessera.session import ROWS_PER_TASK, deal, materialize
 
 # Items of one user handled by one join task before the user is split.
 DEFAULT_MAX_ITEMS_PER_TASK = 1024
@@ -56,7 +56,7 @@ def project_ratings(ratings: DataFrame, user: str = "user_id", item: str = "item
 
 def user_item_sums(ratings: DataFrame) -> DataFrame:
     """Per (user, item): c rows, s = Σ rating, ss = Σ rating²."""
-    return ratings.groupBy("user_id", "item_id").agg(
+    return deal(ratings, "user_id", "item_id").groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum("rating").alias("s"),
         F.sum(F.col("rating") * F.col("rating")).alias("ss"),
@@ -146,7 +146,7 @@ def co_rated_pairs(ratings: DataFrame,
 def pair_supports(ratings: DataFrame,
                   max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
     """Per co-rated pair item1 < item2: its support ``n`` only (no rating sums)."""
-    counts = ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = deal(ratings, "user_id", "item_id").groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
     return _co_rated(counts, ("c",), max_items_per_task).groupBy("item1", "item2").agg(
         F.sum(F.col("c1") * F.col("c2")).alias("n")
     )
@@ -196,9 +196,9 @@ def _rater_sums(ratings: DataFrame, items: DataFrame, item_col: str) -> DataFram
     Writing it gives the planner its true size: when it is under Spark's
     broadcast limit the join below is a broadcast hash join and the big
     ratings table is scanned once without being shuffled; when it is larger
-    the join is a shuffle join whose skewed users adaptive execution splits.
+    both are shuffled by user into parts whose size doesn't grow with the table.
     """
-    asked = ratings.join(items, "item_id", "left_semi").groupBy(
+    asked = deal(ratings.join(items, "item_id", "left_semi"), "user_id", "item_id").groupBy(
         "user_id", F.col("item_id").alias(item_col)
     ).agg(
         F.count(F.lit(1)).alias("c1"),
@@ -217,6 +217,9 @@ def _pair_with_raters(ratings: DataFrame, raters: DataFrame, keys: list[str]) ->
     Σxy += s1·y.  The aggregation is combined map-side per item.
     """
     y = F.col("rating")
+    if raters.count() > ROWS_PER_TASK:
+        # Too many to send to every task: both sides meet in parts of a few users.
+        ratings = deal(ratings, "user_id")
     joined = ratings.join(raters, "user_id")
     return joined.where(F.col("item_id") != F.col(keys[0])).groupBy(*keys, "item_id").agg(
         F.sum("c1").alias("n"),
