@@ -58,7 +58,7 @@ def test_recommendations_equal_brute_force(spark, two_tastes):
 def test_most_users_meet_only_promising_items(spark, k):
     """Blocks that can't hold anything better are left out, and nothing else."""
     random = np.random.default_rng(3)
-    items = [(i, float(2 ** -(i // 3)), random.normal(0, 0.1 if i % 17 else 3, 4).tolist() if i % 5 else None) for i in range(60)]
+    items = [(i, float(2 ** -(i // 3)), random.normal(0, 0.1 if i % 17 else 3, 4).tolist() if i % 5 != 1 else None) for i in range(60)]
     users = [(u, float(u), random.normal(0, 0.02 if u % 9 else 1, 4).tolist() if u % 7 else None) for u in range(50)]
     schema = "{} long, offset double, factors array<double>"
     model = recommend.RatingModel(3.0, spark.createDataFrame(users, schema.format("user_id")), spark.createDataFrame(items, schema.format("item_id")))
