@@ -6,21 +6,21 @@ which gives the co-ratings of (i, j); the pair's support is their number.
 
 Scale design
 ------------
-* Ratings are first summed per (user, item) into (c, s, ss) = (rows, Σr, Σr²).
-  That aggregation has a map-side partial step, so a hot user or a hot item
-  never lands whole in one task, and it shrinks repeats before any join.
-  The pair sums follow exactly: for one user, n = c₁c₂, Σx = s₁c₂,
-  Σy = c₁s₂, Σx² = ss₁c₂, Σy² = c₁ss₂, Σxy = s₁s₂.  Ratings are integers,
-  so all these double sums are exact and the result equals the row-level
+* Equal ratings of an item by one user are first counted.  That aggregation
+  has a map-side partial step, so a hot user or a hot item never lands whole in
+  one task, and it shrinks repeats before any pair is made.  A pair of ratings
+  x and y with c₁ and c₂ rows stands for n = c₁c₂ co-ratings.  Ratings are
+  integers, so the double sums are exact and the result equals the row-level
   definition bit for bit.
-* The all-pairs self-join on user is quadratic in the items of one user.
-  Users with many items are split: a user with d items is cut into
-  ⌈d / max_items_per_task⌉ slices by a hash of the left item, and the
-  right side is replicated once per slice.  Ordinary users keep one slice
-  and are not replicated, so the extra shuffle is paid only for heavy users.
-  The per-(user, item) sums are written once and read by both sides.
-* Pair moments are aggregated with partial aggregation, so a hot pair (two
-  blockbusters) is combined on the map side.
+* All pairs are quadratic in the items of one user, so pairs are not sent
+  through a shuffle one by one.  A user's items are listed from the most to the
+  least rated one, and each of them goes to its pairs' task together with the
+  list of those before it: a few bytes a pair.  Pairs of a blockbuster thereby
+  meet at its many partners instead of in one task.
+* Lists are cut after ``max_items_per_task`` items; a heavy user's later items
+  are joined to each of the earlier pieces.
+* Tasks are given a bounded number of co-ratings, however many there are, so
+  summing them needs the same memory for any table.
 * Asking about one item (or a user's items) never builds all pairs: the
   asked items' per-user sums are written as a small table and joined to the
   raw ratings of the same users, which Spark broadcasts when that table is
@@ -35,8 +35,12 @@ from pyspark.sql import functions as F
 from tessera.functions.scores import cosine_score, similarity_score
 from tessera.session import ROWS_PER_TASK, deal, materialize
 
-# Items of one user handled by one join task before the user is split.
+# Items of one user in one list before the user is split.
 DEFAULT_MAX_ITEMS_PER_TASK = 1024
+# Co-ratings that one task sums.
+PAIRS_PER_TASK = 4_000_000
+# Whole numbers up to these fit in fewer bytes.
+NARROW_TYPES = {"tinyint": 2**7 - 1, "int": 2**31 - 1}
 
 MOMENT_COLUMNS = ("n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
@@ -54,80 +58,77 @@ def project_ratings(ratings: DataFrame, user: str = "user_id", item: str = "item
     ).where(F.col("rating").isNotNull())
 
 
-def user_item_sums(ratings: DataFrame) -> DataFrame:
-    """Per (user, item): c rows, s = Σ rating, ss = Σ rating²."""
-    return deal(ratings, "user_id", "item_id").groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.sum("rating").alias("s"),
-        F.sum(F.col("rating") * F.col("rating")).alias("ss"),
-    )
+def user_item_ratings(ratings: DataFrame) -> DataFrame:
+    """Per (user, item, rating): its number of rows ``c``."""
+    return deal(ratings, "user_id", "item_id").groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("c"))
 
 
-def _sliced_by_user(rows: DataFrame, payload: tuple[str, ...], max_rows_per_task: int,
-                    written: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Left and right sides of the salted self-join on user.
+def _narrow_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
+    """For each of the numeric ``columns``, the smallest type that holds all its values."""
+    checks = [(F.max(F.abs(F.col(c).cast("double"))), F.count_if(F.col(c) != F.floor(c))) for c in columns]
+    found = rows.agg(*[check for pair in checks for check in pair]).first()
+    types = {}
+    for c, largest, broken in zip(columns, found[::2], found[1::2]):
+        fitting = [t for t, most in NARROW_TYPES.items() if not broken and largest is not None and largest <= most]
+        types[c] = fitting[0] if fitting else rows.schema[c].dataType.simpleString()
+    return types
 
-    ``rows`` has user_id, item_id and the ``payload`` columns, which come out
-    suffixed 1 on the left and 2 on the right (item_id becomes item1/item2).
-    A user with m rows is cut into ⌈m / max_rows_per_task⌉ slices by a hash
-    of the left item; the right side is replicated into every slice of its
-    user, so each pair with item1 < item2 meets exactly once.
 
-    ``rows`` is written once (unless ``written`` says it already is), so
-    both sides and the row count per user read the written copy instead of
-    recomputing it.  Only heavy users (more than
-    one slice) are listed in a second, small written table; joining it is a
-    broadcast while it is under Spark's size limit, so ordinary users are
-    neither shuffled by user nor replicated.
-    """
-    if max_rows_per_task < 1:
-        raise ValueError("max_rows_per_task must be positive")
-    if not written:
-        rows, _ = materialize(rows, "user-item-rows")
-    heavy, _ = materialize(
-        rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
-        .where(F.col("user_rows") > F.lit(max_rows_per_task))
-        .select("user_id", F.ceil(F.col("user_rows") / F.lit(max_rows_per_task)).cast("int").alias("slices")),
-        "heavy-users",
-    )
-    tagged = rows.join(heavy, "user_id", "left").withColumn(
-        "slices", F.coalesce(F.col("slices"), F.lit(1))
-    )
-    left = tagged.select(
-        "user_id",
-        F.pmod(F.xxhash64("item_id"), F.col("slices")).cast("int").alias("slice"),
-        F.col("item_id").alias("item1"),
-        *(F.col(c).alias(f"{c}1") for c in payload),
-    )
-    right = tagged.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.col("item_id").alias("item2"),
-        *(F.col(c).alias(f"{c}2") for c in payload),
-    )
-    return left, right
+def _lists_by_user(rows: DataFrame, payload: tuple[str, ...], parts: int, max_items: int) -> DataFrame:
+    """Every user's rows, those of the most rated items first, in lists of up to
+    ``max_items``: ``user_id, piece, list``."""
+    order = Window.partitionBy("user_id").orderBy(F.desc("raters"), "item_id", *payload)
+    placed = rows.repartition(parts, "user_id").withColumn("place", F.row_number().over(order) - 1)
+    row = F.struct("place", "item_id", *payload)
+    return placed.groupBy("user_id", F.floor(F.col("place") / F.lit(max_items)).alias("piece")).agg(F.sort_array(F.collect_list(row)).alias("list"))
 
 
-def _co_rated(rows: DataFrame, payload: tuple[str, ...], max_rows_per_task: int,
-              condition: Column | None = None, written: bool = False) -> DataFrame:
-    left, right = _sliced_by_user(rows, payload, max_rows_per_task, written)
-    on = (left.user_id == right.user_id) & (left.slice == right.slice) & (left.item1 < right.item2)
-    if condition is not None:
-        on = on & condition
-    return left.join(right, on).select(
-        left.user_id, "item1", "item2",
-        *(f"{c}1" for c in payload), *(f"{c}2" for c in payload),
-    )
+def _sum_co_rated(rows: DataFrame, payload: tuple[str, ...], sums: list[Column], max_items: int,
+                  condition: Column | None = None, written: bool = False) -> DataFrame:
+    """``item1, item2`` and ``sums`` over the co-ratings of each pair item1 < item2.
 
-
-def co_rated_sums(ratings: DataFrame,
-                  max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
-    """One row per user and item pair item1 < item2 rated by that user.
-
-    Carries both items' (c, s, ss) sums; the input is ``project_ratings``
-    output.  Heavy users are split across tasks (see module notes).
+    ``rows`` has user_id, item_id and the ``payload`` columns, which ``sums`` and
+    ``condition`` see suffixed 1 for item1 and 2 for item2.  It is written once,
+    unless ``written`` says it already is.
     """
-    return _co_rated(user_item_sums(ratings), ("c", "s", "ss"), max_items_per_task)
+    if max_items < 1:
+        raise ValueError("max_items_per_task must be positive")
+    if not written:
+        rows, _ = materialize(rows, "user-item-rows")
+    n, fewest = F.col("n"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    size = per_user.agg(F.sum("n"), F.sum(n * (n - 1) / 2), F.max("n")).first()
+    items, _ = materialize(rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters")), "raters-per-item")
+    types = _narrow_types(rows, ["item_id", *payload])
+    known = rows.join(items, "item_id").select("user_id", "raters", *[F.col(c).cast(t).alias(c) for c, t in types.items()])
+    parts = max(fewest, -(-(size[0] or 0) // ROWS_PER_TASK))
+
+    def sent(row: str, others: Column) -> list[Column]:
+        return [F.col(f"{row}.item_id").alias("item"), *[F.col(f"{row}.{c}").alias(f"own_{c}") for c in payload],
+                others["item_id"].alias("others"), *[others[c].alias(f"others_{c}") for c in payload]]
+
+    lists = _lists_by_user(known, payload, parts, max_items)
+    within = lists.select("list", F.posexplode("list").alias("at", "row")).where("at > 0")
+    together = within.select(*sent("row", F.slice("list", 1, F.col("at"))))
+    if (size[2] or 0) > max_items:
+        users, _ = materialize(per_user.where(n > max_items).select("user_id"), "heavy-users")
+        heavy = _lists_by_user(known.join(users, "user_id", "left_semi"), payload, parts, max_items)
+        before = heavy.select("user_id", F.col("piece").alias("earlier"), F.col("list").alias("before"))
+        across = heavy.join(before, "user_id").where("earlier < piece").select("before", F.explode("list").alias("row"))
+        together = together.unionByName(across.select(*sent("row", F.col("before"))))
+
+    tasks = max(fewest, -(-int(size[1] or 0) // PAIRS_PER_TASK))
+    met = together.repartition(tasks, "item").select("*", F.posexplode("others").alias("at", "other")).where("item != other")
+    first = F.col("item") < F.col("other")
+    given = {c: rows.schema[c].dataType for c in payload}
+    values = [(c, F.col(f"own_{c}").cast(t), F.get(f"others_{c}", F.col("at")).cast(t)) for c, t in given.items()]
+    co_rated = met.select("item", "other", *[F.when(first, own).otherwise(other).alias(f"{c}1") for c, own, other in values],
+                          *[F.when(first, other).otherwise(own).alias(f"{c}2") for c, own, other in values])
+    if condition is not None:
+        co_rated = co_rated.where(condition)
+    summed = co_rated.groupBy("item", "other").agg(*sums)
+    pair = F.least("item", "other").cast("bigint").alias("item1"), F.greatest("item", "other").cast("bigint").alias("item2")
+    return summed.select(*pair, *summed.columns[2:])
 
 
 def co_rated_pairs(ratings: DataFrame,
@@ -140,30 +141,27 @@ def co_rated_pairs(ratings: DataFrame,
     rated = ratings.select("user_id", "item_id")
     if not written:
         rated = rated.distinct()
-    return _co_rated(rated, (), max_items_per_task, written=written).select("item1", "item2").distinct()
+    return _sum_co_rated(rated, (), [], max_items_per_task, written=written)
 
 
 def pair_supports(ratings: DataFrame,
                   max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
     """Per co-rated pair item1 < item2: its support ``n`` only (no rating sums)."""
     counts = deal(ratings, "user_id", "item_id").groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
-    return _co_rated(counts, ("c",), max_items_per_task).groupBy("item1", "item2").agg(
-        F.sum(F.col("c1") * F.col("c2")).alias("n")
-    )
+    return _sum_co_rated(counts, ("c",), [F.sum(F.col("c1") * F.col("c2")).alias("n")], max_items_per_task)
 
 
 def moment_aggregates() -> list[Column]:
-    """Aggregates turning per-user (c, s, ss) of two items into pair moments:
-    n = Σc₁c₂, Σx = Σs₁c₂, Σy = Σc₁s₂, Σx² = Σss₁c₂, Σy² = Σc₁ss₂, Σxy = Σs₁s₂."""
-    c1, s1, ss1 = F.col("c1"), F.col("s1"), F.col("ss1")
-    c2, s2, ss2 = F.col("c2"), F.col("s2"), F.col("ss2")
+    """Aggregates turning two items' ratings by one user, each with its number of
+    rows, into pair moments: n, Σx, Σy, Σx², Σy² and Σxy over all pairs of rows."""
+    n, x, y = F.col("c1") * F.col("c2"), F.col("rating1"), F.col("rating2")
     return [
-        F.sum(c1 * c2).alias("n"),
-        F.sum(s1 * c2).alias("sum_x"),
-        F.sum(c1 * s2).alias("sum_y"),
-        F.sum(ss1 * c2).alias("sum_xx"),
-        F.sum(c1 * ss2).alias("sum_yy"),
-        F.sum(s1 * s2).alias("sum_xy"),
+        F.sum(n).alias("n"),
+        F.sum(n * x).alias("sum_x"),
+        F.sum(n * y).alias("sum_y"),
+        F.sum(n * x * x).alias("sum_xx"),
+        F.sum(n * y * y).alias("sum_yy"),
+        F.sum(n * x * y).alias("sum_xy"),
     ]
 
 
@@ -174,9 +172,7 @@ def pair_moments(ratings: DataFrame,
     ``ratings`` is ``project_ratings`` output.  x is item1's rating and y
     item2's; every user and every pair counts.
     """
-    return co_rated_sums(ratings, max_items_per_task).groupBy("item1", "item2").agg(
-        *moment_aggregates()
-    )
+    return _sum_co_rated(user_item_ratings(ratings), ("rating", "c"), moment_aggregates(), max_items_per_task)
 
 
 def with_score(moments: DataFrame, method: str = "cosine") -> DataFrame:
@@ -359,20 +355,11 @@ def liked_pair_similarity(ratings: DataFrame, threshold: float = 2,
                           max_items_per_task: int = DEFAULT_MAX_ITEMS_PER_TASK) -> DataFrame:
     """Cosine per pair over only the co-ratings where either rating exceeds ``threshold``.
 
-    The filter applies to single co-ratings, so rows are summed per
-    (user, item, rating) value instead of per (user, item): each distinct
-    value pair is tested once and weighted by its row counts.
+    The filter applies to single co-ratings: each pair of a user's ratings is
+    tested once and weighted by its row counts.
     """
-    typed = project_ratings(ratings)
-    per_value = typed.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("c"))
-    per_value = per_value.select(
-        "user_id", "item_id", "rating", "c",
-        (F.col("rating") * F.col("c")).alias("s"),
-        (F.col("rating") * F.col("rating") * F.col("c")).alias("ss"),
-    )
     liked = (F.col("rating1") > F.lit(threshold)) | (F.col("rating2") > F.lit(threshold))
-    joined = _co_rated(per_value, ("rating", "c", "s", "ss"), max_items_per_task, liked)
-    moments = joined.groupBy("item1", "item2").agg(*moment_aggregates())
+    moments = _sum_co_rated(user_item_ratings(project_ratings(ratings)), ("rating", "c"), moment_aggregates(), max_items_per_task, liked)
     return moments.select(
         "item1", "item2", F.col("n").alias("support"),
         cosine_score(F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy")).alias("score"),

@@ -215,6 +215,21 @@ def test_pair_moments_plan_has_no_cartesian_product_or_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_pairs_are_summed_without_sending_each_one(spark):
+    ratings = spark.createDataFrame(HAND_RATINGS, "user_id BIGINT, item_id BIGINT, rating INT")
+    plan = similarity.pair_moments(similarity.project_ratings(ratings))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item" in plan
+    assert "hashpartitioning(item1" not in plan and ", other#" not in plan.split("hashpartitioning(item", 1)[1].split(")")[0]
+
+
+@pytest.mark.parametrize("shift, scale", [(0, 1.0), (2**40, 0.5), (-(2**62), 100.0)])
+def test_pair_moments_of_any_ids_and_ratings(spark, shift, scale):
+    rows = [(u, i + shift, None if r is None else r * scale) for u, i, r in _generated_ratings()]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    got = {(r.item1, r.item2): list(r)[2:] for r in similarity.pair_moments(ratings.where("rating IS NOT NULL"), 16).collect()}
+    assert got == _brute_force_moments(rows)
+
+
 def test_brute_force_frame_helper_is_consistent():
     frame = pd.DataFrame(HAND_RATINGS, columns=["user_id", "item_id", "rating"])
     assert _brute_force_moments(frame.itertuples(index=False))[(10, 20)][0] == 3
