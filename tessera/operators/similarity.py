@@ -126,7 +126,7 @@ def _sum_co_rated(rows: DataFrame, payload: tuple[str, ...], sums: list[Column],
                           *[F.when(first, other).otherwise(own).alias(f"{c}2") for c, own, other in values])
     if condition is not None:
         co_rated = co_rated.where(condition)
-    summed = co_rated.groupBy("item", "other").agg(*sums)
+    summed = co_rated.groupBy("item", "other").agg(*sums) if sums else co_rated.distinct()
     pair = F.least("item", "other").cast("bigint").alias("item1"), F.greatest("item", "other").cast("bigint").alias("item2")
     return summed.select(*pair, *summed.columns[2:])
 

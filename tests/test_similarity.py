@@ -230,6 +230,12 @@ def test_pair_moments_of_any_ids_and_ratings(spark, shift, scale):
     assert got == _brute_force_moments(rows)
 
 
+def test_distinct_pairs_equal_those_with_moments(spark):
+    ratings = similarity.project_ratings(spark.createDataFrame(_generated_ratings(), "user_id BIGINT, item_id BIGINT, rating INT"))
+    pairs = [tuple(r) for r in similarity.co_rated_pairs(ratings, 5).collect()]
+    assert len(pairs) == len(set(pairs)) and set(pairs) == set(_brute_force_moments(_generated_ratings()))
+
+
 def test_brute_force_frame_helper_is_consistent():
     frame = pd.DataFrame(HAND_RATINGS, columns=["user_id", "item_id", "rating"])
     assert _brute_force_moments(frame.itertuples(index=False))[(10, 20)][0] == 3
