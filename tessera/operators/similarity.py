@@ -186,22 +186,23 @@ def filter_similar(scored: DataFrame, min_score: float, min_support: int) -> Dat
     return scored.where((F.col("score") > F.lit(min_score)) & (F.col("support") > F.lit(min_support)))
 
 
-def _rater_sums(ratings: DataFrame, items: DataFrame, item_col: str) -> DataFrame:
-    """Per (user, asked item): c1, s1, ss1, written as a small table.
+def _rater_sums(asked: DataFrame, item_col: str) -> DataFrame:
+    """Per (user, asked item): c1, s1, ss1 from the ``asked`` items' ratings,
+    written as a small table.
 
     Writing it gives the planner its true size: when it is under Spark's
     broadcast limit the join below is a broadcast hash join and the big
     ratings table is scanned once without being shuffled; when it is larger
     both are shuffled by user into parts whose size doesn't grow with the table.
     """
-    asked = deal(ratings.join(items, "item_id", "left_semi"), "user_id", "item_id").groupBy(
+    sums = deal(asked, "user_id", "item_id").groupBy(
         "user_id", F.col("item_id").alias(item_col)
     ).agg(
         F.count(F.lit(1)).alias("c1"),
         F.sum("rating").alias("s1"),
         F.sum(F.col("rating") * F.col("rating")).alias("ss1"),
     )
-    written, _ = materialize(asked, "asked-rater-sums")
+    written, _ = materialize(sums, "asked-rater-sums")
     return written
 
 
@@ -249,9 +250,7 @@ def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
     those users then adds its co-ratings, so the work is one pass over the
     ratings and no pair table is built.
     """
-    spark = ratings.sparkSession
-    asked = spark.createDataFrame([(int(item_id),)], "item_id BIGINT")
-    raters = _rater_sums(ratings.where(F.col("item_id") == F.lit(int(item_id))), asked, "asked_id")
+    raters = _rater_sums(ratings.where(F.col("item_id") == F.lit(int(item_id))), "asked_id")
     moments = _pair_with_raters(ratings, raters, ["asked_id"])
     return moments.select(F.col("item_id").alias("similar_id"), *MOMENT_COLUMNS)
 
@@ -259,8 +258,13 @@ def item_moments(ratings: DataFrame, item_id: int) -> DataFrame:
 def items_moments(ratings: DataFrame, items: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Moments of each item in ``items`` (column item_id) against every other
     item, as ``seed_id, item_id`` and the six moment columns.  ``others`` are the
-    ratings of the items to compare with, all of ``ratings`` if not given."""
-    raters = _rater_sums(ratings, items.select("item_id").distinct(), "seed_id")
+    ratings of the items to compare with, all of ``ratings`` if not given.
+
+    The asked items are written first.  Their size is then known, so they are sent
+    to all tasks and a blockbuster's ratings don't gather in the task of its id.
+    """
+    asked, _ = materialize(items.select("item_id").distinct(), "asked-items")
+    raters = _rater_sums(ratings.join(asked, "item_id", "left_semi"), "seed_id")
     return _pair_with_raters(ratings if others is None else others, raters, ["seed_id"])
 
 

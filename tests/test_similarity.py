@@ -230,6 +230,25 @@ def test_pair_moments_of_any_ids_and_ratings(spark, shift, scale):
     assert got == _brute_force_moments(rows)
 
 
+def test_one_item_and_one_user_never_gather_ratings_by_item(spark):
+    ratings = spark.createDataFrame(_generated_ratings(), "user_id BIGINT, item_id BIGINT, rating INT")
+    titles = spark.createDataFrame([(1, "A")], "item_id BIGINT, title STRING")
+    typed = similarity.project_ratings(ratings)
+    seen = []
+    real = similarity.materialize
+
+    def noting(df, label, *metrics):
+        seen.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, label, *metrics)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(similarity, "materialize", noting)
+        similarity.item_moments(typed, 3)
+        recommend_for_user(ratings, titles, 2, min_score=0.5, min_support=0)
+    raters = [plan for plan in seen if "ss1" in plan]
+    assert len(raters) == 2 and not any("SortMergeJoin" in plan for plan in raters)
+
+
 def test_distinct_pairs_equal_those_with_moments(spark):
     ratings = similarity.project_ratings(spark.createDataFrame(_generated_ratings(), "user_id BIGINT, item_id BIGINT, rating INT"))
     pairs = [tuple(r) for r in similarity.co_rated_pairs(ratings, 5).collect()]
