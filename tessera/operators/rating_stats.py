@@ -144,7 +144,8 @@ def recommend_for_user(ratings: DataFrame, titles: DataFrame, user_id: int,
     """
     typed = project_ratings(ratings)
     own_rated = typed.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
-    own_any = ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct()
+    # Written, so that its known size spares the join below a shuffle by item.
+    own_any, _ = materialize(ratings.where(F.col("user_id") == F.lit(user_id)).select("item_id").distinct(), "own-items")
     moments = items_moments(typed, own_rated, typed.join(own_any, "item_id", "left_anti"))
     qualifying = filter_similar(with_score(moments, "cosine"), min_score, min_support)
     candidates = qualifying.groupBy("item_id").agg(

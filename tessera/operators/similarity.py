@@ -216,7 +216,8 @@ def _pair_with_raters(ratings: DataFrame, raters: DataFrame, keys: list[str]) ->
     y = F.col("rating")
     if raters.count() > ROWS_PER_TASK:
         # Too many to send to every task: both sides meet in parts of a few users.
-        ratings = deal(ratings, "user_id")
+        # They are smaller than others, as a rating meets all asked items of its user.
+        ratings = deal(ratings, "user_id", rows_per_task=ROWS_PER_TASK // 4)
     joined = ratings.join(raters, "user_id")
     return joined.where(F.col("item_id") != F.col(keys[0])).groupBy(*keys, "item_id").agg(
         F.sum("c1").alias("n"),
