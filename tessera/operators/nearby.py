comparable_sales: hold fewer pairs and sales in each task

Symptom: tasks that compare neighbouring sales sorted far more than they kept, enough to spill on tables with more sales.
Evidence: over 250,000 sales the largest task held 428 MB; every sale was shuffled on all 21 cube sizes, and sales were ranked even when they lay beyond the distance that the nearest ones were known to have.
Fix: such sales are dropped before they are ranked, sales go only into cube sizes that some place searches, cube sizes above those most places need are tried only for the places left, and the number of tasks follows the number of places.
Effect: at 1 GB of input CPU 1312 -> 1231 s, shuffle 8.83 -> 5.93 GB, spill 3.66 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 72 -> 18 s, peak JVM execution memory of a task 1715 -> 772 MB; at 6 GB of input CPU 5944 -> 4238 s, shuffle 49.45 -> 29.70 GB, spill 22.08 -> 9.52 GB, read 2.76 -> 3.43 GB, longest task 73 -> 20 s, peak JVM execution memory of a task 2853 -> 1292 MB; with hot keys, at 1 GB of input CPU 1283 -> 900 s, shuffle 8.83 -> 5.93 GB, spill 3.70 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 68 -> 14 s, peak JVM execution memory of a task 1715 -> 772 MB.

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
+from tessera.session import ROWS_PER_TASK, deal, materialize
 
 EARTH_RADIUS = 6_371_000.0
 SMALLEST_CUBE = 16.0  # metres
 LEVELS = 20  # the greatest cube, 2**20 times as wide, holds the whole earth
+PLACES_PER_TASK = ROWS_PER_TASK // 100  # a place is compared with about 100 sales
 PLACE = ["latitude", "longitude"]
 AXES = ["x", "y", "z"]
 CUBE = ["level", *(f"cube_{axis}" for axis in AXES)]
@@ -41,20 +42,53 @@ def _cube(metres: Column) -> Column:
     return F.floor(metres / (SMALLEST_CUBE * F.pow(F.lit(2.0), F.col("level"))))
 
 
-def _on_all_levels(places: DataFrame) -> DataFrame:
-    levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-    return levels.select("*", *[_cube(F.col(axis)).alias(f"cube_{axis}") for axis in AXES])
+def _on_levels(places: DataFrame, levels: list[int]) -> DataFrame:
+    placed = places.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    return placed.select("*", *[_cube(F.col(axis)).alias(f"cube_{axis}") for axis in AXES])
 
 
-def _nearest(asking: DataFrame, places: DataFrame, n: int) -> DataFrame:
+def _smallest_full_cubes(places: DataFrame, k: int) -> DataFrame:
+    """Each place with the ``level`` of the smallest cube around it that holds more
+    than ``k`` sales, or the greatest level if none does.
+
+    Most places find theirs on the lower levels; only the others go through the rest.
+    """
+    every = list(range(LEVELS + 1))
+    cubes = _on_levels(places.select(*AXES, F.size("sales").alias("n")), every)
+    counts, _ = materialize(cubes.groupBy(*CUBE).agg(F.sum("n").alias("n")), "sales-per-cube")
+    lonely = dict(counts.groupBy("level").agg(F.sum(F.when(F.col("n") <= k, F.col("n")).otherwise(0)) / F.sum("n")).collect())
+    most = next((level for level in every if lonely.get(level, 0) <= 1 / len(every)), LEVELS)
+    full = counts.where(F.col("n") > k).select(*CUBE)
+
+    def found(some: DataFrame, levels: list[int]) -> DataFrame:
+        inside = deal(_on_levels(some.select(*PLACE, *AXES), levels), *CUBE).join(full.where(F.col("level").isin(levels)), CUBE)
+        smallest = inside.groupBy(*PLACE).agg(F.min("level").alias("level"))
+        return some.join(smallest, PLACE, "left")
+
+    own = places.select(*PLACE, *AXES)
+    low, _ = materialize(found(own, every[:most + 1]), "place-levels")
+    high = found(low.where("level IS NULL").drop("level"), every[most + 1:])
+    levelled, _ = materialize(high.withColumn("level", F.coalesce("level", F.lit(LEVELS))), "high-place-levels")
+    return low.where("level IS NOT NULL").unionByName(levelled)
+
+
+def _nearest(asking: DataFrame, places: DataFrame, n: int, bounded: bool = False) -> DataFrame:
     """The ``n`` nearest sales of every place in ``asking`` among those in cubes
-    within its ``reach``: ``latitude, longitude, distance, sale_id, price``."""
+    within its ``reach``: ``latitude, longitude, distance, sale_id, price``.  With
+    ``bounded``, all of them are known to be within it, so farther sales are not ranked.
+
+    Sales are only put into cubes of levels that some place asks for, and cubes are
+    dealt to as many tasks as keep what each one sorts small."""
+    levels = [row[0] for row in asking.select("level").distinct().collect()]
+    tasks = max(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-places.count() // PLACES_PER_TASK))
     for axis in AXES:
         near = F.sequence(_cube(F.col(axis) - F.col("reach")), _cube(F.col(axis) + F.col("reach")))
         asking = asking.withColumn(f"cube_{axis}", F.explode(near))
-    others = _on_all_levels(places).select(*CUBE, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "sales")
+    others = _on_levels(places, levels).select(*CUBE, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "sales")
     distance = F.round(great_circle(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")), 1)
-    pairs = asking.select(*PLACE, *CUBE).join(others, CUBE).select(*PLACE, distance.alias("distance"), F.inline("sales"))
+    met = asking.select(*PLACE, *CUBE, "reach").repartition(tasks, *CUBE).join(others.repartition(tasks, *CUBE), CUBE)
+    met = met.withColumn("distance", distance)
+    pairs = (met.where("distance <= reach") if bounded else met).select(*PLACE, "distance", F.inline("sales"))
     order = Window.partitionBy(*PLACE).orderBy("distance", "sale_id")
     return pairs.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n).drop("_rank")
 
@@ -78,15 +112,11 @@ def comparable_sales(sales: DataFrame, price: str, k: int = 10) -> DataFrame:
     kept = valid.withColumn("_rank", first).where(F.col("_rank") <= k + 1)
     places, _ = materialize(kept.groupBy(*PLACE).agg(F.collect_list(F.struct("sale_id", "price")).alias("sales")).select("*", *_position()), "places")
 
-    cubes = _on_all_levels(places.select(*PLACE, *AXES, F.size("sales").alias("n")))
-    full = cubes.groupBy(*CUBE).agg(F.sum("n").alias("n")).where(F.col("n") > k).select(*CUBE)
-    smallest = cubes.join(full, CUBE).groupBy(*PLACE).agg(F.min("level").alias("level"))
-    levelled = places.select(*PLACE, *AXES).join(smallest, PLACE, "left").withColumn("level", F.coalesce("level", F.lit(LEVELS)))
-    asking, _ = materialize(levelled, "place-levels")
+    asking = _smallest_full_cubes(places, k)
     inside = _nearest(asking.withColumn("reach", F.lit(0.0)), places, k + 1)
     # Rounded distances can tie with one that is up to 0.1 metre farther.
     bounds, _ = materialize(inside.groupBy(*PLACE).agg((F.max("distance") + 0.2).alias("reach")), "place-bounds")
-    near = _nearest(asking.join(bounds, PLACE), places, k + 1)
+    near = _nearest(asking.join(bounds, PLACE), places, k + 1, bounded=True)
     lists = near.groupBy(*PLACE).agg(F.sort_array(F.collect_list(F.struct("distance", "sale_id", "price"))).alias("near"))
 
     found = valid.join(lists, PLACE).withColumn("near", F.slice(F.filter("near", lambda s: s["sale_id"] != F.col("sale_id")), 1, k))

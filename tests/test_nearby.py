@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from tessera.operators import nearby
 from tessera.operators.nearby import EARTH_RADIUS, comparable_sales
 
 SCHEMA = "sale_id long, latitude double, longitude double, price double"
@@ -47,3 +50,16 @@ def test_towns_outliers_and_one_busy_place(spark):
 @pytest.mark.parametrize("n", [0, 1, 2, 4])
 def test_fewer_sales_than_asked_for(spark, n):
     _check(spark, [(i, 10.0 * i, 5.0, 0.0) for i in range(n)], 3)
+
+
+def test_only_sales_within_the_bound_are_ranked(spark):
+    rows = [(i, 25.0 + i / 10_000, 121.5, 1.0) for i in range(50)] + [(99, -60.0, -100.0, 1.0)]
+    sales = spark.createDataFrame(rows, SCHEMA)
+    places = sales.select("latitude", "longitude", F.array(F.struct("sale_id", "price")).alias("sales"), *nearby._position())
+    levels = nearby._smallest_full_cubes(places, 5)
+    assert levels.count() == 51
+    alone = levels.where("latitude < 0").select("level").first()[0]
+    assert alone > 10 > levels.where("latitude > 0").agg(F.max("level")).first()[0]
+    # Neighbours are 11.1 metres apart, so three sales are within 12 metres of most.
+    found = nearby._nearest(levels.where("latitude > 0").withColumn("reach", F.lit(12.0)), places, 6, bounded=True)
+    assert found.count() == 50 * 3 - 2
