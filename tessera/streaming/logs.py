@@ -18,7 +18,9 @@ append-mode job, which drops state for windows older than the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -189,13 +191,13 @@ def start_top_per_window_incremental(spark: SparkSession, log_folder: str, outpu
     def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         staged = f"{work.rstrip('/')}/changes"
-        batch.withColumn(_PERIOD, _period(period_seconds)).write.mode("overwrite").parquet(staged)
-        changed = session.read.parquet(staged)
-        periods = [row[0] for row in changed.select(_PERIOD).distinct().collect()]
+        touched = Observation(f"periods-{batch_id}")
+        batch.observe(touched, F.collect_set(_period(period_seconds)).alias("periods")).write.mode("overwrite").parquet(staged)
+        periods = set(touched.get["periods"])
         if not periods:
             return
-        older = session.read.schema(schema).parquet(ranked_path).where(F.col(_PERIOD).isin(periods) & (F.col(_VERSION) < batch_id))
-        pairs = changed.drop(_PERIOD).unionByName(_newest(older).select("window_start", "window_end", key, "count"))
+        older = _newest(session, ranked_path, key, batch_id - 1, periods)
+        pairs = session.read.parquet(staged).unionByName(older.select("window_start", "window_end", key, "count"))
         totals = pairs.groupBy("window_start", "window_end", key).agg(F.max("count").alias("count"))
         ranked = top_per_window(totals, key, k).withColumn(_PERIOD, _period(period_seconds)).withColumn(_VERSION, F.lit(batch_id).cast("bigint"))
         (ranked.hint("rebalance", _PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -220,19 +222,27 @@ def _ranked_schema(key: str) -> str:
     return f"{_RANKED.format(key=key)}, {_PERIOD} BIGINT, {_VERSION} BIGINT"
 
 
-def _newest(table: DataFrame) -> DataFrame:
-    """The rows of each period's newest version."""
-    newest = table.groupBy(_PERIOD).agg(F.max(_VERSION).alias(_VERSION))
-    return table.join(newest, [_PERIOD, _VERSION], "left_semi")
+def _newest(spark: SparkSession, path: str, key: str, last: int, periods: set[int] | None = None) -> DataFrame:
+    """The ranks of each period, or of each of ``periods``, as of batch ``last``.
+
+    Folder names tell which version that is, so no other one is read."""
+    reader = spark.read.schema(_ranked_schema(key))
+    newest: dict[int, int] = {}
+    for file in reader.parquet(path).inputFiles():
+        period, version = map(int, re.search(rf"/{_PERIOD}=(-?\d+)/{_VERSION}=(\d+)/[^/]+$", file).groups())
+        if version <= last and (periods is None or period in periods):
+            newest[period] = max(version, newest.get(period, 0))
+    folders = [f"{path}/{_PERIOD}={period}/{_VERSION}={version}" for period, version in newest.items()]
+    return reader.option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], _ranked_schema(key))
 
 
 def read_ranked_windows(spark: SparkSession, output: str, key: str = "endpoint") -> DataFrame:
     """The ranked table kept by ``start_top_per_window_incremental``, as of the
     last finished batch.  It has no rows before a line has parsed."""
     ranked_path, finished_path = _ranked_paths(output)
-    ranked = spark.read.schema(_ranked_schema(key)).parquet(ranked_path)
-    finished = spark.read.schema(f"{_VERSION} BIGINT").parquet(finished_path)
-    return _newest(ranked.join(finished, _VERSION, "left_semi")).drop(_PERIOD, _VERSION)
+    # Batches finish one after the other, so all up to the last one have.
+    last = spark.read.schema(f"{_VERSION} BIGINT").parquet(finished_path).agg(F.max(_VERSION)).first()[0]
+    return _newest(spark, ranked_path, key, -1 if last is None else last).drop(_PERIOD, _VERSION)
 
 
 def start_parsed_log_table(spark: SparkSession, record_folder: str, output: str, checkpoint: str,

@@ -199,6 +199,21 @@ def test_incremental_top_keeps_no_counts_of_its_own(spark):
     assert os.listdir(work) == ["changes"]
 
 
+def test_incremental_top_reads_only_the_newest_ranks(spark):
+    folder, out, work, checkpoint = (tempfile.mkdtemp(prefix="newest-") for _ in range(4))
+    # Made up for the test: one line a minute, a broken one, then the first minute again.
+    line = 'h - - [01/Jan/2024:00:0{}:05 +0000] "GET /a HTTP/1.1" 200 1'
+    for i, text in enumerate([line.format(0), line.format(1), "broken", line.format(0)]):
+        with open(os.path.join(folder, f"{i}.log"), "w") as handle:
+            handle.write(text + "\n")
+        streams.run_to_completion(streams.start_top_per_window_incremental(
+            spark, folder, out, work, checkpoint, k=2, period_seconds=600, available_now=True))
+    ranked = streams.read_ranked_windows(spark, out)
+    versions = {int(file.split("batch_version=")[1].split("/")[0]) for file in ranked.inputFiles()}
+    assert versions == {3}
+    assert sorted(r["count"] for r in ranked.collect()) == [1, 1, 1, 2, 2, 2]
+
+
 def test_incremental_top_survives_a_stop_between_its_writes(spark, monkeypatch):
     folder, out, work, checkpoint = (tempfile.mkdtemp(prefix="stopped-") for _ in range(4))
 
